@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtime.operators import daily, decode
+from playtime.operators import activity, daily, decode, lateness
 from playtime.operators.daily import LABELS_SHIFTED, LABELS_UTC
 from playtime.plans.ingest import messages
 
@@ -41,3 +41,48 @@ def clock_disagreement(spark: SparkSession, tables: str) -> DataFrame:
     """Keys whose event-day and record-day counts differ."""
     strict = decode.good_events(messages(spark, tables), decode.STRICT)
     return daily.clock_disagreement(strict)
+
+
+def events_minutes(spark: SparkSession, tables: str) -> DataFrame:
+    """Good lenient events (copies included) with play_date and minute_of_day."""
+    return daily.with_minutes(good_lenient(spark, tables))
+
+
+def daily_active_players(spark: SparkSession, tables: str) -> DataFrame:
+    """Per game and day: players, summed minutes and the largest count."""
+    return activity.daily_active_players(daily_distinct_minutes(spark, tables))
+
+
+def players_per_minute(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct players in each minute of each day, per game."""
+    return activity.players_per_minute(events_minutes(spark, tables))
+
+
+def approx_daily_minutes(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct minutes per user, game and day."""
+    return activity.approx_daily_minutes(events_minutes(spark, tables))
+
+
+def approx_daily_active_players(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct players per game and day."""
+    return activity.approx_daily_active_players(events_minutes(spark, tables))
+
+
+def daily_minutes_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Median and 90th percentile of players' daily minutes per game and day."""
+    return activity.daily_minutes_quantiles(daily_distinct_minutes(spark, tables))
+
+
+def block_times(spark: SparkSession, tables: str) -> DataFrame:
+    """When each user's game first becomes blocked by a daily limit."""
+    return activity.block_times(events_minutes(spark, tables))
+
+
+def late_event_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Good events that arrive after a 5 second event-time watermark closed their day."""
+    return lateness.late_event_audit(decode.decode_events(messages(spark, tables), decode.LENIENT))
+
+
+def late_events_per_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Late and all good events per event day."""
+    return lateness.late_events_per_day(decode.decode_events(messages(spark, tables), decode.LENIENT))
