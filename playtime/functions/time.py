@@ -51,3 +51,11 @@ def date_start(day: Column, hours: int = 0) -> Column:
     """TIMESTAMP_NTZ of a date at 00:00 plus a whole number of hours."""
     start = day.cast("timestamp_ntz")
     return start if hours == 0 else start + F.make_dt_interval(hours=F.lit(hours))
+
+
+def utc_instant(wall_clock: Column) -> Column:
+    """A UTC wall-clock TIMESTAMP_NTZ as the zoned instant it names, whatever the
+    session zone (watermarks and time windows need zoned instants)."""
+    return F.timestamp_micros(
+        F.timestampdiff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), wall_clock)
+    )
