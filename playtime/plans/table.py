@@ -107,3 +107,47 @@ def stored_vs_recomputed(spark: SparkSession, tables: str) -> DataFrame:
     return ops.compare_counts(
         on_common(stored), on_common(recomputed), "stored_minutes", "recomputed_minutes"
     )
+
+
+def daily_table_write(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the flagship daily counts as a date-partitioned table and read it back."""
+    from playtime.plans.daily import daily_distinct_minutes
+
+    path = new_folder(spark, "daily")
+    daily_table.write_daily(daily_distinct_minutes(spark, tables), path)
+    return daily_table.read_daily_table(spark, path)
+
+
+def run_backfill(spark: SparkSession, topic_path: str, path: str, quarantine_path: str) -> None:
+    """Recompute daily counts from a landed topic and merge them as whole rows into
+    the table at `path`; records rejected by lenient decoding go to `quarantine_path`
+    with their reason. Only recomputed dates are rewritten, after staging."""
+    from playtime.operators import daily, decode
+    from playtime.sources import read_messages
+
+    topic = read_messages(spark, topic_path)
+    decode.quarantine(topic, (decode.LENIENT,)).write.mode("errorifexists").parquet(quarantine_path)
+    counts = daily.daily_distinct_minutes(decode.good_events(topic, decode.LENIENT))
+    daily_table.merge_into(spark, path, counts, ops.FULL_ROW)
+
+
+def daily_backfill_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the stored table into a date-partitioned table, backfill it from the
+    whole landed topic, and return the table after the merge."""
+    work = new_folder(spark, "backfill")
+    path = f"{work}/daily"
+    load_clean_table(spark, stored_daily(spark, tables), path, f"{work}/violations")
+    run_backfill(spark, table_path(tables, settings.MESSAGES_TABLE), path, f"{work}/quarantine")
+    return daily_table.read_daily_table(spark, path)
+
+
+def changelog_replay(spark: SparkSession, tables: str, max_batches: int | None = None) -> DataFrame:
+    """Load the stored table, replay the changelog one committed merge per batch in
+    batch order, and return the table after the last applied batch."""
+    from playtime.operators.replay import replay_changelog
+
+    work = new_folder(spark, "replay")
+    path = f"{work}/daily"
+    load_clean_table(spark, stored_daily(spark, tables), path, f"{work}/violations")
+    replay_changelog(spark, path, updates(spark, tables), f"{work}/progress.json", max_batches=max_batches)
+    return daily_table.read_daily_table(spark, path)

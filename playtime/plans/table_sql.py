@@ -87,6 +87,9 @@ UPSERT_FULL_ROW_SQL = RESOLVED_TABLES_SQL + "SELECT * FROM upsert_full"
 
 CHANGELOG_MERGE_JOB_SQL = UPSERT_MINUTES_SQL
 
+# Replaying batches in order with replace semantics leaves each key at its newest update.
+CHANGELOG_REPLAY_SQL = UPSERT_MINUTES_SQL
+
 # Recomputed daily counts next to the resolved stored table.
 _RECOUNT_AND_CLEAN_SQL = CLASSIFIED_RECORDS_SQL + "," + RESOLVED_TABLES_SQL.strip()[len("WITH"):]
 

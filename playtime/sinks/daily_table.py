@@ -39,18 +39,22 @@ def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DAILY_SCHEMA).parquet(path).select(*DAILY_COLUMNS)
 
 
-def replace_dates(spark: SparkSession, rows: DataFrame, path: str) -> None:
+def replace_dates(spark: SparkSession, rows: DataFrame, path: str, layout: bool = True) -> None:
     """Replace the play_date folders present in `rows`, leaving all other dates.
 
-    The rows are staged first, so the replacement never reads from the folders
-    it overwrites.
+    The rows are staged first, in their final layout, so the replacement never
+    reads from the folders it overwrites and only copies the staged files.
+    `layout=False` skips the range partitioning, for small merges such as a
+    replay of one changelog batch.
     """
     staging = new_folder(spark, "staging")
-    _layout(rows).write.mode("errorifexists").partitionBy("play_date").parquet(staging)
-    staged = spark.read.schema(DAILY_SCHEMA).parquet(staging)
+    staged_rows = _layout(rows) if layout else rows.select(*DAILY_COLUMNS).sortWithinPartitions(
+        "play_date", "user_id", "game_id"
+    )
+    staged_rows.write.mode("errorifexists").partitionBy("play_date").parquet(staging)
+    staged = spark.read.schema(DAILY_SCHEMA).parquet(staging).select(*DAILY_COLUMNS)
     (
-        _layout(staged)
-        .write.mode("overwrite")
+        staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("play_date")
         .parquet(path)
@@ -60,12 +64,16 @@ def replace_dates(spark: SparkSession, rows: DataFrame, path: str) -> None:
 def merge_into(spark: SparkSession, path: str, incoming: DataFrame, mode: str = COUNT_ONLY) -> None:
     """Merge incoming rows (one per key) into the table at `path`.
 
-    Only the stored rows of dates that receive rows are read and rewritten. The
-    touched dates are few (one per calendar day at most), so they are collected
-    and pushed into the scan as a partition filter.
+    The incoming rows are staged first, which computes them once and cuts their
+    lineage. Only the stored rows of dates that receive rows are read and
+    rewritten; the touched dates are few (one per calendar day at most), so they
+    are collected and pushed into the scan as a partition filter.
     """
-    dates = [r[0] for r in incoming.select("play_date").distinct().collect()]
+    staging = new_folder(spark, "incoming")
+    incoming.select(*DAILY_COLUMNS).write.mode("errorifexists").parquet(staging)
+    staged = spark.read.schema(DAILY_SCHEMA).parquet(staging)
+    dates = [r[0] for r in staged.select("play_date").distinct().collect()]
     if not dates:
         return
     stored = read_daily_table(spark, path).where(F.col("play_date").isin(dates))
-    replace_dates(spark, upsert(stored, incoming, mode), path)
+    replace_dates(spark, upsert(stored, staged, mode), path)
