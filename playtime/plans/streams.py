@@ -21,15 +21,20 @@ from playtime.streaming import checks, final, running
 from playtime.streaming.common import read_batches
 
 
-def _message_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return stream_messages(spark, source, name=settings.MESSAGES_TABLE,
-                           max_files_per_trigger=max_files_per_trigger)
+def _message_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
+                    file_glob: str | None = settings.MESSAGES_TABLE, recursive: bool = False) -> DataFrame:
+    return stream_messages(spark, source, name=file_glob, max_files_per_trigger=max_files_per_trigger,
+                           recursive=recursive)
 
 
 def run_record_clock(spark: SparkSession, source: str, work: str, table_path_: str | None = None,
-                     max_files_per_trigger: int | None = None) -> dict[str, str]:
+                     max_files_per_trigger: int | None = None,
+                     file_glob: str | None = settings.MESSAGES_TABLE, recursive: bool = False) -> dict[str, str]:
     """Run the record-clock stream over `source` with outputs under `work`.
-    Returns the output folders. Re-running with the same `work` resumes."""
+
+    Reads files named `<file_glob>.parquet` (any Parquet file when None, in
+    subfolders too when `recursive`). Returns the output folders. Running again
+    with the same `work` resumes from the stored offsets and state."""
     out = {
         "changelog": f"{work}/changelog",
         "kv": f"{work}/kv",
@@ -38,7 +43,7 @@ def run_record_clock(spark: SparkSession, source: str, work: str, table_path_: s
     }
     sink = running.RunningSink(out["changelog"], table_path_, out["kv"] if table_path_ else None)
     running.run_running_stream(
-        spark, _message_stream(spark, source, max_files_per_trigger), out["checkpoint"], sink,
+        spark, _message_stream(spark, source, max_files_per_trigger, file_glob, recursive), out["checkpoint"], sink,
         out["quarantine"] if table_path_ else None,
     )
     return out

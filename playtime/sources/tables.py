@@ -69,13 +69,17 @@ def stream_table(
     schema: StructType,
     name: str | None = None,
     max_files_per_trigger: int | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
     """A folder of Parquet files as a stream; files are taken oldest first.
 
     With `name`, only files called `<name>.parquet` are read, so a folder of
-    several tables can feed one stream.
+    several tables can feed one stream. With `recursive`, files in subfolders
+    are read too.
     """
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if name is not None:
         reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger is not None:
@@ -90,6 +94,7 @@ def stream_messages(
     name: str | None = settings.MESSAGES_TABLE,
     max_files_per_trigger: int | None = None,
     kafka_options: dict[str, str] | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
     """The event topic as a stream of envelopes, from the earliest offset.
 
@@ -101,4 +106,4 @@ def stream_messages(
         opts = {"subscribe": source, "startingOffsets": "earliest", "failOnDataLoss": "true"}
         opts.update(kafka_options or {})
         return spark.readStream.format("kafka").options(**opts).load()
-    return stream_table(spark, source, ENVELOPE_SCHEMA, name, max_files_per_trigger)
+    return stream_table(spark, source, ENVELOPE_SCHEMA, name, max_files_per_trigger, recursive)
