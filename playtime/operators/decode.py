@@ -26,27 +26,13 @@ MODES = (LENIENT, STRICT)
 REASONS = ("malformed", "unknown_field", "missing_id", "bad_time")
 
 _FIELD_LIST = ", ".join(f"'{name}'" for name in EVENT_FIELDS)
-
-
-def _field(name: str) -> Column:
-    return F.expr(f"try_element_at(_obj, '{name}')")
+_FIELDS_AS_TEXT = "struct<" + ", ".join(f"{name} string" for name in EVENT_FIELDS) + ">"
 
 
 def _is_nested(v: str) -> str:
     return f"(schema_of_variant({v}) LIKE 'OBJECT%' OR schema_of_variant({v}) LIKE 'ARRAY%')"
 
 
-def _field_text(name: str) -> Column:
-    """Text of a field: strings unchanged, scalars as written, objects and arrays as
-    compact JSON in their original field order; NULL when absent or JSON null."""
-    v = f"try_element_at(_obj, '{name}')"
-    return F.expr(
-        f"CASE WHEN {v} IS NULL OR is_variant_null({v}) THEN NULL "
-        f"WHEN {_is_nested(v)} THEN get_json_object(_text, '$.{name}') "
-        f"ELSE variant_get({v}, '$', 'string') END"
-    )
-
-
 def _materialize(df: DataFrame, *cols: Column) -> DataFrame:
     """Append columns computed by a one-row generator.
 
@@ -58,32 +44,38 @@ def _materialize(df: DataFrame, *cols: Column) -> DataFrame:
 
 
 def parse_values(messages: DataFrame) -> DataFrame:
-    """Add the parsed value `_obj` (map of field to variant, NULL unless a JSON object)
-    and its text `_text`. Intermediate columns start with '_'. Every value is
-    parsed exactly once."""
-    return _materialize(
+    """Add the value's text `_text`, its parse `_v` (a variant, NULL when not JSON)
+    and `_s`, the four event fields as text (NULL unless the value is a JSON
+    object). Intermediate columns start with '_'. Every value is parsed once."""
+    parsed = _materialize(
         messages,
         F.col("value").cast("string").alias("_text"),
-        F.expr(
-            "try_variant_get(try_parse_json(CAST(value AS STRING)), '$', 'map<string,variant>')"
-        ).alias("_obj"),
+        F.expr("try_parse_json(CAST(value AS STRING))").alias("_v"),
     )
+    return _materialize(parsed, F.expr(f"try_variant_get(_v, '$', '{_FIELDS_AS_TEXT}')").alias("_s"))
 
 
-def _raw_time() -> Column:
-    time_v = "try_element_at(_obj, 'event_time')"
+def _looks_nested(name: str) -> str:
+    """True when the field holds a JSON object or array. Their text starts with
+    '{' or '[', so the type is looked up only for such values."""
+    t = f"_s.{name}"
+    typed = _is_nested(f"variant_get(_v, '$.{name}')")
+    return f"(({t} LIKE '{{%' OR {t} LIKE '[%') AND {typed})"
+
+
+def _field_text(name: str) -> Column:
+    """Text of a field: strings unchanged, scalars as written, objects and arrays
+    as compact JSON in their original field order; NULL when absent or JSON null."""
     return F.expr(
-        f"CASE WHEN schema_of_variant({time_v}) = 'STRING' "
-        f"THEN variant_get({time_v}, '$', 'string') END"
+        f"CASE WHEN {_looks_nested(name)} THEN get_json_object(_text, '$.{name}') ELSE _s.{name} END"
     )
 
 
 def classify(messages: DataFrame, mode: str = LENIENT) -> DataFrame:
     """Decode envelopes in the given mode.
 
-    Adds user_id, role_id, game_id (text), raw_time (event_time when it is a JSON
-    string), event_time (TIMESTAMP_NTZ) and reason (NULL for a good record).
-    Keeps the envelope columns.
+    Adds user_id, role_id, game_id (text), event_time (TIMESTAMP_NTZ) and reason
+    (NULL for a good record). Keeps the envelope columns.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
@@ -91,17 +83,24 @@ def classify(messages: DataFrame, mode: str = LENIENT) -> DataFrame:
     checks = [
         _field_text("user_id").alias("user_id"),
         _field_text("game_id").alias("game_id"),
-        _raw_time().alias("raw_time"),
-        parse_event_time(_raw_time()).alias("event_time"),
+        parse_event_time(F.col("_s.event_time")).alias("event_time"),
     ]
     if strict:
-        checks += [
-            F.expr(f"exists(map_values(_obj), x -> {_is_nested('x')})").alias("_nested"),
-            F.expr(f"size(array_except(map_keys(_obj), array({_FIELD_LIST}))) > 0").alias("_unknown"),
-        ]
-    fields = _materialize(parse_values(messages), *checks).withColumn(
+        # A known field counts as present when it has text, or when it is there as JSON null.
+        present = " + ".join(
+            f"CASE WHEN _s.{name} IS NOT NULL OR variant_get(_v, '$.{name}') IS NOT NULL THEN 1 ELSE 0 END"
+            for name in EVENT_FIELDS
+        )
+        keys = "try_variant_get(_v, '$', 'map<string,variant>')"
+        checks.append(F.expr(f"_s IS NOT NULL AND size({keys}) > {present}").alias("_unknown"))
+    fields_df = _materialize(parse_values(messages), *checks).withColumn(
         "role_id", _field_text("role_id")
     )
+    if strict:
+        known_nested = " OR ".join(_looks_nested(name) for name in EVENT_FIELDS)
+        any_nested = f"exists(map_values(try_variant_get(_v, '$', 'map<string,variant>')), x -> {_is_nested('x')})"
+        # Fields other than the known four are only inspected when there are any.
+        fields_df = fields_df.withColumn("_nested", F.expr(f"({known_nested}) OR (_unknown AND {any_nested})"))
 
     missing_id = (
         F.col("user_id").isNull()
@@ -109,14 +108,14 @@ def classify(messages: DataFrame, mode: str = LENIENT) -> DataFrame:
         | F.col("game_id").isNull()
         | (F.col("game_id") == "")
     )
-    reason = F.when(F.col("_obj").isNull(), F.lit("malformed"))
+    reason = F.when(F.col("_s").isNull(), F.lit("malformed"))
     if strict:
         reason = reason.when(F.col("_nested"), F.lit("malformed"))
         reason = reason.when(F.col("_unknown"), F.lit("unknown_field"))
     reason = reason.when(missing_id, F.lit("missing_id")).when(
         F.col("event_time").isNull(), F.lit("bad_time")
     )
-    return fields.withColumn("reason", reason).drop("_text", "_obj", "_nested", "_unknown")
+    return fields_df.withColumn("reason", reason).drop("_text", "_v", "_s", "_nested", "_unknown")
 
 
 GOOD_COLUMNS = ["partition", "offset", "record_time", "user_id", "role_id", "game_id", "event_time"]
@@ -179,7 +178,11 @@ def quarantine_summary(quarantined: DataFrame) -> DataFrame:
 def event_time_parse(messages: DataFrame) -> DataFrame:
     """Per distinct record whose value is an object with a string event_time: the
     raw text and its strict parse (NULL when unusable)."""
-    times = _materialize(parse_values(messages), _raw_time().alias("raw_time"))
+    time_v = "variant_get(_v, '$.event_time')"
+    times = _materialize(
+        parse_values(messages),
+        F.expr(f"CASE WHEN schema_of_variant({time_v}) = 'STRING' THEN _s.event_time END").alias("raw_time"),
+    )
     return (
         times.where(F.col("raw_time").isNotNull())
         .select("partition", "offset", "raw_time")
