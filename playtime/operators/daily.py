@@ -52,9 +52,14 @@ def window_labels(counts: DataFrame, labels: str = LABELS_SHIFTED, day_col: str
 def count_minutes(minutes: DataFrame, key: list[str] = KEY) -> DataFrame:
     """Exact distinct minute_of_day per key as a BIGINT distinct_minutes.
 
-    A NULL minute adds its key with no minute, so a count can be 0.
+    The count is the size of the key's minute set: a set holds at most 1,440
+    minutes, map tasks pre-aggregate into sets, and one shuffle carries them,
+    where a distinct count would shuffle twice. A NULL minute adds its key with
+    no minute, so a count can be 0.
     """
-    return minutes.groupBy(*key).agg(F.count_distinct("minute_of_day").alias("distinct_minutes"))
+    return minutes.groupBy(*key).agg(
+        F.size(F.collect_set("minute_of_day")).cast("bigint").alias("distinct_minutes")
+    )
 
 
 def minute_sets(minutes: DataFrame, key: list[str] = KEY) -> DataFrame:

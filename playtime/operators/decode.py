@@ -71,15 +71,16 @@ def _field_text(name: str) -> Column:
     )
 
 
-def classify(messages: DataFrame, mode: str = LENIENT) -> DataFrame:
-    """Decode envelopes in the given mode.
+def classify_modes(messages: DataFrame, modes: tuple[str, ...] = MODES) -> DataFrame:
+    """Decode envelopes once and judge them in each of the given modes.
 
-    Adds user_id, role_id, game_id (text), event_time (TIMESTAMP_NTZ) and reason
-    (NULL for a good record). Keeps the envelope columns.
+    Adds user_id, role_id, game_id (text), event_time (TIMESTAMP_NTZ) and, per
+    mode, `<mode>_reason` (NULL for a good record). Keeps the envelope columns.
     """
-    if mode not in MODES:
-        raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
-    strict = mode == STRICT
+    for mode in modes:
+        if mode not in MODES:
+            raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
+    strict = STRICT in modes
     checks = [
         _field_text("user_id").alias("user_id"),
         _field_text("game_id").alias("game_id"),
@@ -108,14 +109,21 @@ def classify(messages: DataFrame, mode: str = LENIENT) -> DataFrame:
         | F.col("game_id").isNull()
         | (F.col("game_id") == "")
     )
-    reason = F.when(F.col("_s").isNull(), F.lit("malformed"))
-    if strict:
-        reason = reason.when(F.col("_nested"), F.lit("malformed"))
-        reason = reason.when(F.col("_unknown"), F.lit("unknown_field"))
-    reason = reason.when(missing_id, F.lit("missing_id")).when(
-        F.col("event_time").isNull(), F.lit("bad_time")
-    )
-    return fields_df.withColumn("reason", reason).drop("_text", "_v", "_s", "_nested", "_unknown")
+    for mode in modes:
+        reason = F.when(F.col("_s").isNull(), F.lit("malformed"))
+        if mode == STRICT:
+            reason = reason.when(F.col("_nested"), F.lit("malformed"))
+            reason = reason.when(F.col("_unknown"), F.lit("unknown_field"))
+        reason = reason.when(missing_id, F.lit("missing_id")).when(
+            F.col("event_time").isNull(), F.lit("bad_time")
+        )
+        fields_df = fields_df.withColumn(f"{mode}_reason", reason)
+    return fields_df.drop("_text", "_v", "_s", "_nested", "_unknown")
+
+
+def classify(messages: DataFrame, mode: str = LENIENT) -> DataFrame:
+    """Decode envelopes in one mode; the verdict is in `reason` (NULL when good)."""
+    return classify_modes(messages, (mode,)).withColumnRenamed(f"{mode}_reason", "reason")
 
 
 GOOD_COLUMNS = ["partition", "offset", "record_time", "user_id", "role_id", "game_id", "event_time"]
@@ -145,25 +153,18 @@ def decode_events(messages: DataFrame, mode: str = LENIENT) -> DataFrame:
 
 def quarantine(messages: DataFrame, modes: tuple[str, ...] = MODES) -> DataFrame:
     """One row per distinct record and mode in which it is rejected:
-    partition, offset, mode, reason, value, plus record_time."""
-    parts = []
-    for mode in modes:
-        parts.append(
-            classify(messages, mode)
-            .where(F.col("reason").isNotNull())
-            .select(
-                "partition",
-                "offset",
-                F.lit(mode).alias("mode"),
-                "reason",
-                "value",
-                F.col("timestamp").alias("record_time"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.dropDuplicates(["partition", "offset", "mode"])
+    partition, offset, mode, reason, value, plus record_time. All modes are
+    judged from one parse of each value."""
+    judged = classify_modes(messages, modes)
+    verdicts = F.array(*[
+        F.struct(F.lit(mode).alias("mode"), F.col(f"{mode}_reason").alias("reason")) for mode in modes
+    ])
+    rejected = judged.select(
+        "partition", "offset", "value", F.col("timestamp").alias("record_time"), F.inline(verdicts)
+    ).where(F.col("reason").isNotNull())
+    return rejected.select("partition", "offset", "mode", "reason", "value", "record_time").dropDuplicates(
+        ["partition", "offset", "mode"]
+    )
 
 
 def quarantine_summary(quarantined: DataFrame) -> DataFrame:
