@@ -53,9 +53,12 @@ def date_start(day: Column, hours: int = 0) -> Column:
     return start if hours == 0 else start + F.make_dt_interval(hours=F.lit(hours))
 
 
+def epoch_micros(wall_clock: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock TIMESTAMP_NTZ."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), wall_clock)
+
+
 def utc_instant(wall_clock: Column) -> Column:
     """A UTC wall-clock TIMESTAMP_NTZ as the zoned instant it names, whatever the
     session zone (watermarks and time windows need zoned instants)."""
-    return F.timestamp_micros(
-        F.timestampdiff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), wall_clock)
-    )
+    return F.timestamp_micros(epoch_micros(wall_clock))

@@ -12,6 +12,7 @@ with the same input is harmless and a recount can lower a stored value.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtime.functions.time import epoch_micros
 from playtime.settings import MINUTES_PER_DAY
 from playtime.sources.schemas import DAILY_COLUMNS, DAILY_KEY
 
@@ -32,18 +33,23 @@ def _any_null(cols: list[str]):
 
 def clean_daily(stored: DataFrame) -> DataFrame:
     """One valid row per key: no NULLs, count within a day, largest count wins,
-    then the earliest window start (then the earliest window end)."""
+    then the earliest window start (then the earliest window end).
+
+    The winner is the largest (count, -start, -end) per key, an aggregate that
+    map tasks pre-reduce, so a key stored many times never reaches one task whole.
+    """
     valid = stored.where(
         _not_null(DAILY_COLUMNS) & F.col("distinct_minutes").between(0, MINUTES_PER_DAY)
     )
-    rank = Window.partitionBy(*DAILY_KEY).orderBy(
-        F.col("distinct_minutes").desc(), F.col("window_start").asc(), F.col("window_end").asc()
+    rank = F.struct(
+        F.col("distinct_minutes").alias("m"),
+        (-epoch_micros(F.col("window_start"))).alias("s"),
+        (-epoch_micros(F.col("window_end"))).alias("e"),
     )
-    return (
-        valid.withColumn("_rank", F.row_number().over(rank))
-        .where(F.col("_rank") == 1)
-        .select(*DAILY_COLUMNS)
+    best = valid.groupBy(*DAILY_KEY).agg(
+        F.max_by(F.struct("distinct_minutes", "window_start", "window_end"), rank).alias("_best")
     )
+    return best.select(*DAILY_KEY, "_best.distinct_minutes", "_best.window_start", "_best.window_end")
 
 
 def constraint_violations(stored: DataFrame) -> DataFrame:
@@ -96,15 +102,12 @@ def value_checks(stored: DataFrame) -> DataFrame:
 
 def latest_updates(updates: DataFrame) -> DataFrame:
     """Newest changelog row per key (highest batch_id), all columns as emitted.
-    Replayed copies share a batch_id and are equal, so they collapse."""
-    newest = Window.partitionBy(*DAILY_KEY).orderBy(F.col("batch_id").desc())
-    return (
-        updates.withColumn("_rank", F.row_number().over(newest))
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
-        .select(
-            "batch_id", *DAILY_KEY, "distinct_minutes", "window_start", "window_end", "emitted_at"
-        )
+    Replayed copies share a batch_id and are equal, so they collapse. An
+    aggregate rather than a window, so map tasks pre-reduce each key."""
+    cols = ["batch_id", "distinct_minutes", "window_start", "window_end", "emitted_at"]
+    newest = updates.groupBy(*DAILY_KEY).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_n"))
+    return newest.select(
+        "_n.batch_id", *DAILY_KEY, "_n.distinct_minutes", "_n.window_start", "_n.window_end", "_n.emitted_at"
     )
 
 
