@@ -33,3 +33,11 @@ def usage_document_json(user_id: Column, game_id: Column, distinct_minutes: Colu
         distinct_minutes.cast("bigint").alias("distinct_minutes"),
     )
     return F.to_json(body)
+
+
+USAGE_DOCUMENT_SCHEMA = "user_id STRING, game_id STRING, distinct_minutes BIGINT"
+
+
+def parse_usage_document(text: Column) -> Column:
+    """Read a stored usage answer back into (user_id, game_id, distinct_minutes)."""
+    return F.from_json(text, USAGE_DOCUMENT_SCHEMA)

@@ -62,3 +62,10 @@ def utc_instant(wall_clock: Column) -> Column:
     """A UTC wall-clock TIMESTAMP_NTZ as the zoned instant it names, whatever the
     session zone (watermarks and time windows need zoned instants)."""
     return F.timestamp_micros(epoch_micros(wall_clock))
+
+
+def as_of_date(day=None) -> Column:
+    """The day a lookup asks about: the given date, or today's UTC date."""
+    if day is not None:
+        return F.lit(day).cast("date")
+    return F.to_date(F.convert_timezone(None, F.lit("UTC"), F.current_timestamp()))

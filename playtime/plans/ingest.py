@@ -52,6 +52,13 @@ def events_with_minutes(spark: SparkSession, tables: str) -> DataFrame:
     return add_minutes(decode_lenient(spark, tables))
 
 
+def register_views(spark: SparkSession, tables: str) -> None:
+    """Register the decoded topic for SQL users: `events` (good lenient records)
+    and `events_with_minutes` (with play_date and minute_of_day)."""
+    decode_lenient(spark, tables).createOrReplaceTempView("events")
+    events_with_minutes(spark, tables).createOrReplaceTempView("events_with_minutes")
+
+
 def duplicate_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of records sent more than once with the same key and value bytes."""
     return audits.duplicate_messages(decode.distinct_records(messages(spark, tables)))

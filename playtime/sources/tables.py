@@ -50,6 +50,29 @@ def read_daily(
     return df
 
 
+def read_daily_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str],
+    date_from: dt.date,
+    date_to: dt.date,
+    num_partitions: int = 8,
+) -> DataFrame:
+    """The daily table from a relational database, read in parallel: the date
+    range is split into `num_partitions` ranges of play_date, one query each."""
+    df = spark.read.jdbc(
+        url,
+        table,
+        column="play_date",
+        lowerBound=date_from.isoformat(),
+        upperBound=(date_to + dt.timedelta(days=1)).isoformat(),
+        numPartitions=num_partitions,
+        properties=properties,
+    )
+    return df.where((F.col("play_date") >= F.lit(date_from)) & (F.col("play_date") <= F.lit(date_to)))
+
+
 def read_updates(spark: SparkSession, path: str) -> DataFrame:
     """The changelog of running counts."""
     return _read(spark, path, UPDATE_SCHEMA)
