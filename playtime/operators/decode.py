@@ -141,14 +141,17 @@ def good_events(messages: DataFrame, mode: str = LENIENT) -> DataFrame:
 
 
 def distinct_records(messages: DataFrame) -> DataFrame:
-    """One row per record (topic, partition, offset); landed copies collapse."""
-    return messages.dropDuplicates(["topic", "partition", "offset"])
+    """One row per record (topic, partition, offset); landed copies collapse.
+    Rows sharing a record's position are identical copies, so a distinct over
+    the envelope (a hash aggregate) keeps one."""
+    return messages.distinct()
 
 
 def decode_events(messages: DataFrame, mode: str = LENIENT) -> DataFrame:
     """One row per good distinct record: partition, offset, record_time, user_id,
-    role_id, game_id, event_time."""
-    return good_events(messages, mode).dropDuplicates(["partition", "offset"])
+    role_id, game_id, event_time. Landed copies decode to equal rows, so a
+    distinct (a hash aggregate) removes them."""
+    return good_events(messages, mode).distinct()
 
 
 def quarantine(messages: DataFrame, modes: tuple[str, ...] = MODES) -> DataFrame:
@@ -162,9 +165,7 @@ def quarantine(messages: DataFrame, modes: tuple[str, ...] = MODES) -> DataFrame
     rejected = judged.select(
         "partition", "offset", "value", F.col("timestamp").alias("record_time"), F.inline(verdicts)
     ).where(F.col("reason").isNotNull())
-    return rejected.select("partition", "offset", "mode", "reason", "value", "record_time").dropDuplicates(
-        ["partition", "offset", "mode"]
-    )
+    return rejected.select("partition", "offset", "mode", "reason", "value", "record_time").distinct()
 
 
 def quarantine_summary(quarantined: DataFrame) -> DataFrame:
@@ -188,5 +189,5 @@ def event_time_parse(messages: DataFrame) -> DataFrame:
         times.where(F.col("raw_time").isNotNull())
         .select("partition", "offset", "raw_time")
         .withColumn("event_time", parse_event_time(F.col("raw_time")))
-        .dropDuplicates(["partition", "offset"])
+        .distinct()
     )

@@ -17,7 +17,9 @@ from playtime.settings import GAME_LIMIT_MINUTES, TOTAL_LIMIT_MINUTES
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    return requests.dropDuplicates(["request_id"]).select("request_id", "user_id", "game_id", "as_of")
+    """One row per request. Rows sharing a request_id are logged copies, so a
+    plain distinct over the request's columns (a hash aggregate) keeps one."""
+    return requests.select("request_id", "user_id", "game_id", "as_of").distinct()
 
 
 def asked_dates(requests: DataFrame) -> list[dt.date]:
