@@ -56,7 +56,7 @@ def daily_minutes_quantiles(daily: DataFrame, accuracy: int = 10000) -> DataFram
 
 
 def block_times(minutes: DataFrame, game_limit: int = GAME_LIMIT_MINUTES,
-                total_limit: int = TOTAL_LIMIT_MINUTES) -> DataFrame:
+                total_limit: int = TOTAL_LIMIT_MINUTES, materialize=None) -> DataFrame:
     """First event time from which a may-I-play check for a game would answer no.
 
     Counts only grow when a minute is seen for the first time, so each
@@ -65,11 +65,14 @@ def block_times(minutes: DataFrame, game_limit: int = GAME_LIMIT_MINUTES,
     sums game counts, reaches 120 at the 120th first-seen (game, minute) pair of
     the day. A key is blocked at the earlier of the two; `reason` names the limit
     or limits reached at that time. Window partitions hold at most 1,440 rows per
-    game of a user's day.
+    game of a user's day. `materialize`, if given, writes the first-seen minutes
+    once, since three branches read them.
     """
     firsts = minutes.groupBy("user_id", "play_date", "game_id", "minute_of_day").agg(
         F.min("event_time").alias("first_time")
     )
+    if materialize is not None:
+        firsts = materialize(firsts)
     by_game = Window.partitionBy("user_id", "play_date", "game_id").orderBy("first_time")
     by_user = Window.partitionBy("user_id", "play_date").orderBy("first_time")
     ranked = firsts.withColumn("_g", F.row_number().over(by_game)).withColumn(

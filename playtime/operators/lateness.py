@@ -32,11 +32,19 @@ def record_watermarks(events: DataFrame, clock: str = "event_time",
     )
     earlier = (Window.unboundedPreceding, -1)
 
-    # One row per arrival second and per arrival hour, with the largest clock value.
-    seconds = rows.groupBy("_hour", "_sec").agg(F.max(clock).alias("_sec_max"))
-    hours = seconds.groupBy("_hour").agg(F.max("_sec_max").alias("_hour_max"))
+    # One shuffle by arrival second feeds everything: the running maximum inside
+    # the second and the second's own maximum come from the same window pass,
+    # and the per-second and per-hour tables are derived from its output, so
+    # the input is read and decoded once.
+    in_second = Window.partitionBy("_sec")
+    ranked = rows.withColumn(
+        "_before_in_sec",
+        F.max(clock).over(in_second.orderBy("record_time", "partition", "offset").rowsBetween(*earlier)),
+    ).withColumn("_sec_max", F.max(clock).over(in_second))
+
+    seconds = ranked.groupBy("_hour", "_sec").agg(F.max("_sec_max").alias("_sec_max"))
     # One row per hour of arrival: the only window without a partition stays small.
-    hours = hours.select(
+    hours = seconds.groupBy("_hour").agg(F.max("_sec_max").alias("_hour_max")).select(
         "_hour",
         F.max("_hour_max").over(Window.orderBy("_hour").rowsBetween(*earlier)).alias("_before_hour"),
     )
@@ -48,8 +56,6 @@ def record_watermarks(events: DataFrame, clock: str = "event_time",
         .alias("_before_sec_in_hour"),
     ).join(hours, "_hour")
 
-    in_second = Window.partitionBy("_sec").orderBy("record_time", "partition", "offset")
-    ranked = rows.withColumn("_before_in_sec", F.max(clock).over(in_second.rowsBetween(*earlier)))
     joined = ranked.join(seconds.select("_sec", "_before_sec_in_hour", "_before_hour"), "_sec")
     parts = [F.col("_before_in_sec"), F.col("_before_sec_in_hour"), F.col("_before_hour")]
     if prior_max is not None:
@@ -58,7 +64,7 @@ def record_watermarks(events: DataFrame, clock: str = "event_time",
     latest = F.greatest(*parts)
     return joined.withColumn(
         "watermark", latest - F.make_dt_interval(secs=F.lit(delay_seconds))
-    ).drop("_sec", "_hour", "_before_in_sec", "_before_sec_in_hour", "_before_hour")
+    ).drop("_sec", "_hour", "_before_in_sec", "_sec_max", "_before_sec_in_hour", "_before_hour")
 
 
 def day_end(t: F.Column) -> F.Column:

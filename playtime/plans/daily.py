@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtime.operators import activity, daily, decode, lateness
 from playtime.operators.daily import LABELS_SHIFTED, LABELS_UTC
 from playtime.plans.ingest import messages
+from playtime.session import materialize
 
 
 def good_lenient(spark: SparkSession, tables: str) -> DataFrame:
@@ -75,14 +76,21 @@ def daily_minutes_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def block_times(spark: SparkSession, tables: str) -> DataFrame:
     """When each user's game first becomes blocked by a daily limit."""
-    return activity.block_times(events_minutes(spark, tables))
+    return activity.block_times(events_minutes(spark, tables), materialize=materialize)
+
+
+def good_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Good lenient records, one per distinct record, written once for jobs that
+    read them in several branches."""
+    events = decode.decode_events(messages(spark, tables), decode.LENIENT)
+    return materialize(events.select("partition", "offset", "record_time", "user_id", "game_id", "event_time"))
 
 
 def late_event_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Good events that arrive after a 5 second event-time watermark closed their day."""
-    return lateness.late_event_audit(decode.decode_events(messages(spark, tables), decode.LENIENT))
+    return lateness.late_event_audit(good_records(spark, tables))
 
 
 def late_events_per_day(spark: SparkSession, tables: str) -> DataFrame:
     """Late and all good events per event day."""
-    return lateness.late_events_per_day(decode.decode_events(messages(spark, tables), decode.LENIENT))
+    return lateness.late_events_per_day(good_records(spark, tables))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playtime import settings
 from playtime.operators import table as ops
 from playtime.sinks import daily_table
-from playtime.session import new_folder
+from playtime.session import materialize, new_folder
 from playtime.sources import read_daily, read_updates, table_path
 
 
@@ -95,7 +95,7 @@ def stored_vs_recomputed(spark: SparkSession, tables: str) -> DataFrame:
     from playtime.plans.daily import daily_distinct_minutes
 
     stored = daily_table_clean(spark, tables)
-    recomputed = daily_distinct_minutes(spark, tables)
+    recomputed = materialize(daily_distinct_minutes(spark, tables))
     # One row per calendar date at most, so broadcasting the common dates is bounded.
     common = stored.select("play_date").distinct().join(
         recomputed.select("play_date").distinct(), "play_date"

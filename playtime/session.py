@@ -9,7 +9,7 @@ without it is an error, since executors cannot share a machine-local folder.
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -28,3 +28,15 @@ def work_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder path for one run of a job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` once to the shared checkpoint folder and continue from there.
+
+    Used where a job reads one intermediate result in several branches: each
+    branch then reads the written rows instead of recomputing them from the raw
+    input (for the topic, re-reading and re-parsing every value). The write is
+    reliable, so a lost executor does not force a recomputation either.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
