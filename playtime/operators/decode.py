@@ -72,7 +72,7 @@ def _field_text(name: str) -> Column:
 
 
 def classify_modes(messages: DataFrame, modes: tuple[str, ...] = MODES) -> DataFrame:
-    """Decode envelopes once and judge them in each of the given modes.
+    """Decode envelopes once and assess them in each of the given modes.
 
     Adds user_id, role_id, game_id (text), event_time (TIMESTAMP_NTZ) and, per
     mode, `<mode>_reason` (NULL for a good record). Keeps the envelope columns.
@@ -157,12 +157,12 @@ def decode_events(messages: DataFrame, mode: str = LENIENT) -> DataFrame:
 def quarantine(messages: DataFrame, modes: tuple[str, ...] = MODES) -> DataFrame:
     """One row per distinct record and mode in which it is rejected:
     partition, offset, mode, reason, value, plus record_time. All modes are
-    judged from one parse of each value."""
-    judged = classify_modes(messages, modes)
+    assessed from one parse of each value."""
+    assessed = classify_modes(messages, modes)
     verdicts = F.array(*[
         F.struct(F.lit(mode).alias("mode"), F.col(f"{mode}_reason").alias("reason")) for mode in modes
     ])
-    rejected = judged.select(
+    rejected = assessed.select(
         "partition", "offset", "value", F.col("timestamp").alias("record_time"), F.inline(verdicts)
     ).where(F.col("reason").isNotNull())
     return rejected.select("partition", "offset", "mode", "reason", "value", "record_time").distinct()

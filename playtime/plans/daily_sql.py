@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the daily count jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the daily count jobs return.
 
 Lateness and block times are computed by brute force here: a single ordered
 window over all records, and a join of every record with all earlier records

@@ -72,7 +72,3 @@ def composite_key_report(spark: SparkSession, tables: str) -> DataFrame:
 def event_republish(spark: SparkSession, tables: str) -> DataFrame:
     """Good events rendered back into the producer's wire format, keyed by user."""
     return audits.republish_messages(decode_lenient(spark, tables))
-
-
-def record_count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("records"))

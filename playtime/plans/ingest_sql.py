@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the topic jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the topic jobs return.
 
 Tests run these over the same Parquet tables, registered as views under their
 table names, and compare them with the Spark jobs. They are written plainly,

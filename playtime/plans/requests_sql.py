@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the request and export jobs return."""
+"""Expected-result SQL (DuckDB dialect) stating what the request and export jobs return."""
 
 from playtime.plans.table_sql import RESOLVED_TABLES_SQL
 

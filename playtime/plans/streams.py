@@ -146,7 +146,3 @@ def restriction_stream_job(spark: SparkSession, tables: str) -> DataFrame:
     return read_batches(spark, f"{work}/answers", VERDICT_SCHEMA).drop("batch_id")
 
 
-def late_dropped(spark: SparkSession, work: str) -> int:
-    return final.dropped_late(spark, f"{work}/state")
-
-

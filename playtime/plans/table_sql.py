@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the daily-table jobs return."""
+"""Expected-result SQL (DuckDB dialect) stating what the daily-table jobs return."""
 
 from playtime.plans.ingest_sql import CLASSIFIED_RECORDS_SQL
 

@@ -1,4 +1,4 @@
-"""Every deterministic job against reference SQL run by DuckDB on the same tables."""
+"""Every deterministic job against expected-result SQL run by DuckDB on the same tables."""
 
 import pytest
 
@@ -83,14 +83,14 @@ DIRTY = [
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name):
+def test_matches_expected_sql(spark, name):
     job, sql = CASES[name]
     folder = tables("sf0.001")
     assert rows_of(job(spark, folder)) == duck_rows(folder, sql)
 
 
 @pytest.mark.parametrize("name", DIRTY)
-def test_matches_reference_sql_on_dirty_tables(spark, name):
+def test_matches_expected_sql_on_dirty_tables(spark, name):
     job, sql = CASES[name]
     folder = tables("odd")
     assert rows_of(job(spark, folder)) == duck_rows(folder, sql)
