@@ -1,7 +1,6 @@
 """Jobs over the landed event topic: scanning, decoding, quarantine and message audits."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playtime import settings
 from playtime.operators import audits, decode
