@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from playtime import settings
 from playtime.operators import audits, decode
 from playtime.operators.daily import events_with_minutes as add_minutes
-from playtime.sources import read_messages, table_path
+from playtime.sources import read_messages, spread_small_input, table_path
 
 ENVELOPE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 
 def messages(spark: SparkSession, tables: str) -> DataFrame:
-    return read_messages(spark, table_path(tables, settings.MESSAGES_TABLE))
+    """The landed topic, spread over all cores when its scan is smaller than that."""
+    return spread_small_input(read_messages(spark, table_path(tables, settings.MESSAGES_TABLE)))
 
 
 def message_scan(spark: SparkSession, tables: str) -> DataFrame:

@@ -123,9 +123,9 @@ def run_backfill(spark: SparkSession, topic_path: str, path: str, quarantine_pat
     the table at `path`; records rejected by lenient decoding go to `quarantine_path`
     with their reason. Only recomputed dates are rewritten, after staging."""
     from playtime.operators import daily, decode
-    from playtime.sources import read_messages
+    from playtime.sources import read_messages, spread_small_input
 
-    topic = read_messages(spark, topic_path)
+    topic = spread_small_input(read_messages(spark, topic_path))
     decode.quarantine(topic, (decode.LENIENT,)).write.mode("errorifexists").parquet(quarantine_path)
     counts = daily.daily_distinct_minutes(decode.good_events(topic, decode.LENIENT))
     daily_table.merge_into(spark, path, counts, ops.FULL_ROW)

@@ -13,6 +13,7 @@ from playtime.sources.tables import (
     read_play_checks,
     read_updates,
     read_usage_requests,
+    spread_small_input,
     stream_messages,
     stream_table,
     table_path,
@@ -29,6 +30,7 @@ __all__ = [
     "read_play_checks",
     "read_updates",
     "read_usage_requests",
+    "spread_small_input",
     "stream_messages",
     "stream_table",
     "table_path",

@@ -35,6 +35,21 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, ENVELOPE_SCHEMA)
 
 
+def spread_small_input(messages: DataFrame) -> DataFrame:
+    """Spread a topic scan that has fewer splits than the session has cores.
+
+    Decoding costs far more than reading, and a small landed file can hold only
+    a few row groups, so its scan runs as a few tasks while the rest of the
+    cores wait. Such input is hash-partitioned on (partition, offset) over all
+    cores first. A large input already has more splits than cores and is left
+    as it is, so this never adds a shuffle at scale.
+    """
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() >= cores:
+        return messages
+    return messages.repartition(cores, "partition", "offset")
+
+
 def read_daily(
     spark: SparkSession,
     path: str,

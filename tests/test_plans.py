@@ -9,11 +9,23 @@ def _plan(df) -> str:
 
 
 def test_flagship_plan_is_jvm_only_and_prunes_columns(spark):
-    plan = _plan(daily.daily_distinct_minutes(spark, tables("sf0.001")))
+    from playtime.operators import daily as daily_ops
+    from playtime.operators import decode
+    from playtime.sources import read_messages
+
+    scan = read_messages(spark, tables("sf0.001") + "/game_messages.parquet")
+    plan = _plan(daily_ops.daily_distinct_minutes(decode.good_events(scan)))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "ReadSchema: struct<value:binary>" in plan
 
 
+def test_small_topic_is_spread_without_reading_unused_columns(spark):
+    plan = _plan(daily.daily_distinct_minutes(spark, tables("sf0.001")))
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    schemas = [line.split("ReadSchema: ")[1] for line in plan.splitlines() if "ReadSchema: " in line]
+    assert schemas and all(s.startswith("struct<value:binary,partition:int,offset:bigint>") for s in schemas)
+
+
 def test_date_range_scan_pushes_filters(spark):
     import datetime as dt
 
