@@ -1,20 +1,20 @@
 """May-I-play checks arriving as a stream.
 
-Each micro-batch reads the daily table afresh, only on the dates its checks ask
-about, and answers every check it has not answered before. Answers are written
-per batch; a check repeated in a later batch is skipped because its request_id
-already has an answer, and a replayed batch rewrites its own answers, so each
-request keeps exactly one answer across restarts.
+Checks are deduplicated on request_id by Spark's streaming deduplication, whose
+state of seen ids lives in the checkpoint, partitioned by id: a check repeated
+in a later batch, or after a restart, is dropped there and never answered
+twice. Each micro-batch then reads the daily table afresh, only on the dates
+its checks ask about, and writes its answers to its own folder, so a replayed
+batch rewrites the same answers.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtime.operators import lookups
 from playtime.operators.table import clean_daily
 from playtime.sources import read_daily
-from playtime.sources.schemas import VERDICT_SCHEMA
-from playtime.streaming.common import batch_folder, committed_batches_in, run_to_end, write_batch
+from playtime.streaming.common import run_to_end, write_batch
 
 
 class CheckSink:
@@ -22,20 +22,9 @@ class CheckSink:
         self.daily_path = daily_path
         self.answers_root = answers_root
 
-    def _answered(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        earlier = [b for b in committed_batches_in(spark, self.answers_root) if b < batch_id]
-        if not earlier:
-            return None
-        paths = [batch_folder(self.answers_root, b) for b in earlier]
-        return spark.read.schema(VERDICT_SCHEMA).parquet(*paths).select("request_id")
-
     def __call__(self, checks: DataFrame, batch_id: int) -> None:
         spark = checks.sparkSession
-        todo = lookups.distinct_requests(checks)
-        answered = self._answered(spark, batch_id)
-        if answered is not None:
-            todo = todo.join(answered, "request_id", "left_anti")
-        todo = todo.persist()
+        todo = lookups.distinct_requests(checks).persist()
         try:
             dates = lookups.asked_dates(todo)
             daily = clean_daily(read_daily(spark, self.daily_path).where(F.col("play_date").isin(dates)))
@@ -46,7 +35,8 @@ class CheckSink:
 
 def run_check_stream(checks: DataFrame, checkpoint: str, sink: CheckSink, query_name: str = "play_checks") -> None:
     query = (
-        checks.writeStream.foreachBatch(sink)
+        checks.dropDuplicates(["request_id"])
+        .writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .queryName(query_name)

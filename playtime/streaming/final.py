@@ -58,9 +58,14 @@ class FinalSink:
         self.table_path = table_path
         self.quarantine_root = quarantine_root
         self.delay_seconds = delay_seconds
+        self._last_committed = None
 
     def _previous(self, spark: SparkSession, batch_id: int):
-        earlier = [b for b in committed_batches(spark, self.state_root) if b < batch_id]
+        if self._last_committed is not None and self._last_committed == batch_id - 1:
+            earlier = [self._last_committed]
+        else:
+            # First batch of this run, or a replay: find the state on storage.
+            earlier = [b for b in committed_batches(spark, self.state_root) if b < batch_id]
         if not earlier:
             return None, 0, spark.createDataFrame([], SETS_SCHEMA)
         folder = batch_folder(self.state_root, earlier[-1])
@@ -118,6 +123,7 @@ class FinalSink:
                 [(batch_id, new_max, prev_dropped + stats["d"])], META_SCHEMA
             )
             meta.coalesce(1).write.mode("overwrite").parquet(f"{folder}/meta")
+            self._last_committed = batch_id
         finally:
             marked.unpersist()
 
