@@ -9,39 +9,40 @@ from playtime.operators.table import COUNT_ONLY, upsert
 from playtime.sinks import daily_table
 
 
-def _read_progress(spark: SparkSession, progress_path: str) -> int | None:
+def _progress_fs(spark: SparkSession, progress_path: str):
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(progress_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return jvm, path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _read_progress(spark: SparkSession, progress_path: str) -> int | None:
+    """The last applied batch: the highest batch marker in the progress folder."""
+    _, path, fs = _progress_fs(spark, progress_path)
     if not fs.exists(path):
         return None
-    stream = fs.open(path)
-    try:
-        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-    return json.loads(text)["last_batch"]
+    done = [
+        int(s.getPath().getName()[: -len(".json")])
+        for s in fs.listStatus(path)
+        if s.getPath().getName().endswith(".json")
+    ]
+    return max(done) if done else None
 
 
 def _write_progress(spark: SparkSession, progress_path: str, batch_id: int) -> None:
-    """Record the last applied batch: write a new file, then rename it over the old."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(progress_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    tmp = jvm.org.apache.hadoop.fs.Path(progress_path + ".next")
-    out = fs.create(tmp, True)
+    """Record an applied batch as its own small marker file; nothing is overwritten."""
+    jvm, path, fs = _progress_fs(spark, progress_path)
+    marker = jvm.org.apache.hadoop.fs.Path(path, f"{batch_id}.json")
+    out = fs.create(marker, True)
     try:
         out.write(bytearray(json.dumps({"last_batch": batch_id}).encode("utf-8")))
     finally:
         out.close()
-    fs.delete(path, False)
-    fs.rename(tmp, path)
 
 
 def replay_changelog(spark: SparkSession, path: str, changelog: DataFrame, progress_path: str,
                      mode: str = COUNT_ONLY, max_batches: int | None = None) -> int | None:
     """Apply changelog batches to the table at `path` one committed merge at a time,
-    in batch order, recording the last applied batch at `progress_path`.
+    in batch order, recording each applied batch in the folder `progress_path`.
 
     A restart skips batches already applied. Each merge replaces counts, so
     re-applying a batch right after itself changes nothing. Returns the last

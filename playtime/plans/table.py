@@ -149,5 +149,5 @@ def changelog_replay(spark: SparkSession, tables: str, max_batches: int | None =
     work = new_folder(spark, "replay")
     path = f"{work}/daily"
     load_clean_table(spark, stored_daily(spark, tables), path, f"{work}/violations")
-    replay_changelog(spark, path, updates(spark, tables), f"{work}/progress.json", max_batches=max_batches)
+    replay_changelog(spark, path, updates(spark, tables), f"{work}/progress", max_batches=max_batches)
     return daily_table.read_daily_table(spark, path)

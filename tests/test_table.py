@@ -109,7 +109,7 @@ def test_replay_matches_merge_and_resumes(spark, scratch):
     expected = sorted(table.upsert(stored(spark), table.latest_updates(changelog), table.COUNT_ONLY).collect())
 
     path = os.path.join(scratch, "daily")
-    progress = os.path.join(scratch, "progress.json")
+    progress = os.path.join(scratch, "progress")
     daily_table.write_daily(stored(spark), path)
     assert replay_changelog(spark, path, changelog, progress, max_batches=2) == 1
     assert replay_changelog(spark, path, changelog, progress) == 5
