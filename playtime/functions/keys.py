@@ -19,12 +19,12 @@ def split_composite_key(key: Column) -> tuple[Column, Column]:
 
 
 def cache_key(prefix: str, user_id: Column, game_id: Column, play_date: Column) -> Column:
-    """prefix:user:game:YYYY-MM-DD with ids unchanged."""
+    """prefix:user:game:YYYY-MM-DD with ids unchanged (a date casts to that form)."""
     return F.concat(
         F.lit(prefix + ":"),
         user_id,
         F.lit(":"),
         game_id,
         F.lit(":"),
-        F.date_format(play_date, "yyyy-MM-dd"),
+        play_date.cast("string"),
     )

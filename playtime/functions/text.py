@@ -3,15 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Event times are written as seconds plus a six-digit fraction, which is then
-# dropped when it is all zeros, as ISO rendering of a time value does.
-_FULL_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+from playtime.functions.time import epoch_micros
 
 
 def iso_event_time(t: Column) -> Column:
-    """YYYY-MM-DDTHH:MM:SS, followed by .ffffff unless the microseconds are zero."""
-    text = F.date_format(t, _FULL_TIME)
-    return F.when(text.endswith(".000000"), F.substring(text, 1, 19)).otherwise(text)
+    """YYYY-MM-DDTHH:MM:SS, followed by .ffffff unless the microseconds are zero.
+
+    Built from the wall-clock fields, so no session time zone is applied."""
+    base = F.format_string(
+        "%04d-%02d-%02dT%02d:%02d:%02d",
+        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t),
+    )
+    micros = F.pmod(epoch_micros(t), F.lit(1_000_000))
+    return F.when(micros == 0, base).otherwise(F.concat(base, F.format_string(".%06d", micros)))
 
 
 def event_json(user_id: Column, role_id: Column, game_id: Column, event_time: Column) -> Column:

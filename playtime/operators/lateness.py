@@ -15,7 +15,6 @@ ordered together. The three parts are combined per record.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtime.functions.time import utc_wall_clock
 from playtime.settings import WATERMARK_DELAY_SECONDS
 
 
@@ -26,9 +25,10 @@ def record_watermarks(events: DataFrame, clock: str = "event_time",
     delay (NULL for the first record). `events` has one row per distinct record with
     record_time, partition and offset. `prior_max` optionally seeds the maximum with
     a value seen before these records, as a stream carries it across batches."""
-    arrival = utc_wall_clock(F.col("record_time"))
-    rows = events.withColumn("_sec", F.date_trunc("second", arrival)).withColumn(
-        "_hour", F.date_trunc("hour", arrival)
+    # Arrival buckets are whole seconds and hours since the epoch of the record
+    # instant, which no session time zone can shift.
+    rows = events.withColumn("_sec", F.unix_seconds(F.col("record_time"))).withColumn(
+        "_hour", F.floor(F.col("_sec") / 3600).cast("bigint")
     )
     earlier = (Window.unboundedPreceding, -1)
 

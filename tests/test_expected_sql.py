@@ -94,3 +94,23 @@ def test_matches_expected_sql_on_dirty_tables(spark, name):
     job, sql = CASES[name]
     folder = tables("odd")
     assert rows_of(job(spark, folder)) == duck_rows(folder, sql)
+
+
+# Jobs that handle times, checked in a session whose zone has a daylight-saving
+# change inside the data's span.
+ZONED = [
+    "daily_minutes_record_clock", "late_event_audit", "event_republish", "quarantine_summary",
+    "stream_daily_final", "kv_counter_export", "clock_disagreement",
+]
+
+
+@pytest.mark.parametrize("name", ZONED)
+def test_results_do_not_depend_on_session_zone(spark, name):
+    job, sql = CASES[name]
+    folder = tables("sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = rows_of(job(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == duck_rows(folder, sql)
