@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from playtime import settings
 from playtime.operators import audits, decode
 from playtime.operators.daily import events_with_minutes as add_minutes
+from playtime.session import new_folder
+from playtime.sinks.topic import write_messages
 from playtime.sources import read_messages, spread_small_input, table_path
 
 ENVELOPE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
@@ -30,11 +32,13 @@ def decode_strict(spark: SparkSession, tables: str) -> DataFrame:
     return decode.decode_events(messages(spark, tables), decode.STRICT)
 
 
-def quarantine_events(spark: SparkSession, tables: str) -> DataFrame:
-    """Rejected records per mode with the first reason that applies."""
-    return decode.quarantine(messages(spark, tables)).select(
-        "partition", "offset", "mode", "reason", "value"
-    )
+def quarantine_events(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
+    """Rejected records per mode with the first reason that applies, written to
+    their own table at `path` (a new folder by default) and read back."""
+    path = path or new_folder(spark, "quarantine")
+    rejected = decode.quarantine(messages(spark, tables)).select("partition", "offset", "mode", "reason", "value")
+    rejected.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def quarantine_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -69,6 +73,11 @@ def composite_key_report(spark: SparkSession, tables: str) -> DataFrame:
     return audits.composite_key_report(decode_lenient(spark, tables))
 
 
-def event_republish(spark: SparkSession, tables: str) -> DataFrame:
-    """Good events rendered back into the producer's wire format, keyed by user."""
-    return audits.republish_messages(decode_lenient(spark, tables))
+def event_republish(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
+    """Good events rendered back into the producer's wire format, keyed by user,
+    written as messages to a folder (a new one by default) and read back.
+    `playtime.sinks.topic.publish` sends the same messages to a live topic."""
+    path = path or new_folder(spark, "republished")
+    out = audits.republish_messages(decode_lenient(spark, tables))
+    write_messages(out, path)
+    return spark.read.schema(out.schema).parquet(path)

@@ -57,14 +57,24 @@ def merge_lowered_counts(spark: SparkSession, tables: str) -> DataFrame:
     return ops.lowered_counts(daily_table_clean(spark, tables), latest_updates(spark, tables))
 
 
+def _merged_table(spark: SparkSession, tables: str, mode: str) -> DataFrame:
+    """Load the stored table into a date-partitioned table, merge the newest
+    changelog row per key into it (staged, touched dates only) and read it back."""
+    work = new_folder(spark, "upsert")
+    path = f"{work}/daily"
+    load_clean_table(spark, stored_daily(spark, tables), path, f"{work}/violations")
+    daily_table.merge_into(spark, path, latest_updates(spark, tables), mode)
+    return daily_table.read_daily_table(spark, path)
+
+
 def upsert_minutes(spark: SparkSession, tables: str) -> DataFrame:
     """Changelog merged into the stored table, count only (stored bounds stay)."""
-    return ops.upsert(daily_table_clean(spark, tables), latest_updates(spark, tables), ops.COUNT_ONLY)
+    return _merged_table(spark, tables, ops.COUNT_ONLY)
 
 
 def upsert_full_row(spark: SparkSession, tables: str) -> DataFrame:
     """Changelog merged into the stored table, every non-key column replaced."""
-    return ops.upsert(daily_table_clean(spark, tables), latest_updates(spark, tables), ops.FULL_ROW)
+    return _merged_table(spark, tables, ops.FULL_ROW)
 
 
 def load_clean_table(spark: SparkSession, stored: DataFrame, path: str, violations_path: str) -> None:
