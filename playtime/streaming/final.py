@@ -74,16 +74,30 @@ class FinalSink:
         return meta["max_event_time"], meta["dropped_late"], sets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        # Each value is parsed once per batch; both the quarantine and the good
+        # records read the persisted verdicts.
+        assessed = decode.classify(batch, decode.LENIENT).persist()
+        try:
+            self._apply(assessed, batch_id)
+        finally:
+            assessed.unpersist()
+
+    def _apply(self, assessed: DataFrame, batch_id: int) -> None:
+        spark = assessed.sparkSession
         if self.quarantine_root is not None:
-            write_batch(
-                decode.quarantine(batch, (decode.LENIENT,)).drop("record_time"),
-                self.quarantine_root,
-                batch_id,
+            rejected = assessed.where(F.col("reason").isNotNull()).select(
+                "partition", "offset", F.lit(decode.LENIENT).alias("mode"), "reason", "value"
             )
+            write_batch(rejected.distinct(), self.quarantine_root, batch_id)
+        good = (
+            assessed.where(F.col("reason").isNull())
+            .withColumnRenamed("timestamp", "record_time")
+            .select(*decode.GOOD_COLUMNS)
+            .distinct()
+        )
         prev_max, prev_dropped, prev_sets = self._previous(spark, batch_id)
         prior = _ntz(prev_max) if prev_max is not None else None
-        marked = mark_late(decode.decode_events(batch, decode.LENIENT), self.delay_seconds, prior).persist()
+        marked = mark_late(good, self.delay_seconds, prior).persist()
         try:
             stats = marked.agg(
                 F.max("event_time").alias("m"), F.count(F.when(F.col("late"), 1)).alias("d")
