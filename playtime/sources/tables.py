@@ -44,8 +44,14 @@ def spread_small_input(messages: DataFrame) -> DataFrame:
     cores first. A large input already has more splits than cores and is left
     as it is, so this never adds a shuffle at scale.
     """
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() >= cores:
+    try:
+        cores = messages.sparkSession.sparkContext.defaultParallelism
+        splits = messages.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local context (such as remote clients) cannot count
+        # splits; the scan is then left as it is.
+        return messages
+    if splits >= cores:
         return messages
     return messages.repartition(cores, "partition", "offset")
 

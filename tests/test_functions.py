@@ -48,3 +48,13 @@ def test_dates_do_not_depend_on_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert spark.range(1).select(as_of_date(dt.date(2024, 1, 2)).alias("d")).first()["d"] == dt.date(2024, 1, 2)
+
+
+def test_sql_views_of_events(spark):
+    from playtime.plans.ingest import register_views
+    from tests.conftest import tables
+
+    register_views(spark, tables("sf0.001"))
+    n = spark.sql("SELECT count(*) AS n FROM events").first()["n"]
+    m = spark.sql("SELECT count(*) AS n FROM events_with_minutes WHERE minute_of_day BETWEEN 0 AND 1439").first()["n"]
+    assert n == m > 0
