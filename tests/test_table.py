@@ -146,3 +146,21 @@ def test_deliver_entries(spark, scratch):
         with open(os.path.join(scratch, f)) as fh:
             lines += fh.read().splitlines()
     assert sorted(lines) == sorted(f"game_time:u{i}:g:2024-01-01\t{i}\t86400" for i in range(50))
+
+
+def test_written_table_prunes_dates_and_sorts_rows(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from playtime.sources import read_daily
+
+    rows = [(f"u{i % 7}", f"g{i % 3}", DAY if i % 2 else OTHER, i, MID, MID + dt.timedelta(days=1)) for i in range(60)]
+    path = os.path.join(scratch, "daily")
+    daily_table.write_daily(spark.createDataFrame(rows, DAILY_SCHEMA).dropDuplicates(["user_id", "game_id", "play_date"]), path)
+    one_day = read_daily(spark, path, DAY, DAY)
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(play_date" in plan
+    files = [r[0] for r in one_day.select(F.input_file_name()).distinct().collect()]
+    assert files and all("play_date=2024-01-01" in f for f in files)
+    for f in files:
+        got = [(r["user_id"], r["game_id"]) for r in spark.read.parquet(f).collect()]
+        assert got == sorted(got)
