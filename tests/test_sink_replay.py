@@ -55,3 +55,32 @@ def test_running_sink_replayed_batch(spark, scratch):
     assert sorted(daily_table.read_daily_table(spark, f"{scratch}/daily").collect()) == table_first
     assert sorted(spark.read.parquet(f"{scratch}/kv").collect()) == kv_first
     assert [(r["play_date"], r["distinct_minutes"]) for r in table_first] == [(dt.date(2024, 1, 3), 2)]
+
+
+class _FileStore:
+    """An in-process stand-in for a key-value client, made up for the test: it
+    appends each entry to a file in a folder."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def set_many(self, entries):
+        import os
+        import uuid
+
+        with open(os.path.join(self.folder, uuid.uuid4().hex), "w") as out:
+            for key, value, ttl in entries:
+                out.write(f"{key}|{value}|{ttl}\n")
+
+
+def test_running_sink_delivers_counters_after_table_write(spark, scratch):
+    import os
+
+    store = os.path.join(scratch, "store")
+    os.makedirs(store)
+    msgs = batch(spark, [("a", "2024-01-01T10:00:00"), ("b", "2024-01-01T10:07:00")], 0)
+    daily_table.write_daily(spark.createDataFrame([], EMITTED), f"{scratch}/daily")
+    sink = running.RunningSink(f"{scratch}/changelog", f"{scratch}/daily", client_factory=lambda: _FileStore(store))
+    sink(running.running_minute_sets(msgs), 0)
+    lines = sorted(line for f in os.listdir(store) for line in open(os.path.join(store, f)).read().splitlines())
+    assert lines == ["game_time:a:g:2024-01-03|1|86400", "game_time:b:g:2024-01-03|1|86400"]
