@@ -8,7 +8,6 @@ depend on how the input is cut.
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from playtime import settings
 from playtime.operators import daily, decode, table
 from playtime.plans.ingest import messages as batch_messages
