@@ -149,8 +149,11 @@ def clock_disagreement(strict_events: DataFrame) -> DataFrame:
             )
         ).alias("d"),
     ).select("user_id", "game_id", "d.play_date", "d.clock", "minute_of_day")
+    # Two conditional minute sets in one aggregate: one shuffle, no row expansion.
     counts = tagged.groupBy(*KEY).agg(
-        F.count_distinct(F.when(F.col("clock") == "event", F.col("minute_of_day"))).alias("event_minutes"),
-        F.count_distinct(F.when(F.col("clock") == "record", F.col("minute_of_day"))).alias("record_minutes"),
+        F.size(F.collect_set(F.when(F.col("clock") == "event", F.col("minute_of_day")))).cast("bigint")
+        .alias("event_minutes"),
+        F.size(F.collect_set(F.when(F.col("clock") == "record", F.col("minute_of_day")))).cast("bigint")
+        .alias("record_minutes"),
     )
     return counts.where(F.col("event_minutes") != F.col("record_minutes"))
