@@ -7,9 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtime.llm.fingerprints import fingerprint_edits
+from playtime.llm.html import extract_text
 from playtime.llm.minhash import near_duplicates
 from playtime.llm.packing import pack_documents
 from playtime.llm.pieces import decode_pieces, encode_pieces
+from playtime.llm.quality import fit_quality, score_quality
+from playtime.llm.rules import apply_rules
 from playtime.llm.substrings import remove_repeats
 
 
@@ -49,3 +53,33 @@ def sentence_pieces(spark: SparkSession, tables: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's tokens placed in sequences of 2,048."""
     return pack_documents(_documents(spark, tables), _tokenizer("word_bpe_49k.json")).withColumnRenamed("checksum", "ids_crc32")
+
+
+def edited_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprints of every document before and after a third of it is replaced."""
+    return fingerprint_edits(_documents(spark, tables))
+
+
+def _remainder(of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """A quality score for every document, learnt from four fifths of the labelled ones."""
+    docs = _documents(spark, tables)
+    labels = spark.read.parquet(f"{tables}/labels.parquet").where(_remainder(5) != 0)
+    scored = score_quality(docs, fit_quality(docs, labels))
+    return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """Text counts of every document and whether the certified rules keep it."""
+    ruled = apply_rules(_documents(spark, tables), spark.read.parquet(f"{tables}/labels.parquet"))
+    base = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return ruled.select(*base, *[c for c in ruled.columns if c not in base])
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(f"{tables}/pages.parquet").select("page_id", "url", "html")
+    return extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))

@@ -98,18 +98,18 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte span; equal bytes have equal hashes wherever they lie."""
+def hash_values(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of 64-bit values; equal spans have equal hashes wherever they lie."""
     if not len(start):
         return np.zeros(0, np.uint64)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * _power(_BASE, len(data)), out=sums[1:])
-    return mix((sums[end] - sums[start]) * _power(_INVERSE, len(data))[start])
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power(_BASE, len(values)), out=sums[1:])
+    return mix((sums[end] - sums[start]) * _power(_INVERSE, len(values))[start])
 
 
 def hash_words(words: Words) -> np.ndarray:
     """A 64-bit hash of each word."""
-    return hash_spans(words.data, words.start, words.end)
+    return hash_values(_BYTE[words.data], words.start, words.end)
 
 
 def hash_runs(hashes: np.ndarray, n: int) -> np.ndarray:
