@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playtime.llm.fingerprints import fingerprint_edits
 from playtime.llm.html import extract_text
+from playtime.llm.language import score_texts
 from playtime.llm.minhash import near_duplicates
 from playtime.llm.packing import pack_documents
 from playtime.llm.pieces import decode_pieces, encode_pieces
@@ -83,3 +84,9 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every web page."""
     pages = spark.read.parquet(f"{tables}/pages.parquet").select("page_id", "url", "html")
     return extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Log-probabilities of every document, learnt from six sevenths of them."""
+    scored = score_texts(_documents(spark, tables), _remainder(7) != 2)
+    return scored.select("doc_id", (_remainder(7) == 2).alias("held_out"), *scored.columns[2:])
