@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playtime.llm.fingerprints import fingerprint_edits
 from playtime.llm.html import extract_text
 from playtime.llm.language import score_texts
+from playtime.llm.lines import remove_repeated_lines
 from playtime.llm.minhash import near_duplicates
 from playtime.llm.packing import pack_documents
 from playtime.llm.pieces import decode_pieces, encode_pieces
@@ -22,7 +23,7 @@ def _documents(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/documents.parquet").select(*(columns or ("doc_id", "text")))
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_file(name: str) -> str:
     """A file of the folder of public tokenizers that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -44,7 +45,7 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of every document's sentence-piece ids and of the text decoded from them."""
-    model = _tokenizer("piece_bpe_32k.model")
+    model = tokenizer_file("piece_bpe_32k.model")
     encoded = encode_pieces(_documents(spark, tables), model)
     ids = F.array_join("ids", " ")
     counted = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), "ids")
@@ -53,7 +54,7 @@ def sentence_pieces(spark: SparkSession, tables: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's tokens placed in sequences of 2,048."""
-    return pack_documents(_documents(spark, tables), _tokenizer("word_bpe_49k.json")).withColumnRenamed("checksum", "ids_crc32")
+    return pack_documents(_documents(spark, tables), tokenizer_file("word_bpe_49k.json")).withColumnRenamed("checksum", "ids_crc32")
 
 
 def edited_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
@@ -90,3 +91,8 @@ def language_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Log-probabilities of every document, learnt from six sevenths of them."""
     scored = score_texts(_documents(spark, tables), _remainder(7) != 2)
     return scored.select("doc_id", (_remainder(7) == 2).alias("held_out"), *scored.columns[2:])
+
+
+def line_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier one."""
+    return remove_repeated_lines(_documents(spark, tables))

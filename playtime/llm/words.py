@@ -112,16 +112,14 @@ def hash_words(words: Words) -> np.ndarray:
     return hash_values(_BYTE[words.data], words.start, words.end)
 
 
-def hash_runs(hashes: np.ndarray, n: int) -> np.ndarray:
+def hash_runs(values: np.ndarray, n: int) -> np.ndarray:
     """A hash of every `n` consecutive values, one per starting place."""
-    if len(hashes) < n:
+    places = len(values) - n + 1
+    if places < 1:
         return np.zeros(0, np.uint64)
-    places = len(hashes) - n + 1
-    run = hashes[:places].copy()
-    for k in range(1, n):
-        run *= np.uint64(_BASE)
-        run += hashes[k : k + places]
-    return mix(run)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power(_BASE, len(values)), out=sums[1:])
+    return mix((sums[n:] - sums[:-n]) * _power(_INVERSE, places))
 
 
 def whole_runs(first: np.ndarray, n: int) -> np.ndarray:
