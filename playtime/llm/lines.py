@@ -1,6 +1,6 @@
 """Removal of lines that nearly repeat a line elsewhere in the corpus.
 
-Each line gets a MinHash signature of its character shingles by one hash function: the
+Each line gets a MinHash signature of its character shingles (of its UTF-8 form) by one hash function: the
 hash picks one of the signature's places and the smallest hash of each place counts.
 Lines that agree in a whole band of the signature are candidates. In the sorted band
 table every line is paired with the first line of its band only, so widespread lines
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from playtime.llm.components import connected_components
 from playtime.llm.rows import keyed, unkeyed
-from playtime.llm.words import blocks, hash_runs, hash_values, mix
+from playtime.llm.words import BYTE, SPACE, blocks, hash_runs, hash_values, mix, text_bytes
 from playtime.session import materialize
 
 BANDS, ROWS = 8, 4  # lines of similarity 0.8 share a band in 98.5 % of cases, of 0.9 in 99.99 %
@@ -30,43 +30,45 @@ SHINGLE = 8
 
 
 class Lines(NamedTuple):
-    """Lines with enough words of a block of texts: characters, span, text and number within it."""
+    """Lines with enough words of a block of texts: UTF-8 data, span, text and number within it."""
 
-    points: np.ndarray
+    data: np.ndarray
     start: np.ndarray
     end: np.ndarray
     text: np.ndarray
     number: np.ndarray
 
 
-def find_lines(texts: list[str | None], words: int) -> Lines:
+def find_lines(column: pa.Array, words: int) -> Lines:
     """Lines (between line feeds) of at least `words` words."""
-    joined = "\n".join([t or "" for t in texts]) + "\n"
-    points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
-    end = np.flatnonzero(points == 10)
-    start = np.concatenate(([0], end[:-1] + 1))
-    last = np.cumsum([len(t or "") + 1 for t in texts]) - 1
-    text = np.searchsorted(last, end)
-    number = np.arange(len(end)) - np.searchsorted(text, text)
-    space = (points == 32) | ((points >= 9) & (points <= 13))
-    begins = np.concatenate(([0], np.cumsum(~space & np.concatenate(([True], space[:-1])))))
+    data, offsets = text_bytes(column)
+    feed = np.flatnonzero(data == 10)
+    start = np.sort(np.concatenate((offsets[:-1], feed + 1)), kind="stable")
+    end = np.sort(np.concatenate((feed, offsets[1:])), kind="stable")
+    count = np.diff(np.searchsorted(feed, offsets)) + 1
+    text = np.repeat(np.arange(len(count)), count)
+    number = np.arange(len(end)) - np.repeat(np.cumsum(count) - count, count)
+    inside = ~SPACE[data]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    begins = np.concatenate(([0], np.cumsum(begins)))
     long = np.flatnonzero(begins[end] - begins[start] >= words)
-    return Lines(points, start[long], end[long], text[long], number[long])
+    return Lines(data, start[long], end[long], text[long], number[long])
 
 
 def _names(lines: Lines) -> np.ndarray:
     """A hash of each whole line."""
-    return hash_values(lines.points.astype(np.uint64), lines.start, lines.end).view(np.int64)
+    return hash_values(BYTE[lines.data], lines.start, lines.end).view(np.int64)
 
 
 def band_keys(lines: Lines) -> np.ndarray:
     """One key per line and band; lines must be at least `SHINGLE` characters long."""
     places, count = BANDS * ROWS, lines.end - lines.start - SHINGLE + 1
     at = np.repeat(lines.start - np.cumsum(count) + count, count) + np.arange(count.sum())
-    hashes = hash_runs(lines.points.astype(np.uint64), SHINGLE)[at]
+    hashes = hash_runs(BYTE[lines.data], SHINGLE)[at]
     least = np.full(len(count) * places, np.iinfo(np.uint64).max)
-    slot = np.repeat(np.arange(len(count)) * places, count) + (hashes % np.uint64(places)).astype(np.int64)
-    np.minimum.at(least, slot, hashes // np.uint64(places))
+    slot = np.repeat(np.arange(len(count)) * places, count) + (hashes & np.uint64(places - 1)).view(np.int64)
+    np.minimum.at(least, slot, hashes >> np.uint64(places.bit_length() - 1))
     least = least.reshape(-1, places)
     empty = least == np.iinfo(np.uint64).max
     rows = np.flatnonzero(empty.any(1))
@@ -81,7 +83,7 @@ def band_keys(lines: Lines) -> np.ndarray:
 
 def _bands(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, "text"):
-        lines = find_lines(block["text"].to_pylist(), words)
+        lines = find_lines(block["text"], words)
         name, first = np.unique(_names(lines), return_index=True)
         lines = lines._replace(start=lines.start[first], end=lines.end[first])
         yield pa.RecordBatch.from_arrays([pa.array(band_keys(lines).ravel()), pa.array(np.repeat(name, BANDS))], ["band", "line"])
@@ -105,17 +107,16 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _line_texts(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, "text"):
-        texts = block["text"].to_pylist()
-        lines = find_lines(texts, words)
+        lines = find_lines(block["text"], words)
         name, first = np.unique(_names(lines), return_index=True)
-        split = [t.split("\n") if t else [] for t in texts]
-        found = [split[t][n] for t, n in zip(lines.text[first].tolist(), lines.number[first].tolist(), strict=True)]
-        yield pa.RecordBatch.from_arrays([pa.array(name), pa.array(found, pa.string())], ["line", "words"])
+        data = lines.data.tobytes()
+        found = [data[a:z] for a, z in zip(lines.start[first].tolist(), lines.end[first].tolist(), strict=True)]
+        yield pa.RecordBatch.from_arrays([pa.array(name), pa.array(found, pa.binary())], ["line", "words"])
 
 
 def _places(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, "text"):
-        lines = find_lines(block["text"].to_pylist(), words)
+        lines = find_lines(block["text"], words)
         yield pa.RecordBatch.from_arrays([pa.array(_names(lines)), block["id"].take(lines.text), block["copy"].take(lines.text), pa.array(lines.number)], ["line", "id", "copy", "number"])
 
 
@@ -160,13 +161,14 @@ def remove_repeated_lines(docs: DataFrame, similarity: int = 80, words: int = 5,
     )
     pairs = materialize(pairs.distinct())
     wanted = pairs.select("line").union(pairs.select("leader")).distinct()
-    known = plain.mapInArrow(partial(_line_texts, words=words), "line long, words string").join(wanted, "line").dropDuplicates(["line"])
+    known = plain.mapInArrow(partial(_line_texts, words=words), "line long, words binary").join(wanted, "line").dropDuplicates(["line"])
     known = materialize(known)
     leaders = known.select(F.col("line").alias("leader"), F.col("words").alias("leader_words"))
     links = pairs.join(known, "line").join(leaders, "leader").mapInArrow(partial(_confirm, similarity=similarity), "line long, leader long")
     groups = connected_components(links)
 
     places = texts.select("id", "copy", "text").mapInArrow(partial(_places, words=words), "line long, id long, copy long, number long")
+    places = materialize(places)
     places = places.join(groups, F.col("line") == F.col("node"), "left").select(F.coalesce("component", "line").alias("line"), "id", "copy", "number")
     place = F.struct("id", "copy", "number")
     first = places.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("line", "first")

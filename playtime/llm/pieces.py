@@ -133,7 +133,7 @@ class _Segments(dict):
         if self.unknown in ids:
             pieces = self.library.encode(word, return_type="proto").pieces
             length = np.array([len(p.surface.encode()) if p.id == self.unknown else self.length[p.id] for p in pieces], np.int32)
-        if len(self) > 300_000:
+        if len(self) > 800_000:
             self.clear()
         self[word] = found = ids.tobytes(), length.tobytes()
         return found

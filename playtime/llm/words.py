@@ -15,15 +15,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 # Multiplier of the polynomial word hash, its inverse modulo 2^64, and a random value per byte.
 _BASE = 0x9E3779B97F4A7C17
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE = np.random.default_rng(20240229).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+BYTE = np.random.default_rng(20240229).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -69,7 +69,7 @@ def find_words(column: pa.Array, lower: bool = False) -> Words:
     data, offsets = text_bytes(column)
     if lower:
         data = _LOWER[data]
-    inside = ~_SPACE[data]
+    inside = ~SPACE[data]
     starts, lasts = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
     lasts[:-1] &= ~inside[1:]
@@ -109,7 +109,7 @@ def hash_values(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
 
 def hash_words(words: Words) -> np.ndarray:
     """A 64-bit hash of each word."""
-    return hash_values(_BYTE[words.data], words.start, words.end)
+    return hash_values(BYTE[words.data], words.start, words.end)
 
 
 def hash_runs(values: np.ndarray, n: int) -> np.ndarray:
