@@ -76,7 +76,7 @@ def fingerprints(texts: list[str], places: int = 128) -> np.ndarray:
     names = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
     text = np.flatnonzero(size)
     head = (np.cumsum(size) - size)[text]
-    least = np.full(len(texts) * places, np.iinfo(np.uint64).max)
+    least = np.full(len(texts) * places, np.iinfo(np.uint64).max, np.uint64)
     level = 0
     while len(text):
         names, head = _next_level(names, head)

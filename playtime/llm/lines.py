@@ -66,7 +66,7 @@ def band_keys(lines: Lines) -> np.ndarray:
     places, count = BANDS * ROWS, lines.end - lines.start - SHINGLE + 1
     at = np.repeat(lines.start - np.cumsum(count) + count, count) + np.arange(count.sum())
     hashes = hash_runs(BYTE[lines.data], SHINGLE)[at]
-    least = np.full(len(count) * places, np.iinfo(np.uint64).max)
+    least = np.full(len(count) * places, np.iinfo(np.uint64).max, np.uint64)
     slot = np.repeat(np.arange(len(count)) * places, count) + (hashes & np.uint64(places - 1)).view(np.int64)
     np.minimum.at(least, slot, hashes >> np.uint64(places.bit_length() - 1))
     least = least.reshape(-1, places)
