@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playtime.settings import LOCAL_OFFSET_HOURS
 
 # Zone-less ISO-8601: date, 'T', hours and minutes, optional seconds, optional 1-9 digit fraction.
-ISO_LOCAL_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
+ISO_LOCAL_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?\z"
 
 
 def parse_event_time(text: Column) -> Column:

@@ -46,12 +46,17 @@ def _materialize(df: DataFrame, *cols: Column) -> DataFrame:
 def parse_values(messages: DataFrame) -> DataFrame:
     """Add the value's text `_text`, its parse `_v` (a variant, NULL when not JSON)
     and `_s`, the four event fields as text (NULL unless the value is a JSON
-    object). Intermediate columns start with '_'. Every value is parsed once."""
+    object). Intermediate columns start with '_'. Every value is parsed once.
+
+    The parser ignores what follows a complete value. So the text is parsed as the
+    first element of an array that ends with a 1, and must be its only other element."""
     parsed = _materialize(
         messages,
         F.col("value").cast("string").alias("_text"),
-        F.expr("try_parse_json(CAST(value AS STRING))").alias("_v"),
+        F.expr("try_parse_json('[' || CAST(value AS STRING) || ',1]')").alias("_array"),
     )
+    alone = "try_variant_get(_array, '$[1]', 'int') = 1 AND variant_get(_array, '$[2]') IS NULL"
+    parsed = _materialize(parsed, F.expr(f"CASE WHEN {alone} THEN variant_get(_array, '$[0]') END").alias("_v")).drop("_array")
     return _materialize(parsed, F.expr(f"try_variant_get(_v, '$', '{_FIELDS_AS_TEXT}')").alias("_s"))
 
 
@@ -65,9 +70,16 @@ def _looks_nested(name: str) -> str:
 
 def _field_text(name: str) -> Column:
     """Text of a field: strings unchanged, scalars as written, objects and arrays
-    as compact JSON in their original field order; NULL when absent or JSON null."""
+    as compact JSON in their original field order; NULL when absent or JSON null.
+
+    Parsing turns 1.10 into 1.1 and long integers into floating point, so a number is
+    taken from the value's text: the field's first number there that equals the parsed one."""
+    written = f"""regexp_extract_all(_text, '"{name}"\\\\s*:\\\\s*(-?[0-9][0-9.eE+-]*)', 1)"""
+    same = f"filter({written}, x -> try_cast(x AS DOUBLE) = try_cast(_s.{name} AS DOUBLE))"
+    is_number = f"_s.{name} RLIKE '^-?[0-9]' AND schema_of_variant(variant_get(_v, '$.{name}')) != 'STRING'"
     return F.expr(
-        f"CASE WHEN {_looks_nested(name)} THEN get_json_object(_text, '$.{name}') ELSE _s.{name} END"
+        f"CASE WHEN {_looks_nested(name)} THEN get_json_object(_text, '$.{name}') "
+        f"WHEN {is_number} THEN coalesce(get({same}, 0), _s.{name}) ELSE _s.{name} END"
     )
 
 

@@ -40,7 +40,7 @@ def _write_progress(spark: SparkSession, progress_path: str, batch_id: int) -> N
 
 
 def replay_changelog(spark: SparkSession, path: str, changelog: DataFrame, progress_path: str,
-                     mode: str = COUNT_ONLY, max_batches: int | None = None) -> int | None:
+                     mode: str = COUNT_ONLY) -> int | None:
     """Apply changelog batches to the table at `path` one committed merge at a time,
     in batch order, recording each applied batch in the folder `progress_path`.
 
@@ -55,14 +55,11 @@ def replay_changelog(spark: SparkSession, path: str, changelog: DataFrame, progr
     touched: dict[int, list] = {}
     for row in pending.select("batch_id", "play_date").distinct().collect():
         touched.setdefault(row["batch_id"], []).append(row["play_date"])
-    batch_ids = sorted(touched)
-    if max_batches is not None:
-        batch_ids = batch_ids[:max_batches]
-    for batch_id in batch_ids:
+    for batch_id in sorted(touched):
         dates = touched[batch_id]
         stored = daily_table.read_daily_table(spark, path).where(F.col("play_date").isin(dates))
         rows = pending.where(F.col("batch_id") == batch_id)
-        daily_table.replace_dates(spark, upsert(stored, rows, mode), path, layout=False)
+        daily_table.replace_dates(spark, upsert(stored, rows, mode), path)
         _write_progress(spark, progress_path, batch_id)
         done = batch_id
     return done

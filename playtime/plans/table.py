@@ -133,9 +133,9 @@ def run_backfill(spark: SparkSession, topic_path: str, path: str, quarantine_pat
     the table at `path`; records rejected by lenient decoding go to `quarantine_path`
     with their reason. Only recomputed dates are rewritten, after staging."""
     from playtime.operators import daily, decode
-    from playtime.sources import read_messages, spread_small_input
+    from playtime.sources import read_messages
 
-    topic = spread_small_input(read_messages(spark, topic_path))
+    topic = read_messages(spark, topic_path)
     decode.quarantine(topic, (decode.LENIENT,)).write.mode("errorifexists").parquet(quarantine_path)
     counts = daily.daily_distinct_minutes(decode.good_events(topic, decode.LENIENT))
     daily_table.merge_into(spark, path, counts, ops.FULL_ROW)
@@ -151,7 +151,7 @@ def daily_backfill_job(spark: SparkSession, tables: str) -> DataFrame:
     return daily_table.read_daily_table(spark, path)
 
 
-def changelog_replay(spark: SparkSession, tables: str, max_batches: int | None = None) -> DataFrame:
+def changelog_replay(spark: SparkSession, tables: str) -> DataFrame:
     """Load the stored table, replay the changelog one committed merge per batch in
     batch order, and return the table after the last applied batch."""
     from playtime.operators.replay import replay_changelog
@@ -159,5 +159,5 @@ def changelog_replay(spark: SparkSession, tables: str, max_batches: int | None =
     work = new_folder(spark, "replay")
     path = f"{work}/daily"
     load_clean_table(spark, stored_daily(spark, tables), path, f"{work}/violations")
-    replay_changelog(spark, path, updates(spark, tables), f"{work}/progress", max_batches=max_batches)
+    replay_changelog(spark, path, updates(spark, tables), f"{work}/progress")
     return daily_table.read_daily_table(spark, path)

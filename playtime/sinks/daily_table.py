@@ -6,12 +6,15 @@ user and game skips row groups through their min/max statistics.
 
 A merge rewrites only the dates that receive rows. The merged rows of those
 dates are first written to a staging folder; only after that write has finished
-are the dates replaced, through dynamic partition overwrite, each date's folder
-swapped whole at commit. A retry after a failure therefore starts from dates
-that are either wholly old or wholly new, and since merges replace counts the
-retry gives the same table.
+are the dates replaced, through dynamic partition overwrite. That step deletes a
+date's folder before the new one takes its place, so a note in the table's folder
+names the staged rows until it has finished. Every read and merge first completes
+a replacement that a crash left half done, from the staged rows.
 """
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,33 +37,67 @@ def write_daily(rows: DataFrame, path: str) -> None:
     _layout(rows).write.mode("errorifexists").partitionBy("play_date").parquet(path)
 
 
-def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a daily table written by `write_daily`, with its declared schema."""
-    return spark.read.schema(DAILY_SCHEMA).parquet(path).select(*DAILY_COLUMNS)
+NOTES = "_replacements"  # readers skip names that start with an underscore
 
 
-def replace_dates(spark: SparkSession, rows: DataFrame, path: str, layout: bool = True) -> None:
-    """Replace the play_date folders present in `rows`, leaving all other dates.
+def _files(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    The rows are staged first, in their final layout, so the replacement never
-    reads from the folders it overwrites and only copies the staged files.
-    `layout=False` skips the range partitioning, for small merges such as a
-    replay of one changelog batch.
-    """
-    staging = new_folder(spark, "staging")
-    staged_rows = _layout(rows) if layout else rows.select(*DAILY_COLUMNS).sortWithinPartitions(
-        "play_date", "user_id", "game_id"
-    )
-    staged_rows.write.mode("errorifexists").partitionBy("play_date").parquet(staging)
+
+def _write_note(spark: SparkSession, path: str, text: str) -> None:
+    target, fs = _files(spark, path)
+    out = fs.create(target, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def _swap_dates(spark: SparkSession, staging: str, path: str) -> None:
+    """Replace the table's dates that the staged rows hold; files stay sorted."""
     staged = spark.read.schema(DAILY_SCHEMA).parquet(staging).select(*DAILY_COLUMNS)
     (
-        staged.write.mode("overwrite")
+        staged.sortWithinPartitions("play_date", "user_id", "game_id")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("play_date")
         .parquet(path)
     )
 
 
+def finish_replacements(spark: SparkSession, path: str) -> None:
+    """Complete replacements that were noted as begun but not as done."""
+    folder, fs = _files(spark, f"{path}/{NOTES}")
+    if not fs.exists(folder):
+        return
+    names = {status.getPath().getName() for status in fs.listStatus(folder)}
+    for name in sorted(n for n in names if n.endswith(".json") and n.replace(".json", ".done") not in names):
+        note = spark.read.text(f"{path}/{NOTES}/{name}", wholetext=True).first()[0]
+        _swap_dates(spark, json.loads(note)["staged"], path)
+        _write_note(spark, f"{path}/{NOTES}/{name.replace('.json', '.done')}", "")
+
+
+def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a daily table written by `write_daily`, with its declared schema."""
+    finish_replacements(spark, path)
+    return spark.read.schema(DAILY_SCHEMA).parquet(path).select(*DAILY_COLUMNS)
+
+
+def replace_dates(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Replace the play_date folders present in `rows`, leaving all other dates.
+
+    The rows are staged first, in their final layout, so the replacement never
+    reads from the folders it overwrites. The staged copy and its note are removed
+    once the dates are in place.
+    """
+    staging, note = new_folder(spark, "staging"), f"{path}/{NOTES}/{uuid.uuid4().hex}.json"
+    _layout(rows).write.mode("errorifexists").partitionBy("play_date").parquet(staging)
+    _write_note(spark, note, json.dumps({"staged": staging}))
+    _swap_dates(spark, staging, path)
+    for made in (note, staging):
+        target, fs = _files(spark, made)
+        fs.delete(target, True)
+
+
 def merge_into(spark: SparkSession, path: str, incoming: DataFrame, mode: str = COUNT_ONLY) -> None:
     """Merge incoming rows (one per key) into the table at `path`.
 
@@ -77,3 +114,5 @@ def merge_into(spark: SparkSession, path: str, incoming: DataFrame, mode: str =
         return
     stored = read_daily_table(spark, path).where(F.col("play_date").isin(dates))
     replace_dates(spark, upsert(stored, staged, mode), path)
+    target, fs = _files(spark, staging)
+    fs.delete(target, True)

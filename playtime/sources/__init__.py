@@ -13,7 +13,6 @@ from playtime.sources.tables import (
     read_play_checks,
     read_updates,
     read_usage_requests,
-    spread_small_input,
     stream_messages,
     stream_table,
     table_path,
@@ -30,7 +29,6 @@ __all__ = [
     "read_play_checks",
     "read_updates",
     "read_usage_requests",
-    "spread_small_input",
     "stream_messages",
     "stream_table",
     "table_path",

@@ -35,27 +35,6 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, ENVELOPE_SCHEMA)
 
 
-def spread_small_input(messages: DataFrame) -> DataFrame:
-    """Spread a topic scan that has fewer splits than the session has cores.
-
-    Decoding costs far more than reading, and a small landed file can hold only
-    a few row groups, so its scan runs as a few tasks while the rest of the
-    cores wait. Such input is hash-partitioned on (partition, offset) over all
-    cores first. A large input already has more splits than cores and is left
-    as it is, so this never adds a shuffle at scale.
-    """
-    try:
-        cores = messages.sparkSession.sparkContext.defaultParallelism
-        splits = messages.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local context (such as remote clients) cannot count
-        # splits; the scan is then left as it is.
-        return messages
-    if splits >= cores:
-        return messages
-    return messages.repartition(cores, "partition", "offset")
-
-
 def read_daily(
     spark: SparkSession,
     path: str,
@@ -117,18 +96,17 @@ def stream_table(
 ) -> DataFrame:
     """A folder of Parquet files as a stream; files are taken oldest first.
 
-    With `name`, only files called `<name>.parquet` are read, so a folder of
-    several tables can feed one stream. With `recursive`, files in subfolders
-    are read too.
+    With `name`, the table `<name>.parquet` inside the folder is read, whether it
+    is one file or a folder of files. With `recursive`, files in subfolders are
+    read too.
     """
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    if name is not None:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # A file stream takes a pattern for both a single file and a folder, but no plain file path.
+    return reader.parquet(folder if name is None else f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def stream_messages(

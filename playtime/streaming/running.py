@@ -5,9 +5,10 @@ still adds its key, with no minute. The day comes from the record timestamp and
 the minute from the payload, so minutes of different event days merge within
 one record day. Each key and day keeps its minute set in Spark's state store (a
 set holds at most 1,440 minutes), and every micro-batch emits the keys it
-updated with their current count. The watermark on record time has no delay:
-once a record of a later day arrives, earlier days are closed and their state
-is evicted. Records arrive in record-time order, so no record is ever late.
+updated with their current count. Record times
+grow within each topic partition, but one partition may be read later than another,
+so a day is closed and its state evicted only `PARTITION_LAG` after its end; a
+partition that falls further behind than that loses records of closed days.
 
 Each micro-batch is handled by one sink function that first persists the
 batch's changelog, then merges the counts into the daily table, and only after
@@ -29,13 +30,15 @@ from playtime.sinks import daily_table
 from playtime.sinks.kv import deliver_entries
 from playtime.streaming.common import run_to_end, write_batch
 
+PARTITION_LAG = "1 day"
+
 CHANGELOG_COLUMNS = [
     "batch_id", "user_id", "game_id", "play_date", "distinct_minutes",
     "window_start", "window_end", "emitted_at", "minutes",
 ]
 
 
-def running_minute_sets(messages: DataFrame) -> DataFrame:
+def running_minute_sets(messages: DataFrame, lag: str = PARTITION_LAG) -> DataFrame:
     """Streaming aggregate of sorted minute sets per user, game and record-time UTC day.
 
     Works on a batch DataFrame too, where it gives the final sets at once."""
@@ -47,7 +50,7 @@ def running_minute_sets(messages: DataFrame) -> DataFrame:
         minute_of_day(F.col("event_time")).alias("minute_of_day"),
     )
     if messages.isStreaming:
-        kept = kept.withWatermark("record_time", "0 seconds")
+        kept = kept.withWatermark("record_time", lag)
     return kept.groupBy("user_id", "game_id", F.window("record_time", "1 day").alias("window")).agg(
         F.sort_array(F.collect_set("minute_of_day")).alias("minutes")
     )
@@ -98,7 +101,7 @@ class RunningSink:
                 deliver_entries(entries, self.client_factory)
 
 
-def quarantine_stream(messages: DataFrame, mode: str) -> DataFrame:
+def quarantine_stream(messages: DataFrame, mode: str, lag: str = PARTITION_LAG) -> DataFrame:
     """Rejected records of a message stream with their reason.
 
     Landed copies share partition, offset and record time; deduplicating on all
@@ -108,7 +111,7 @@ def quarantine_stream(messages: DataFrame, mode: str) -> DataFrame:
         "partition", "offset", F.lit(mode).alias("mode"), "reason", "value",
         F.col("timestamp").alias("record_time"),
     )
-    return rejected.withWatermark("record_time", "1 minute").dropDuplicates(
+    return rejected.withWatermark("record_time", lag).dropDuplicates(
         ["partition", "offset", "record_time"]
     )
 
