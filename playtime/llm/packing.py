@@ -54,7 +54,7 @@ class _TokenIds(dict):
         found = self.known.get(part)
         if found is None:
             tokens = self.tokenizer.model.tokenize("".join([self.letters[b] for b in part.encode()]))
-            if len(self.known) > 500_000:
+            if len(self.known) > 250_000:
                 self.known.clear()
             found = self.known[part] = np.array([t.id for t in tokens], "<u4").tobytes()
         return found
@@ -65,7 +65,7 @@ class _TokenIds(dict):
             ids = b"".join([self._part(p) for p in self.parts(text.lower())])
         else:
             ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self) > 800_000:
+        if len(self) > 400_000:
             self.clear()
         self[word] = ids
         return ids

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -109,7 +110,7 @@ class Normaliser:
 
 
 class _Segments(dict):
-    """Word to (ids, byte length of each piece), both as packed 32-bit integers."""
+    """Word to its piece ids as packed 32-bit integers."""
 
     def __init__(self, path: str) -> None:
         from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
@@ -127,17 +128,19 @@ class _Segments(dict):
         by_word = not any(SPACE in p.lstrip(SPACE) for p in pieces)
         self.split = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall if by_word else lambda text: [text]
 
-    def __missing__(self, word: str) -> tuple[bytes, bytes]:
-        ids = np.array(self.library.encode(word, num_threads=1), np.int32)
-        length = self.length[ids]
-        if self.unknown in ids:
-            pieces = self.library.encode(word, return_type="proto").pieces
-            length = np.array([len(p.surface.encode()) if p.id == self.unknown else self.length[p.id] for p in pieces], np.int32)
-        if len(self) > 800_000:
+    def __missing__(self, word: str) -> bytes:
+        if len(self) > 400_000:
             self.clear()
-        self[word] = found = ids.tobytes(), length.tobytes()
+        self[word] = found = array("i", self.library.encode(word, num_threads=1)).tobytes()
         return found
 
+    def lengths(self, ids: np.ndarray, text: str) -> np.ndarray:
+        """Bytes of the normalised text that each piece covers; an unknown piece covers what the library says."""
+        if self.unknown in ids:
+            pieces = self.library.encode(text, return_type="proto").pieces
+            return np.array([len(p.surface.encode()) if p.id == self.unknown else self.length[p.id] for p in pieces])
+        return self.length[ids]
+
 
 @lru_cache(maxsize=1)
 def _segments(path: str) -> _Segments:
@@ -150,9 +153,8 @@ def _encode(batches: Iterator[pa.RecordBatch], model: str, end_id: bool) -> Iter
         columns: tuple[list, list, list] = [], [], []
         for text in block["text"].to_pylist():
             normal, start, end = known.normalise(text or "")
-            found = [known[w] for w in known.split(normal)]
-            ids = np.frombuffer(b"".join([f[0] for f in found]), np.int32)
-            upto = np.cumsum(np.frombuffer(b"".join([f[1] for f in found]), np.int32))
+            ids = np.frombuffer(b"".join([known[w] for w in known.split(normal)]), np.int32)
+            upto = np.cumsum(known.lengths(ids, normal))
             spans = (start[np.concatenate(([0], upto[:-1]))], end[upto - 1]) if len(ids) else (start, end)
             if end_id:
                 size = len((text or "").encode())
