@@ -117,3 +117,15 @@ def test_event_time_parse_reports_only_string_times(spark):
         (0, GOOD["event_time"], False),
         (3, "bad", True),
     ]
+
+
+def test_exact_objects_and_numbers(spark):
+    good = event(**GOOD)
+    text = '{"user_id": %s, "game_id": "g", "event_time": "2024-01-01T10:00"}'
+    long_id = "12345678901234567890123456789012345678901234"
+    numbers = ["1.10", "1e5", "5.0", long_id, "7"]
+    values = [good + " trailing", good + '{"a": 1}', good + ", 1", f" {good}\n", event(**{**GOOD, "event_time": "2024-01-01T10:00\n"})]
+    values += ['{"user_id": "u", "user_id": "w", "game_id": "g"}', *[text % n for n in numbers]]
+    got = {r["offset"]: r for r in decode.classify(envelopes(spark, values), decode.LENIENT).collect()}
+    assert [got[i]["reason"] for i in range(6)] == ["malformed", "malformed", "malformed", None, "bad_time", "malformed"]
+    assert [got[6 + i]["user_id"] for i in range(5)] == numbers

@@ -19,11 +19,11 @@ def test_flagship_plan_is_jvm_only_and_prunes_columns(spark):
     assert "ReadSchema: struct<value:binary>" in plan
 
 
-def test_small_topic_is_spread_without_reading_unused_columns(spark):
+def test_flagship_job_reads_only_values(spark):
     plan = _plan(daily.daily_distinct_minutes(spark, tables("sf0.001")))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     schemas = [line.split("ReadSchema: ")[1] for line in plan.splitlines() if "ReadSchema: " in line]
-    assert schemas and all(s.startswith("struct<value:binary,partition:int,offset:bigint>") for s in schemas)
+    assert schemas and all(s.startswith("struct<value:binary>") for s in schemas)
 
 
 def test_date_range_scan_pushes_filters(spark):

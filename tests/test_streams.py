@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from playtime.sources import stream_messages, stream_table
 from playtime.sources.schemas import ENVELOPE_SCHEMA, PLAY_CHECK_SCHEMA, VERDICT_SCHEMA
 from playtime.streaming import checks, final, running
 from playtime.streaming.common import read_batches
+from tests.conftest import tables
 
 D = dt.datetime
 # Made-up play for the test: event times per landed file, in arrival order.
@@ -149,3 +151,27 @@ def test_check_stream_answers_each_request_once(spark, scratch):
     assert sorted((r["request_id"], r["can_play"], r["total_play_time"]) for r in answers) == [
         (1, False, 60), (2, True, 60)
     ]
+
+
+def test_streams_read_a_table_of_many_files(spark, scratch):
+    source = tables("sf0.001")
+    for name in ("game_messages", "daily_game_time", "play_checks"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (streams.stream_daily_running, streams.restriction_stream_job):
+        one, many = (sorted(map(str, job(spark, folder).drop("emitted_at").collect())) for folder in (source, scratch))
+        assert one and one == many
+
+
+def test_a_lagging_partition_is_counted(spark, scratch):
+    """Made-up records: partition 1 is read a file later, with records of the day before."""
+    def land_one(partition, day):
+        value = f'{{"user_id": "u{partition}", "game_id": "g", "event_time": "2024-01-{day:02}T10:00"}}'.encode()
+        record = (b"k", value, "t", partition, day, dt.datetime(2024, 1, day, 23, tzinfo=dt.timezone.utc), 0)
+        spark.createDataFrame([record], ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+        time.sleep(1.1)  # files are taken by their time in seconds
+
+    for partition, day in [(0, 1), (0, 2), (1, 1), (1, 2)]:
+        land_one(partition, day)
+    out = streams.run_record_clock(spark, f"{scratch}/topic", f"{scratch}/work", max_files_per_trigger=1, file_glob=None)
+    rows = streams.final_running_rows(streams.changelog_rows(spark, out["changelog"])).collect()
+    assert sorted((r.user_id, r.play_date.day) for r in rows) == [("u0", 1), ("u0", 2), ("u1", 1), ("u1", 2)]

@@ -1,7 +1,12 @@
 """Resolution of the stored table, merges, staged date replacement and replay."""
 
 import datetime as dt
+import glob
 import os
+import shutil
+
+import pyarrow.parquet as pq
+import pytest
 
 from playtime.operators import table
 from playtime.operators.replay import replay_changelog
@@ -111,7 +116,7 @@ def test_replay_matches_merge_and_resumes(spark, scratch):
     path = os.path.join(scratch, "daily")
     progress = os.path.join(scratch, "progress")
     daily_table.write_daily(stored(spark), path)
-    assert replay_changelog(spark, path, changelog, progress, max_batches=2) == 1
+    assert replay_changelog(spark, path, changelog.where("batch_id < 2"), progress) == 1
     assert replay_changelog(spark, path, changelog, progress) == 5
     assert replay_changelog(spark, path, changelog, progress) == 5
     got = sorted(daily_table.read_daily_table(spark, path).select(*DAILY_COLUMNS).collect())
@@ -164,3 +169,33 @@ def test_written_table_prunes_dates_and_sorts_rows(spark, scratch):
     for f in files:
         got = [(r["user_id"], r["game_id"]) for r in spark.read.parquet(f).collect()]
         assert got == sorted(got)
+
+
+def test_half_done_replacement_loses_no_rows(spark, scratch, monkeypatch):
+    """A crash after a date's folder is deleted: the next read completes the swap from the staged rows."""
+    path = os.path.join(scratch, "daily")
+    daily_table.write_daily(stored(spark), path)
+    before = as_map(daily_table.read_daily_table(spark, path))
+
+    def crash(session, staging, target):
+        shutil.rmtree(os.path.join(target, f"play_date={DAY}"))
+        raise RuntimeError("lost")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(daily_table, "_swap_dates", crash)
+        with pytest.raises(RuntimeError, match="lost"):
+            daily_table.merge_into(spark, path, incoming(spark), table.COUNT_ONLY)
+    after = as_map(daily_table.read_daily_table(spark, path))
+    assert before.keys() <= after.keys() and after == {"a": (12, 0), "b": (3, 0), "c": (10, 0), "d": (1, 7), "z": (4, 0)}
+
+
+def test_merged_files_stay_sorted(spark, scratch):
+    path = os.path.join(scratch, "daily")
+    start = dt.datetime.combine(DAY, dt.time())
+    users = [(f"u{i * 7919 % 5000:05}", "g", DAY, i % 90, start, start + dt.timedelta(days=1)) for i in range(5000)]
+    rows = spark.createDataFrame(users, DAILY_SCHEMA)
+    daily_table.write_daily(rows.limit(2000), path)
+    daily_table.merge_into(spark, path, rows, table.FULL_ROW)
+    for name in glob.glob(f"{path}/play_date={DAY}/*.parquet"):
+        column = pq.read_table(name, partitioning=None)["user_id"].to_pylist()
+        assert column == sorted(column)
