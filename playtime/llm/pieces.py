@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtime.llm.rows import keyed, unkeyed
-from playtime.llm.words import blocks
+from playtime.llm.words import blocks, text_bytes
 
-SPACE = "▁"
+SPACE = "▁".encode()  # the sign that stands for a space in pieces
 
 
 def read_charsmap(blob: bytes) -> dict[str, str]:
@@ -91,10 +91,10 @@ class Normaliser:
             at += len(part)
         return b"".join(out), np.array(start, np.int64), np.array(end, np.int64)
 
-    def __call__(self, text: str) -> tuple[str, np.ndarray, np.ndarray]:
-        """The normalised text with space signs, and the source span of each of its UTF-8 bytes."""
+    def __call__(self, text: str) -> tuple[bytes, np.ndarray, np.ndarray]:
+        """The normalised text with space signs in UTF-8, and the source span of each of its bytes."""
         if not text:
-            return "", np.zeros(0, np.int64), np.zeros(0, np.int64)
+            return b"", np.zeros(0, np.int64), np.zeros(0, np.int64)
         data, start, end = self._replaced(text)
         if self.squeeze:
             raw = np.frombuffer(data, np.uint8)
@@ -106,7 +106,7 @@ class Normaliser:
         if self.prefix and data:
             data, start, end = b" " + data, np.concatenate(([0], start)), np.concatenate(([0], end))
         width = np.where(np.frombuffer(data, np.uint8) == 32, 3, 1)
-        return data.decode().replace(" ", SPACE), np.repeat(start, width), np.repeat(end, width)
+        return data.replace(b" ", SPACE), np.repeat(start, width), np.repeat(end, width)
 
 
 class _Segments(dict):
@@ -123,23 +123,45 @@ class _Segments(dict):
         spec.precompiled_charsmap, spec.add_dummy_prefix, spec.remove_extra_whitespaces, spec.escape_whitespaces = b"", False, False, False
         self.library = SentencePieceProcessor(model_proto=model.SerializeToString())
         self.end, self.unknown = self.library.eos_id(), self.library.unk_id()
-        self.length = np.array([1 if p.type == p.BYTE else len(p.piece.encode()) for p in model.pieces], np.int32)
-        pieces = [p.piece for p in model.pieces if p.type in (p.NORMAL, p.USER_DEFINED)]
-        by_word = not any(SPACE in p.lstrip(SPACE) for p in pieces)
-        self.split = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall if by_word else lambda text: [text]
-
-    def __missing__(self, word: str) -> bytes:
+        self.width = np.array([1 if p.type == p.BYTE else len(p.piece.encode()) for p in model.pieces], np.int32)
+        pieces = [p.piece.encode() for p in model.pieces if p.type in (p.NORMAL, p.USER_DEFINED)]
+        while any(p.startswith(SPACE) for p in pieces):
+            pieces = [p.removeprefix(SPACE) for p in pieces]
+        self.by_word = not any(SPACE in p for p in pieces)
+
+    def _learn(self, words: list[str]) -> None:
+        """Segment the words that are not known yet, in one call of the library."""
         if len(self) > 400_000:
             self.clear()
-        self[word] = found = array("i", self.library.encode(word, num_threads=1)).tobytes()
-        return found
-
-    def lengths(self, ids: np.ndarray, text: str) -> np.ndarray:
-        """Bytes of the normalised text that each piece covers; an unknown piece covers what the library says."""
-        if self.unknown in ids:
-            pieces = self.library.encode(text, return_type="proto").pieces
-            return np.array([len(p.surface.encode()) if p.id == self.unknown else self.length[p.id] for p in pieces])
-        return self.length[ids]
+        new = [w for w in words if w not in self]
+        for word, ids in zip(new, self.library.encode(new, num_threads=1), strict=True):
+            self[word] = array("i", ids).tobytes()
+
+    def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of normalised texts, one after the other, and how many of their bytes each piece covers."""
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        starts = np.zeros(len(data) + 2, bool)
+        if self.by_word:
+            space = np.zeros(len(data) + 3, bool)
+            space[3:-2] = (data[:-2] == SPACE[0]) & (data[1:-1] == SPACE[1]) & (data[2:] == SPACE[2])
+            starts[:-2] = space[3:] & ~space[:-3]
+        starts[np.cumsum([0, *map(len, texts)])] = True
+        offsets = np.flatnonzero(starts)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers).dictionary_encode()
+        names, word = words.dictionary.to_pylist(), words.indices.to_numpy()
+        self._learn(names)
+        found = [self[w] for w in names]
+        ids, size = np.frombuffer(b"".join(found), np.int32), np.array([len(f) // 4 for f in found], np.int64)
+        first, width = np.cumsum(size) - size, self.width[ids]
+        for odd in np.unique(np.repeat(np.arange(len(size)), size)[ids == self.unknown]):
+            # An unknown piece covers what the library says.
+            pieces = self.library.encode(names[odd], return_type="proto").pieces
+            covered = [len(p.surface.encode()) if p.id == self.unknown else self.width[p.id] for p in pieces]
+            width[first[odd] : first[odd] + size[odd]] = covered
+        count = size[word]
+        at = np.arange(count.sum()) + np.repeat(first[word] - np.cumsum(count) + count, count)
+        return ids[at], width[at]
 
 
 @lru_cache(maxsize=1)
@@ -150,19 +172,18 @@ def _segments(path: str) -> _Segments:
 def _encode(batches: Iterator[pa.RecordBatch], model: str, end_id: bool) -> Iterator[pa.RecordBatch]:
     known = _segments(model)
     for block in blocks(batches, "text"):
-        columns: tuple[list, list, list] = [], [], []
-        for text in block["text"].to_pylist():
-            normal, start, end = known.normalise(text or "")
-            ids = np.frombuffer(b"".join([known[w] for w in known.split(normal)]), np.int32)
-            upto = np.cumsum(known.lengths(ids, normal))
-            spans = (start[np.concatenate(([0], upto[:-1]))], end[upto - 1]) if len(ids) else (start, end)
-            if end_id:
-                size = len((text or "").encode())
-                ids, spans = np.append(ids, known.end), [np.append(s, size) for s in spans]
-            for column, values in zip(columns, (ids, *spans), strict=True):
-                column.append(values.astype(np.int32, copy=False))
-        offsets = np.cumsum([0, *map(len, columns[0])]).astype(np.int32)
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(c), pa.int32())) for c in columns]
+        texts = block["text"].to_pylist()
+        normal, start, end = zip(*(known.normalise(text or "") for text in texts), strict=True)
+        ids, width = known(normal)
+        upto = np.cumsum(width)
+        columns = [ids, np.concatenate(start)[upto - width], np.concatenate(end)[upto - 1]]
+        last = np.searchsorted(upto, np.cumsum([len(n) for n in normal]), side="right")
+        if end_id:
+            size = text_bytes(block["text"])[1]
+            columns = [np.insert(c, last, v) for c, v in zip(columns, (known.end, np.diff(size), np.diff(size)), strict=True)]
+            last = last + np.arange(1, len(last) + 1)
+        offsets = pa.array(np.concatenate(([0], last)), pa.int32())
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(c.astype(np.int32, copy=False))) for c in columns]
         yield pa.RecordBatch.from_arrays([block["doc"], block["text"], *lists], ["doc", "text", "ids", "begins", "ends"])
 
 
@@ -196,8 +217,6 @@ def _decode(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.Record
 
 def decode_pieces(rows: DataFrame, model: str, ids_column: str = "ids") -> DataFrame:
     """Add `decoded`, the text of each row's piece ids; null or no ids give an empty text."""
-
-
     others = F.struct(*[F.col(f"`{c}`") for c in rows.columns if c not in (ids_column, "decoded")])
     packed = rows.select(others.alias("row"), F.col(f"`{ids_column}`").alias("ids"))
     schema = f"row {packed.schema['row'].dataType.simpleString()}, decoded string"
