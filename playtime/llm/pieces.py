@@ -91,10 +91,10 @@ class Normaliser:
             at += len(part)
         return b"".join(out), np.array(start, np.int64), np.array(end, np.int64)
 
-    def __call__(self, text: str) -> tuple[bytes, np.ndarray, np.ndarray]:
-        """The normalised text with space signs in UTF-8, and the source span of each of its bytes."""
+    def __call__(self, text: str) -> tuple[str, np.ndarray, np.ndarray]:
+        """The normalised text with space signs, and the source span of each of its UTF-8 bytes."""
         if not text:
-            return b"", np.zeros(0, np.int64), np.zeros(0, np.int64)
+            return "", np.zeros(0, np.int64), np.zeros(0, np.int64)
         data, start, end = self._replaced(text)
         if self.squeeze:
             raw = np.frombuffer(data, np.uint8)
@@ -106,7 +106,7 @@ class Normaliser:
         if self.prefix and data:
             data, start, end = b" " + data, np.concatenate(([0], start)), np.concatenate(([0], end))
         width = np.where(np.frombuffer(data, np.uint8) == 32, 3, 1)
-        return data.replace(b" ", SPACE), np.repeat(start, width), np.repeat(end, width)
+        return data.replace(b" ", SPACE).decode(), np.repeat(start, width), np.repeat(end, width)
 
 
 class _Segments(dict):
@@ -174,6 +174,7 @@ def _encode(batches: Iterator[pa.RecordBatch], model: str, end_id: bool) -> Iter
     for block in blocks(batches, "text"):
         texts = block["text"].to_pylist()
         normal, start, end = zip(*(known.normalise(text or "") for text in texts), strict=True)
+        normal = [n.encode() for n in normal]
         ids, width = known(normal)
         upto = np.cumsum(width)
         columns = [ids, np.concatenate(start)[upto - width], np.concatenate(end)[upto - 1]]
