@@ -56,7 +56,7 @@ def daily_minutes_quantiles(daily: DataFrame, accuracy: int = 10000) -> DataFram
 
 
 def block_times(minutes: DataFrame, game_limit: int = GAME_LIMIT_MINUTES,
-                total_limit: int = TOTAL_LIMIT_MINUTES, materialize=None) -> DataFrame:
+                total_limit: int = TOTAL_LIMIT_MINUTES) -> DataFrame:
     """First event time from which a may-I-play check for a game would answer no.
 
     Counts only grow when a minute is seen for the first time, so each
@@ -65,28 +65,19 @@ def block_times(minutes: DataFrame, game_limit: int = GAME_LIMIT_MINUTES,
     sums game counts, reaches 120 at the 120th first-seen (game, minute) pair of
     the day. A key is blocked at the earlier of the two; `reason` names the limit
     or limits reached at that time. Window partitions hold at most 1,440 rows per
-    game of a user's day. `materialize`, if given, writes the first-seen minutes
-    once, since three branches read them.
+    game of a user's day; all windows share one shuffle by user and day.
     """
     firsts = minutes.groupBy("user_id", "play_date", "game_id", "minute_of_day").agg(
         F.min("event_time").alias("first_time")
     )
-    if materialize is not None:
-        firsts = materialize(firsts)
-    by_game = Window.partitionBy("user_id", "play_date", "game_id").orderBy("first_time")
-    by_user = Window.partitionBy("user_id", "play_date").orderBy("first_time")
-    ranked = firsts.withColumn("_g", F.row_number().over(by_game)).withColumn(
-        "_t", F.row_number().over(by_user)
-    )
-    game_block = ranked.where(F.col("_g") == game_limit).select(
-        "user_id", "play_date", "game_id", F.col("first_time").alias("_game_at")
-    )
-    total_block = ranked.where(F.col("_t") == total_limit).select(
-        "user_id", "play_date", F.col("first_time").alias("_total_at")
-    )
-    keys = firsts.select("user_id", "play_date", "game_id").distinct()
-    joined = keys.join(game_block, ["user_id", "play_date", "game_id"], "left").join(
-        total_block, ["user_id", "play_date"], "left"
+    user_day = Window.partitionBy("user_id", "play_date")
+    user_game = Window.partitionBy("user_id", "play_date", "game_id")
+    ranked = firsts.withColumn("_t", F.row_number().over(user_day.orderBy("first_time"))).withColumn(
+        "_total_at", F.max(F.when(F.col("_t") == total_limit, F.col("first_time"))).over(user_day)
+    ).withColumn("_g", F.row_number().over(user_game.orderBy("first_time")))
+    joined = ranked.groupBy("user_id", "play_date", "game_id").agg(
+        F.max(F.when(F.col("_g") == game_limit, F.col("first_time"))).alias("_game_at"),
+        F.max("_total_at").alias("_total_at"),
     )
     at = F.least("_game_at", "_total_at")
     game_hit = F.col("_game_at").isNotNull() & (F.col("_game_at") <= at)

@@ -7,22 +7,22 @@ from playtime.functions.keys import composite_key, split_composite_key
 from playtime.functions.text import event_json
 
 
-def duplicate_messages(records: DataFrame) -> DataFrame:
+def duplicate_messages(messages: DataFrame) -> DataFrame:
     """Groups of two or more distinct records with equal key and value bytes.
 
     Names the earliest record in arrival order (timestamp, partition, offset),
     counts the copies and gives the latest record time. A NULL key groups with
     NULL keys; records without a value are left out. Values are compared through
-    their SHA-256 digest, so the shuffle carries 32 bytes per record instead of
-    a value of up to several kilobytes.
+    their SHA-256 digest, taken before landed copies are removed, so no shuffle
+    carries the values themselves.
     """
-    with_value = records.where(F.col("value").isNotNull()).select(
+    with_value = messages.where(F.col("value").isNotNull()).select(
         "key",
         F.unhex(F.sha2(F.col("value"), 256)).alias("value_digest"),
         "timestamp",
         "partition",
         "offset",
-    )
+    ).distinct()
     arrival = F.struct("timestamp", "partition", "offset")
     grouped = with_value.groupBy("key", "value_digest").agg(
         F.min(arrival).alias("first"),

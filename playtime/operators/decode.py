@@ -159,11 +159,12 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
-def decode_events(messages: DataFrame, mode: str = LENIENT) -> DataFrame:
-    """One row per good distinct record: partition, offset, record_time, user_id,
-    role_id, game_id, event_time. Landed copies decode to equal rows, so a
-    distinct (a hash aggregate) removes them."""
-    return good_events(messages, mode).distinct()
+def decode_events(messages: DataFrame, mode: str = LENIENT, columns: list[str] = GOOD_COLUMNS) -> DataFrame:
+    """One row per good distinct record, with the asked columns of partition, offset,
+    record_time, user_id, role_id, game_id and event_time. Landed copies decode to
+    equal rows, so a distinct (a hash aggregate) removes them; it shuffles only the
+    asked columns, which must include partition and offset."""
+    return good_events(messages, mode).select(*columns).distinct()
 
 
 def quarantine(messages: DataFrame, modes: tuple[str, ...] = MODES) -> DataFrame:

@@ -4,12 +4,11 @@ A record's watermark is the largest event time among strictly earlier records
 (in arrival order: record timestamp, then partition, then offset) minus a delay.
 The record is late when that watermark is at or after the end of its UTC day.
 
-The running maximum is a prefix maximum over a global order, which a single
-ordered window would compute in one task. Instead records are grouped into
-arrival buckets at two levels, hours and seconds: the prefix maximum over
-hours is a window over one row per hour, the prefix over seconds is a window
-per hour over at most 3,600 rows, and only the records of one second are ever
-ordered together. The three parts are combined per record.
+Whether a record is late needs no ordering of records: a day closes with the
+earliest record whose event time lies past the day's end by the delay, which one
+aggregate per day finds. Only the watermark's value needs a running maximum. It is
+taken over ranges of the arrival order, balanced by a sample: a maximum per range,
+a prefix maximum over the ranges, and a window inside each range.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -17,54 +16,7 @@ from pyspark.sql import functions as F
 
 from playtime.settings import WATERMARK_DELAY_SECONDS
 
-
-def record_watermarks(events: DataFrame, clock: str = "event_time",
-                      delay_seconds: int = WATERMARK_DELAY_SECONDS,
-                      prior_max: F.Column | None = None) -> DataFrame:
-    """Add `watermark`: the largest `clock` among strictly earlier records minus the
-    delay (NULL for the first record). `events` has one row per distinct record with
-    record_time, partition and offset. `prior_max` optionally seeds the maximum with
-    a value seen before these records, as a stream carries it across batches."""
-    # Arrival buckets are whole seconds and hours since the epoch of the record
-    # instant, which no session time zone can shift.
-    rows = events.withColumn("_sec", F.unix_seconds(F.col("record_time"))).withColumn(
-        "_hour", F.floor(F.col("_sec") / 3600).cast("bigint")
-    )
-    earlier = (Window.unboundedPreceding, -1)
-
-    # One shuffle by arrival second feeds everything: the running maximum inside
-    # the second and the second's own maximum come from the same window pass,
-    # and the per-second and per-hour tables are derived from its output, so
-    # the input is read and decoded once.
-    in_second = Window.partitionBy("_sec")
-    ranked = rows.withColumn(
-        "_before_in_sec",
-        F.max(clock).over(in_second.orderBy("record_time", "partition", "offset").rowsBetween(*earlier)),
-    ).withColumn("_sec_max", F.max(clock).over(in_second))
-
-    seconds = ranked.groupBy("_hour", "_sec").agg(F.max("_sec_max").alias("_sec_max"))
-    # One row per hour of arrival: the only window without a partition stays small.
-    hours = seconds.groupBy("_hour").agg(F.max("_sec_max").alias("_hour_max")).select(
-        "_hour",
-        F.max("_hour_max").over(Window.orderBy("_hour").rowsBetween(*earlier)).alias("_before_hour"),
-    )
-    seconds = seconds.select(
-        "_hour",
-        "_sec",
-        F.max("_sec_max")
-        .over(Window.partitionBy("_hour").orderBy("_sec").rowsBetween(*earlier))
-        .alias("_before_sec_in_hour"),
-    ).join(hours, "_hour")
-
-    joined = ranked.join(seconds.select("_sec", "_before_sec_in_hour", "_before_hour"), "_sec")
-    parts = [F.col("_before_in_sec"), F.col("_before_sec_in_hour"), F.col("_before_hour")]
-    if prior_max is not None:
-        parts.append(prior_max)
-    # greatest() skips NULLs, so a level with no earlier record does not hide the others.
-    latest = F.greatest(*parts)
-    return joined.withColumn(
-        "watermark", latest - F.make_dt_interval(secs=F.lit(delay_seconds))
-    ).drop("_sec", "_hour", "_before_in_sec", "_sec_max", "_before_sec_in_hour", "_before_hour")
+SAMPLES_PER_RANGE = 50
 
 
 def day_end(t: F.Column) -> F.Column:
@@ -72,18 +24,96 @@ def day_end(t: F.Column) -> F.Column:
     return F.date_add(F.to_date(t), 1).cast("timestamp_ntz")
 
 
+def _delay(seconds: int) -> F.Column:
+    return F.make_dt_interval(secs=F.lit(seconds))
+
+
+def _arrival() -> F.Column:
+    """The place of a record in arrival order."""
+    return F.struct(
+        F.unix_micros("record_time").alias("time"),
+        F.col("partition").cast("int").alias("partition"),
+        F.col("offset").cast("long").alias("offset"),
+    )
+
+
 def mark_late(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
               prior_max: F.Column | None = None) -> DataFrame:
-    """Add watermark and `late` (watermark at or after the event's day end)."""
-    marked = record_watermarks(events, "event_time", delay_seconds, prior_max)
-    return marked.withColumn(
-        "late", F.coalesce(F.col("watermark") >= day_end(F.col("event_time")), F.lit(False))
+    """Add `late`: whether the record's day had closed when it arrived. `events` has one
+    row per distinct record. `prior_max` is the largest event time of records before
+    these, as a stream carries it across batches."""
+    day = F.to_date("event_time")
+    closes = F.date_sub(F.to_date(F.col("event_time") - _delay(delay_seconds)), 1)
+    # Few rows per calendar day: a record closes the day before its own, or the one before that.
+    first = events.groupBy(day.alias("_day"), closes.alias("_closes")).agg(F.min(_arrival()).alias("_at"))
+    nothing = F.when(F.lit(False), F.col("_at"))
+    per_day = first.select(
+        F.inline(F.array(
+            F.struct(F.col("_day"), nothing.alias("_at")),
+            F.struct(F.col("_closes").alias("_day"), F.col("_at")),
+        ))
+    ).groupBy("_day").agg(F.min("_at").alias("_at"))
+    # Closing a day closes all earlier ones, so a day's own first closing is the least of later days'.
+    later = Window.orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closed = per_day.select("_day", F.min("_at").over(later).alias("_closed_at"))
+    # One row per calendar date at most, so broadcasting it is bounded.
+    late = F.coalesce(_arrival() > F.col("_closed_at"), F.lit(False))
+    if prior_max is not None:
+        late = late | F.coalesce(prior_max - _delay(delay_seconds) >= day_end(F.col("event_time")), F.lit(False))
+    return (
+        events.withColumn("_day", day)
+        .join(F.broadcast(closed), "_day", "left")
+        .withColumn("late", late)
+        .drop("_day", "_closed_at")
+    )
+
+
+def _range_number(events: DataFrame, ranges: int) -> F.Column:
+    """The number of the arrival range a record lies in; ranges hold about equally many
+    records. The bounds come from a sample whose size depends on `ranges` alone."""
+    share = min(1.0, ranges * SAMPLES_PER_RANGE / max(events.count(), 1))
+    sample = sorted(tuple(r[0]) for r in events.select(_arrival()).sample(share, seed=1).collect())
+    bounds = sample[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
+    if not bounds:
+        return F.lit(0)
+    known = F.array(*[
+        F.struct(F.lit(t).cast("long").alias("time"), F.lit(p).cast("int").alias("partition"),
+                 F.lit(o).cast("long").alias("offset"))
+        for t, p, o in bounds
+    ])
+    # Binary search for the number of bounds at or before the record.
+    steps = F.array(*[F.lit(1 << b) for b in reversed(range(len(bounds).bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(known, at + step - 1) <= _arrival(), at + step).otherwise(at)
+    )
+
+
+def record_watermarks(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
+                      ranges: int | None = None) -> DataFrame:
+    """Add `watermark`: the largest event time among strictly earlier records minus the
+    delay (NULL for the first record). `events` has one row per distinct record and is
+    read several times, so it should be stored. `ranges` defaults to the shuffle partitions."""
+    ranges = ranges or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = events.withColumn("_range", _range_number(events, ranges))
+    earlier = (Window.unboundedPreceding, -1)
+    # One row per range: the only window without a partition stays small, and so does the broadcast.
+    before = rows.groupBy("_range").agg(F.max("event_time").alias("_max")).select(
+        "_range", F.max("_max").over(Window.orderBy("_range").rowsBetween(*earlier)).alias("_before")
+    )
+    inside = Window.partitionBy("_range").orderBy("record_time", "partition", "offset").rowsBetween(*earlier)
+    latest = F.greatest(F.max("event_time").over(inside), F.col("_before"))  # skips NULLs
+    return (
+        rows.join(F.broadcast(before), "_range")
+        .withColumn("watermark", latest - _delay(delay_seconds))
+        .drop("_range", "_before")
     )
 
 
-def late_event_audit(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+def late_event_audit(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
+                     ranges: int | None = None) -> DataFrame:
     """Late records: partition, offset, user_id, game_id, event_time, play_date, watermark."""
-    return mark_late(events, delay_seconds).where("late").select(
+    marked = record_watermarks(events, delay_seconds, ranges)
+    return marked.where(F.col("watermark") >= day_end(F.col("event_time"))).select(
         "partition",
         "offset",
         "user_id",

@@ -9,7 +9,7 @@ so they are collected and pushed into the scan as a filter on play_date.
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtime.operators.limits import can_play
@@ -45,35 +45,36 @@ def lookup_user_game(requests: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
-def _user_day_rows(requests: DataFrame, daily: DataFrame) -> DataFrame:
-    """All of the asked user's rows on the asked day, per request."""
-    r = requests.select("request_id", "user_id", "as_of", F.col("game_id").alias("asked_game"))
-    d = daily.select("user_id", F.col("play_date").alias("as_of"), "game_id", "distinct_minutes")
-    return r.join(d, ["user_id", "as_of"])
+def _user_days(daily: DataFrame) -> DataFrame:
+    """One row per user and day: the total, and a map from game to minutes (as many
+    entries as the user has games that day). `daily` has one row per key."""
+    return daily.groupBy("user_id", F.col("play_date").alias("as_of")).agg(
+        F.sum("distinct_minutes").cast("bigint").alias("_total"),
+        F.map_from_entries(F.collect_list(F.struct("game_id", "distinct_minutes"))).alias("_games"),
+    )
 
 
 def lookup_user_day(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """Every game the asked user has on the asked day, whatever game was asked."""
-    return _user_day_rows(requests, daily).select("request_id", "user_id", "game_id", "distinct_minutes")
+    r = requests.select("request_id", "user_id", "as_of")
+    d = daily.select("user_id", F.col("play_date").alias("as_of"), "game_id", "distinct_minutes")
+    return r.join(d, ["user_id", "as_of"]).select("request_id", "user_id", "game_id", "distinct_minutes")
 
 
 def usage_lookup(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """Answer sets per request, with the branch taken in `match`:
     'game' the asked game's row; 'all' every game when no game was asked (NULL or
-    empty); 'fallback' every game when the asked game has no row that day."""
-    rows = _user_day_rows(requests, daily)
-    asked = F.col("asked_game").isNotNull() & (F.col("asked_game") != "")
-    hit = asked & (F.col("game_id") == F.col("asked_game"))
-    per_request = Window.partitionBy("request_id")
-    flagged = rows.withColumn("_hit", hit).withColumn("_any_hit", F.max("_hit").over(per_request))
-    match = (
-        F.when(F.col("_any_hit"), F.lit("game"))
-        .when(~asked, F.lit("all"))
-        .otherwise(F.lit("fallback"))
-    )
-    return flagged.where(~F.col("_any_hit") | F.col("_hit")).select(
-        "request_id", "user_id", "game_id", "distinct_minutes", match.alias("match")
+    empty); 'fallback' every game when the asked game has no row that day.
+    Each request meets one row per user and day; only answers are expanded."""
+    found = requests.join(_user_days(daily), ["user_id", "as_of"]).withColumn(
+        "_minutes", F.when(_has_game(), F.try_element_at("_games", F.col("game_id")))
     )
+    hit = F.col("_minutes").isNotNull()
+    match = F.when(hit, F.lit("game")).when(_has_game(), F.lit("fallback")).otherwise(F.lit("all"))
+    games = F.when(hit, F.create_map("game_id", "_minutes")).otherwise(F.col("_games"))
+    return found.select(
+        "request_id", "user_id", match.alias("match"), F.explode(games).alias("game_id", "distinct_minutes")
+    ).select("request_id", "user_id", "game_id", "distinct_minutes", "match")
 
 
 def game_minutes_or_zero(checks: DataFrame, daily: DataFrame) -> DataFrame:
@@ -99,17 +100,16 @@ def restriction_check(checks: DataFrame, daily: DataFrame,
                       total_limit: int = TOTAL_LIMIT_MINUTES) -> DataFrame:
     """One verdict per request: the asked game's minutes, the user's total that day
     (0 when none; a minute in two games counts twice) and can_play."""
-    totals = daily.groupBy("user_id", F.col("play_date").alias("as_of")).agg(
-        F.sum("distinct_minutes").cast("bigint").alias("_total")
-    )
-    current = game_minutes_or_zero(checks, daily)
-    return current.join(totals, ["user_id", "as_of"], "left").select(
+    answered = checks.join(_user_days(daily), ["user_id", "as_of"], "left").withColumns({
+        "_current": F.coalesce(F.when(_has_game(), F.try_element_at("_games", F.col("game_id"))), F.lit(0)).cast("bigint"),
+        "_total": F.coalesce(F.col("_total"), F.lit(0)).cast("bigint"),
+    })
+    return answered.select(
         "request_id",
         "user_id",
         "game_id",
         "as_of",
-        can_play(F.col("current_game_time"), F.coalesce(F.col("_total"), F.lit(0)), game_limit, total_limit)
-        .alias("can_play"),
-        "current_game_time",
-        F.coalesce(F.col("_total"), F.lit(0)).cast("bigint").alias("total_play_time"),
+        can_play(F.col("_current"), F.col("_total"), game_limit, total_limit).alias("can_play"),
+        F.col("_current").alias("current_game_time"),
+        F.col("_total").alias("total_play_time"),
     )

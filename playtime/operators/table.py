@@ -165,11 +165,12 @@ def lowered_counts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def changed_keys(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Rows of `after` whose key is new or whose count differs from `before`."""
-    b = before.select(*DAILY_KEY, F.col("distinct_minutes").alias("_before"))
+def changed_keys(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Incoming rows (one per key) that add a key or change its count. A merge leaves
+    all other keys as they are, so only incoming keys are looked up."""
+    b = stored.select(*DAILY_KEY, F.col("distinct_minutes").alias("_before"))
     return (
-        after.join(b, DAILY_KEY, "left")
+        incoming.join(b, DAILY_KEY, "left")
         .where(F.col("_before").isNull() | (F.col("_before") != F.col("distinct_minutes")))
         .drop("_before")
     )

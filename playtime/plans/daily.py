@@ -76,14 +76,14 @@ def daily_minutes_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def block_times(spark: SparkSession, tables: str) -> DataFrame:
     """When each user's game first becomes blocked by a daily limit."""
-    return activity.block_times(events_minutes(spark, tables), materialize=materialize)
+    return activity.block_times(events_minutes(spark, tables))
 
 
 def good_records(spark: SparkSession, tables: str) -> DataFrame:
     """Good lenient records, one per distinct record, written once for jobs that
     read them in several branches."""
-    events = decode.decode_events(messages(spark, tables), decode.LENIENT)
-    return materialize(events.select("partition", "offset", "record_time", "user_id", "game_id", "event_time"))
+    columns = ["partition", "offset", "record_time", "user_id", "game_id", "event_time"]
+    return materialize(decode.decode_events(messages(spark, tables), decode.LENIENT, columns))
 
 
 def late_event_audit(spark: SparkSession, tables: str) -> DataFrame:

@@ -23,9 +23,8 @@ def kv_document_export(spark: SparkSession, tables: str) -> DataFrame:
 
 def kv_refresh_after_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Counter entries only for keys a changelog merge adds or changes."""
-    before = daily_table_clean(spark, tables)
-    after = table.upsert(before, latest_updates(spark, tables), table.COUNT_ONLY)
-    return exports.counter_entries(table.changed_keys(before, after))
+    changed = table.changed_keys(daily_table_clean(spark, tables), latest_updates(spark, tables))
+    return exports.counter_entries(changed)
 
 
 def cache_export_job(

@@ -13,7 +13,7 @@ ENVELOPE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 
 def messages(spark: SparkSession, tables: str) -> DataFrame:
-    """The landed topic, spread over all cores when its scan is smaller than that."""
+    """The landed topic, as stored."""
     return read_messages(spark, table_path(tables, settings.MESSAGES_TABLE))
 
 
@@ -53,7 +53,8 @@ def event_time_parse(spark: SparkSession, tables: str) -> DataFrame:
 
 def events_with_minutes(spark: SparkSession, tables: str) -> DataFrame:
     """Good lenient events with UTC play date and UTC+7 minute of day."""
-    return add_minutes(decode_lenient(spark, tables))
+    columns = ["partition", "offset", "user_id", "game_id", "event_time"]
+    return add_minutes(decode.decode_events(messages(spark, tables), decode.LENIENT, columns))
 
 
 def register_views(spark: SparkSession, tables: str) -> None:
@@ -65,12 +66,13 @@ def register_views(spark: SparkSession, tables: str) -> None:
 
 def duplicate_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of records sent more than once with the same key and value bytes."""
-    return audits.duplicate_messages(decode.distinct_records(messages(spark, tables)))
+    return audits.duplicate_messages(messages(spark, tables))
 
 
 def composite_key_report(spark: SparkSession, tables: str) -> DataFrame:
     """User and game pairs that a hyphen-joined key would not carry."""
-    return audits.composite_key_report(decode_lenient(spark, tables))
+    columns = ["partition", "offset", "user_id", "game_id"]
+    return audits.composite_key_report(decode.decode_events(messages(spark, tables), decode.LENIENT, columns))
 
 
 def event_republish(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
