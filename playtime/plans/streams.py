@@ -20,6 +20,9 @@ from playtime.streaming import checks, final, running
 from playtime.streaming.common import read_batches
 
 
+FILES_PER_BATCH = 1000
+
+
 def _message_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
                     file_glob: str | None = settings.MESSAGES_TABLE, recursive: bool = False) -> DataFrame:
     return stream_messages(spark, source, name=file_glob, max_files_per_trigger=max_files_per_trigger,
@@ -101,8 +104,9 @@ def record_clock_daily_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_event_clock(spark: SparkSession, source: str, work: str, table_path_: str | None = None,
-                    max_files_per_trigger: int | None = None) -> dict[str, str]:
-    """Run the event-time stream over `source` with outputs under `work`."""
+                    max_files_per_trigger: int | None = FILES_PER_BATCH) -> dict[str, str]:
+    """Run the event-time stream over `source` with outputs under `work`, at most
+    `max_files_per_trigger` files in a micro-batch."""
     out = {
         "emitted": f"{work}/emitted",
         "state": f"{work}/state",

@@ -16,6 +16,12 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the running job wrote itself."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 
 from playtime.sinks import daily_table
 from playtime.sources.schemas import ENVELOPE_SCHEMA
@@ -41,6 +42,9 @@ def test_final_sink_replayed_batch(spark, scratch):
     assert sorted(daily_table.read_daily_table(spark, f"{scratch}/daily").collect()) == table_first
     assert [(r["user_id"], r["distinct_minutes"]) for r in first] == [("a", 2)]
     assert final.dropped_late(spark, f"{scratch}/state") == 1
+    # Minutes stay until the batch that closed their day is committed, then go.
+    sink(batch(spark, [("b", "2024-01-02T01:00:00")], 4), 2)
+    assert sorted(n for n in os.listdir(f"{scratch}/state/minutes") if n[0] != ".") == ["batch_id=1", "batch_id=2"]
 
 
 def test_running_sink_replayed_batch(spark, scratch):
