@@ -86,3 +86,43 @@ def block_times(minutes: DataFrame, game_limit: int = GAME_LIMIT_MINUTES,
     return joined.where(at.isNotNull()).select(
         "user_id", "game_id", "play_date", at.alias("blocked_at"), reason.alias("reason")
     )
+
+
+def player_retention(minutes: DataFrame) -> DataFrame:
+    """Per game and first day of play: how many of that day's new players also played
+    `days_after` days later. A user's days in a game are one set, bounded by the calendar."""
+    players = minutes.groupBy("user_id", "game_id").agg(F.collect_set("play_date").alias("_days"))
+    returns = players.select("game_id", F.array_min("_days").alias("cohort_date"), F.explode("_days").alias("_day"))
+    days_after = F.date_diff("_day", "cohort_date").alias("days_after")
+    counted = returns.groupBy("game_id", "cohort_date", days_after).agg(F.count(F.lit(1)).alias("returned_players"))
+    cohort = Window.partitionBy("game_id", "cohort_date")  # one row per later day
+    return counted.select(
+        "game_id", "cohort_date", "days_after",
+        F.max("returned_players").over(cohort).alias("cohort_players"),
+        "returned_players",
+    )
+
+
+def play_sessions(minutes: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each user's stretches of play across games and midnight: a pause of more than
+    `gap_minutes` (at least 1) ends one. Events are first reduced to one row per user and
+    calendar minute, which no pause can split, so a busy user's rows are bounded by time."""
+    if gap_minutes < 1:
+        raise ValueError("gap_minutes must be at least 1")
+    active = minutes.groupBy("user_id", "play_date", "minute_of_day").agg(
+        F.min("event_time").alias("_first"), F.max("event_time").alias("_last"), F.collect_set("game_id").alias("_games")
+    )
+    in_order = Window.partitionBy("user_id").orderBy("_first")
+    pause_ends = F.lag("_last").over(in_order) + F.make_dt_interval(mins=F.lit(gap_minutes))
+    starts = active.withColumn("_new", F.coalesce(F.col("_first") > pause_ends, F.lit(True)).cast("int"))
+    return (
+        starts.withColumn("_session", F.sum("_new").over(in_order))
+        .groupBy("user_id", "_session")
+        .agg(
+            F.min("_first").alias("session_start"),
+            F.max("_last").alias("session_end"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("_games")))).cast("bigint").alias("games"),
+            F.count(F.lit(1)).alias("active_minutes"),
+        )
+        .drop("_session")
+    )

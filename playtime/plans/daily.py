@@ -94,3 +94,13 @@ def late_event_audit(spark: SparkSession, tables: str) -> DataFrame:
 def late_events_per_day(spark: SparkSession, tables: str) -> DataFrame:
     """Late and all good events per event day."""
     return lateness.late_events_per_day(good_records(spark, tables))
+
+
+def player_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """Per game and first day of play: new players, and how many came back on each later day."""
+    return activity.player_retention(events_minutes(spark, tables))
+
+
+def play_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Each user's stretches of continuous play, across games and midnight."""
+    return activity.play_sessions(events_minutes(spark, tables))

@@ -118,3 +118,26 @@ STREAM_DAILY_RUNNING_SQL = DAILY_MINUTES_RECORD_CLOCK_SQL
 STREAM_MINUTE_STATE_SQL = CLASSIFIED_RECORDS_SQL + """
 SELECT user_id, game_id, play_date, minutes, distinct_minutes FROM rclock
 """
+
+PLAYER_RETENTION_SQL = CLASSIFIED_RECORDS_SQL + """,
+firsts AS (SELECT user_id, game_id, min(play_date) AS cohort_date FROM ddm GROUP BY ALL),
+sizes AS (SELECT game_id, cohort_date, count(*) AS cohort_players FROM firsts GROUP BY ALL)
+SELECT game_id, cohort_date, CAST(play_date - cohort_date AS INT) AS days_after, cohort_players,
+       count(*) AS returned_players
+FROM ddm JOIN firsts USING (user_id, game_id) JOIN sizes USING (game_id, cohort_date) GROUP BY ALL
+"""
+
+PLAY_SESSIONS_SQL = CLASSIFIED_RECORDS_SQL + """,
+steps AS (
+    SELECT user_id, game_id, event_time,
+           CASE WHEN event_time <= lag(event_time) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+    FROM ewm WINDOW w AS (PARTITION BY user_id ORDER BY event_time)
+),
+numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY event_time, starts DESC ROWS UNBOUNDED PRECEDING) AS n
+    FROM steps
+)
+SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end,
+       count(DISTINCT game_id) AS games, count(DISTINCT date_trunc('minute', event_time)) AS active_minutes
+FROM numbered GROUP BY user_id, n
+"""

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from playtime.operators import daily
-from playtime.operators.activity import block_times
+from playtime.operators.activity import block_times, play_sessions, player_retention
 
 D = dt.datetime
 EDGE_EVENTS = [
@@ -99,3 +99,20 @@ def test_block_times_against_replay(spark):
     ev = daily.with_minutes(events(spark, rows))
     got = {(r["user_id"], r["game_id"]): (r["blocked_at"], r["reason"]) for r in block_times(ev).collect()}
     assert got == _brute_block(rows)
+
+
+def test_sessions_and_retention(spark):
+    """Made-up play: a pause of exactly 30 minutes goes on, a longer one does not; midnight does not matter."""
+    night = D(2024, 1, 1, 23, 50)
+    rows = [("a", game, night + dt.timedelta(minutes=m)) for game, m in [("g", 0), ("h", 0), ("g", 30), ("g", 61), ("g", 61)]]
+    minutes = daily.with_minutes(events(spark, [*rows, ("b", "g", night)]))
+    got = sorted(tuple(r) for r in play_sessions(minutes).collect())
+    assert got == [
+        ("a", night, night + dt.timedelta(minutes=30), 2, 2),
+        ("a", night + dt.timedelta(minutes=61), night + dt.timedelta(minutes=61), 1, 1),
+        ("b", night, night, 1, 1),
+    ]
+    first = dt.date(2024, 1, 1)
+    assert sorted(tuple(r) for r in player_retention(minutes).collect()) == [
+        ("g", first, 0, 2, 2), ("g", first, 1, 2, 1), ("h", first, 0, 1, 1)
+    ]
