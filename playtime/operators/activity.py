@@ -55,6 +55,21 @@ def daily_minutes_quantiles(daily: DataFrame, accuracy: int = 10000) -> DataFram
     )
 
 
+def _limit_times(minutes: DataFrame, game_limit: int, total_limit: int) -> DataFrame:
+    """First-seen minutes of each user, day and game, with the times at which the game
+    (`_game_at`) and the user's day (`_total_at`) reach their limits."""
+    firsts = minutes.groupBy("user_id", "play_date", "game_id", "minute_of_day").agg(
+        F.min("event_time").alias("first_time")
+    )
+    user_day = Window.partitionBy("user_id", "play_date")
+    user_game = Window.partitionBy("user_id", "play_date", "game_id")
+    return firsts.withColumn("_t", F.row_number().over(user_day.orderBy("first_time"))).withColumn(
+        "_total_at", F.max(F.when(F.col("_t") == total_limit, F.col("first_time"))).over(user_day)
+    ).withColumn("_g", F.row_number().over(user_game.orderBy("first_time"))).withColumn(
+        "_game_at", F.max(F.when(F.col("_g") == game_limit, F.col("first_time"))).over(user_game)
+    )
+
+
 def block_times(minutes: DataFrame, game_limit: int = GAME_LIMIT_MINUTES,
                 total_limit: int = TOTAL_LIMIT_MINUTES) -> DataFrame:
     """First event time from which a may-I-play check for a game would answer no.
@@ -67,17 +82,8 @@ def block_times(minutes: DataFrame, game_limit: int = GAME_LIMIT_MINUTES,
     or limits reached at that time. Window partitions hold at most 1,440 rows per
     game of a user's day; all windows share one shuffle by user and day.
     """
-    firsts = minutes.groupBy("user_id", "play_date", "game_id", "minute_of_day").agg(
-        F.min("event_time").alias("first_time")
-    )
-    user_day = Window.partitionBy("user_id", "play_date")
-    user_game = Window.partitionBy("user_id", "play_date", "game_id")
-    ranked = firsts.withColumn("_t", F.row_number().over(user_day.orderBy("first_time"))).withColumn(
-        "_total_at", F.max(F.when(F.col("_t") == total_limit, F.col("first_time"))).over(user_day)
-    ).withColumn("_g", F.row_number().over(user_game.orderBy("first_time")))
-    joined = ranked.groupBy("user_id", "play_date", "game_id").agg(
-        F.max(F.when(F.col("_g") == game_limit, F.col("first_time"))).alias("_game_at"),
-        F.max("_total_at").alias("_total_at"),
+    joined = _limit_times(minutes, game_limit, total_limit).groupBy("user_id", "play_date", "game_id").agg(
+        F.max("_game_at").alias("_game_at"), F.max("_total_at").alias("_total_at")
     )
     at = F.least("_game_at", "_total_at")
     game_hit = F.col("_game_at").isNotNull() & (F.col("_game_at") <= at)
@@ -88,6 +94,24 @@ def block_times(minutes: DataFrame, game_limit: int = GAME_LIMIT_MINUTES,
     )
 
 
+def limit_impact(minutes: DataFrame, game_limit: int = GAME_LIMIT_MINUTES,
+                 total_limit: int = TOTAL_LIMIT_MINUTES) -> DataFrame:
+    """Per game and day: players and minutes, how many players the limits block, and the
+    minutes those played after their block."""
+    at = F.least("_game_at", "_total_at")
+    per_key = _limit_times(minutes, game_limit, total_limit).groupBy("user_id", "game_id", "play_date").agg(
+        F.count(F.lit(1)).alias("_minutes"),
+        F.max(at.isNotNull().cast("int")).alias("_blocked"),
+        F.count(F.when(F.col("first_time") > at, 1)).alias("_over"),
+    )
+    return per_key.groupBy("game_id", "play_date").agg(
+        F.count(F.lit(1)).alias("players"),
+        F.sum("_minutes").alias("total_minutes"),
+        F.sum("_blocked").alias("blocked_players"),
+        F.sum("_over").alias("minutes_over"),
+    )
+
+
 def player_retention(minutes: DataFrame) -> DataFrame:
     """Per game and first day of play: how many of that day's new players also played
     `days_after` days later. A user's days in a game are one set, bounded by the calendar."""

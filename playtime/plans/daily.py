@@ -104,3 +104,8 @@ def player_retention(spark: SparkSession, tables: str) -> DataFrame:
 def play_sessions(spark: SparkSession, tables: str) -> DataFrame:
     """Each user's stretches of continuous play, across games and midnight."""
     return activity.play_sessions(events_minutes(spark, tables))
+
+
+def limit_impact(spark: SparkSession, tables: str) -> DataFrame:
+    """What the daily limits would cut per game and day."""
+    return activity.limit_impact(events_minutes(spark, tables))

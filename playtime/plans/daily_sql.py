@@ -141,3 +141,19 @@ SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end
        count(DISTINCT game_id) AS games, count(DISTINCT date_trunc('minute', event_time)) AS active_minutes
 FROM numbered GROUP BY user_id, n
 """
+
+LIMIT_IMPACT_SQL = f"""
+WITH blocks AS ({BLOCK_TIMES_SQL}),
+per_key AS (
+    SELECT d.user_id, d.game_id, d.play_date, any_value(b.blocked_at) AS blocked_at,
+           count(DISTINCT e.minute_of_day) AS minutes,
+           count(DISTINCT e.minute_of_day) FILTER (WHERE e.event_time <= b.blocked_at) AS allowed
+    FROM ({DAILY_DISTINCT_MINUTES_SQL}) d
+    JOIN ({CLASSIFIED_RECORDS_SQL} SELECT * FROM ewm) e USING (user_id, game_id, play_date)
+    LEFT JOIN blocks b USING (user_id, game_id, play_date) GROUP BY ALL
+)
+SELECT game_id, play_date, count(*) AS players, CAST(sum(minutes) AS BIGINT) AS total_minutes,
+       count(blocked_at) AS blocked_players,
+       CAST(coalesce(sum(minutes - allowed) FILTER (WHERE blocked_at IS NOT NULL), 0) AS BIGINT) AS minutes_over
+FROM per_key GROUP BY ALL
+"""

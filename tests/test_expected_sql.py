@@ -38,6 +38,7 @@ CASES = {
     "block_times": (daily.block_times, daily_sql.BLOCK_TIMES_SQL),
     "player_retention": (daily.player_retention, daily_sql.PLAYER_RETENTION_SQL),
     "play_sessions": (daily.play_sessions, daily_sql.PLAY_SESSIONS_SQL),
+    "limit_impact": (daily.limit_impact, daily_sql.LIMIT_IMPACT_SQL),
     "late_event_audit": (daily.late_event_audit, daily_sql.LATE_EVENT_AUDIT_SQL),
     "late_events_per_day": (daily.late_events_per_day, daily_sql.LATE_EVENTS_PER_DAY_SQL),
     "stream_daily_final": (streams.stream_daily_final, daily_sql.STREAM_DAILY_FINAL_SQL),
