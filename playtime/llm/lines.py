@@ -2,11 +2,12 @@
 
 Each line gets a MinHash signature of its character shingles (of its UTF-8 form) by one hash function: the
 hash picks one of the signature's places and the smallest hash of each place counts.
-Lines that agree in a whole band of the signature are candidates. In the sorted band
-table every line is paired with the first line of its band only, so widespread lines
-make one pair each, and lines that agree are in the same bands many times over.
-Candidates are confirmed by the exact Jaccard similarity of their shingles. In each
-component of the confirmed links the earliest line of the corpus stays.
+Lines that agree in a whole band of the signature are candidates, and all lines of a
+band are compared by the exact Jaccard similarity of their shingles. Pairs of small
+bands are gathered first, as lines that agree share several bands. Large bands, such as
+those of lines made from one template, are cut into blocks and compared block by block
+in separate tasks, which return only links. In each component of the links the earliest
+line of the corpus stays.
 """
 
 from __future__ import annotations
@@ -89,20 +90,21 @@ def _bands(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_arrays([pa.array(band_keys(lines).ravel()), pa.array(np.repeat(name, BANDS))], ["band", "line"])
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pair each line with the first line of its band, in rows sorted by band and line."""
-    band, leader = None, 0
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct lines of every band that has several, from rows sorted by band and line.
+
+    A line at the edge of two batches may come twice.
+    """
+    last = np.zeros((0, 2), np.int64)
     for batch in batches:
         if not batch.num_rows:
             continue
-        bands, lines = batch["band"].to_numpy(), batch["line"].to_numpy()
-        new = np.concatenate(([bands[0] != band], bands[1:] != bands[:-1]))
-        place = np.cumsum(new)
-        leaders = np.concatenate(([leader], lines[new]))[place]
-        other = leaders != lines
-        band, leader = bands[-1], leaders[-1]
-        pairs = np.unique(np.stack([lines[other], leaders[other]], 1), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["line", "leader"])
+        rows = np.concatenate((last, np.stack([batch["band"].to_numpy(), batch["line"].to_numpy()], 1)))
+        rows = rows[np.concatenate(([True], (rows[1:] != rows[:-1]).any(1)))]
+        last = rows[-1:]
+        second = np.flatnonzero(rows[1:, 0] == rows[:-1, 0]) + 1
+        found = rows[np.union1d(second - 1, second)]
+        yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["band", "line"])
 
 
 def _line_texts(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -123,11 +125,90 @@ def _places(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
 def _confirm(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         same = []
-        for a, b in zip(batch["words"].to_pylist(), batch["leader_words"].to_pylist(), strict=True):
+        for a, b in zip(batch["words"].to_pylist(), batch["other_words"].to_pylist(), strict=True):
             one, two = ({t[i : i + SHINGLE] for i in range(len(t) - SHINGLE + 1)} for t in (a, b))
             both = len(one & two)
             same.append(100 * both >= similarity * (len(one) + len(two) - both))
-        yield batch.select(["line", "leader"]).filter(pa.array(same, pa.bool_()))
+        yield batch.select(["line", "other"]).filter(pa.array(same, pa.bool_()))
+
+
+def _links_among(words: list[bytes], part: np.ndarray, similarity: int) -> list[tuple[int, int]]:
+    """Links that join all alike lines of a task; with two parts, those alike across the parts.
+
+    Each line is compared with the lines that no link has reached yet, and those it reaches come next.
+    """
+    n, length = len(words), np.array([len(w) for w in words])
+    count = length - SHINGLE + 1
+    at = np.repeat(np.cumsum(length) - length - np.cumsum(count) + count, count) + np.arange(count.sum())
+    text = b"".join(words)
+    kinds, name = np.unique(np.ndarray(len(text) - SHINGLE + 1, "<u8", text, strides=(1,))[at], return_inverse=True)
+    row, name = np.divmod(np.unique(np.repeat(np.arange(n), count) * len(kinds) + name), len(kinds))
+    size = np.bincount(row, minlength=n)
+    own = np.split(name, np.cumsum(size)[:-1])
+    left, alone, links = np.ones(n, bool), part.min() == part.max(), []
+    held, kept = np.zeros(len(kinds), bool), n
+    for seed in range(n):
+        reached = [seed] if left[seed] else []
+        left[seed] = False
+        while reached:
+            i = reached.pop()
+            held[own[i]] = True
+            both = np.bincount(row[held[name]], minlength=n)
+            held[own[i]] = False
+            near = left & (100 * both >= similarity * (size + size[i] - both))
+            near = np.flatnonzero(near if alone else near & (part != part[i])).tolist()
+            links += [(i, j) for j in near]
+            left[near] = False
+            reached += near
+            if 2 * np.count_nonzero(left) < kept:
+                kept = np.count_nonzero(left)
+                row, name = row[left[row]], name[left[row]]
+    return links
+
+
+def _compare(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
+    """Links of each task, from rows sorted by task."""
+
+    def compared() -> pa.RecordBatch:
+        task = pa.Table.from_batches(held)
+        links = _links_among(task["words"].to_pylist(), task["part"].to_numpy(), similarity)
+        pairs = task["line"].to_numpy()[np.array(links, np.int64).reshape(-1, 2)]
+        held.clear()
+        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["line", "other"])
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        tasks = batch["task"].to_numpy()
+        edges = (np.flatnonzero(np.diff(tasks)) + 1).tolist()
+        for a, z in zip([0, *edges], [*edges, len(tasks)], strict=True):
+            if held and a < z and held[-1]["task"][0].as_py() != tasks[a]:
+                yield compared()
+            if a < z:
+                held.append(batch.slice(a, z - a))
+    if held:
+        yield compared()
+
+
+def _links(members: DataFrame, known: DataFrame, similarity: int, few: int, block: int) -> DataFrame:
+    """Rows (line, other) that join all alike lines of each band."""
+    sizes = members.join(known.select("line", F.octet_length("words").alias("bytes")), "line").groupBy("band")
+    sizes = sizes.agg(F.count("*").alias("n"), F.ceil(F.sum("bytes") / block).cast("int").alias("blocks"))
+    members = materialize(members.join(sizes, "band"))
+
+    small = members.where(F.col("n") <= few).select("band", "line")
+    pairs = small.join(small.select("band", F.col("line").alias("other")), "band").where("line > other").select("line", "other").distinct()
+    others = known.select(F.col("line").alias("other"), F.col("words").alias("other_words"))
+    pairs = pairs.join(known, "line").join(others, "other").mapInArrow(partial(_confirm, similarity=similarity), "line long, other long")
+
+    parts = F.expr("transform(sequence(0, blocks - 1), i -> struct(least(i, part) as one, greatest(i, part) as two))")
+    tasks = (
+        members.where(F.col("n") > few)
+        .withColumn("part", F.pmod(F.xxhash64("line"), F.col("blocks")).cast("int"))
+        .select("line", "part", F.explode(F.transform(parts, lambda pair: F.xxhash64("band", pair))).alias("task"))
+        .join(known, "line")
+    )
+    tasks = tasks.repartition("task").sortWithinPartitions("task")
+    return pairs.union(tasks.mapInArrow(partial(_compare, similarity=similarity), "line long, other long"))
 
 
 def _drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +223,10 @@ def _drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([block["doc"], pa.array(texts, pa.string()), n], ["doc", "text", "n_lines_removed"])
 
 
-def remove_repeated_lines(docs: DataFrame, similarity: int = 80, words: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, similarity: int = 80, words: int = 5, few: int = 16, block: int = 1_000_000,
+    id_column: str = "doc_id", text_column: str = "text",
+) -> DataFrame:
     """Keep one line of every group of equal or nearly equal lines in the corpus.
 
     Lines are alike if the Jaccard similarity of their character shingles is at least
@@ -150,21 +234,19 @@ def remove_repeated_lines(docs: DataFrame, similarity: int = 80, words: int = 5,
     Lines of fewer than `words` (5 or more) words are too common to mean copying and always stay.
     Returns the documents' columns with the remaining text, and `n_lines_removed`. Null
     texts stay null; equal rows keep or lose the same lines; a null id comes last.
+    Bands of more than `few` lines are compared in blocks of about `block` bytes.
     """
     texts = keyed(docs, id_column, text_column)
     plain = texts.select("text")
-    pairs = (
+    members = materialize(
         plain.mapInArrow(partial(_bands, words=words), "band long, line long")
         .repartition("band")
         .sortWithinPartitions("band", "line")
-        .mapInArrow(_pairs, "line long, leader long")
+        .mapInArrow(_shared, "band long, line long")
     )
-    pairs = materialize(pairs.distinct())
-    wanted = pairs.select("line").union(pairs.select("leader")).distinct()
+    wanted = members.select("line").distinct()
     known = plain.mapInArrow(partial(_line_texts, words=words), "line long, words binary").join(wanted, "line").dropDuplicates(["line"])
-    known = materialize(known)
-    leaders = known.select(F.col("line").alias("leader"), F.col("words").alias("leader_words"))
-    links = pairs.join(known, "line").join(leaders, "leader").mapInArrow(partial(_confirm, similarity=similarity), "line long, leader long")
+    links = _links(members, materialize(known), similarity, few, block)
     groups = connected_components(links)
 
     places = texts.select("id", "copy", "text").mapInArrow(partial(_places, words=words), "line long, id long, copy long, number long")

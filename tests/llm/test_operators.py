@@ -96,6 +96,23 @@ def test_near_equal_lines_keep_the_first(spark):
     assert sorted(out.collect()) == [(1, rows[0][1], 0), (2, "head\ntail", 1), (3, "", 2), (4, rows[3][1], 0), (5, None, 0)]
 
 
+@pytest.mark.parametrize(("few", "block"), [(16, 1_000_000), (1, 20_000)])  # the second compares every band in blocks
+def test_alike_lines_are_found_among_many_of_one_template(spark, few, block):
+    template = prose(7, 40)
+
+    def filled(seed):
+        line = list(template)
+        for place, word in zip(random.Random(seed).sample(range(40), 6), prose(seed + 5000, 6), strict=True):
+            line[place] = word * 2
+        return " ".join(line)
+
+    texts = [filled(i) for i in range(400)]
+    texts += [f"{t} {' '.join(prose(i + 9000, 9))}" for i, t in enumerate(texts[:100])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = lines.remove_repeated_lines(docs, few=few, block=block).where("n_lines_removed > 0").collect()
+    assert sorted(r.doc_id for r in out) == list(range(400, 500))
+
+
 def test_fingerprints_follow_content(docs, texts):
     long = " ".join(prose(5, 3000))
     one, shifted, other = fingerprints([long, "some words before " + long, " ".join(prose(6, 3000))])
