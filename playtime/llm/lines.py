@@ -7,7 +7,8 @@ band are compared by the exact Jaccard similarity of their shingles. Pairs of sm
 bands are gathered first, as lines that agree share several bands. Large bands, such as
 those of lines made from one template, are cut into blocks and compared block by block
 in separate tasks, which return only links. In each component of the links the earliest
-line of the corpus stays.
+line of the corpus stays. A line shorter than a shingle is a shingle of its own, so it is
+like its exact repeats only, which need no signature.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ SHINGLE = 8
 
 
 class Lines(NamedTuple):
-    """Lines with enough words of a block of texts: UTF-8 data, span, text and number within it."""
+    """Lines with a word of a block of texts: UTF-8 data, span, text and number within it."""
 
     data: np.ndarray
     start: np.ndarray
@@ -40,8 +41,8 @@ class Lines(NamedTuple):
     number: np.ndarray
 
 
-def find_lines(column: pa.Array, words: int) -> Lines:
-    """Lines (between line feeds) of at least `words` words."""
+def find_lines(column: pa.Array) -> Lines:
+    """Lines (between line feeds) that are not blank."""
     data, offsets = text_bytes(column)
     feed = np.flatnonzero(data == 10)
     start = np.sort(np.concatenate((offsets[:-1], feed + 1)), kind="stable")
@@ -49,12 +50,9 @@ def find_lines(column: pa.Array, words: int) -> Lines:
     count = np.diff(np.searchsorted(feed, offsets)) + 1
     text = np.repeat(np.arange(len(count)), count)
     number = np.arange(len(end)) - np.repeat(np.cumsum(count) - count, count)
-    inside = ~SPACE[data]
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
-    begins = np.concatenate(([0], np.cumsum(begins)))
-    long = np.flatnonzero(begins[end] - begins[start] >= words)
-    return Lines(data, start[long], end[long], text[long], number[long])
+    inside = np.concatenate(([0], np.cumsum(~SPACE[data])))
+    filled = np.flatnonzero(inside[end] > inside[start])
+    return Lines(data, start[filled], end[filled], text[filled], number[filled])
 
 
 def _names(lines: Lines) -> np.ndarray:
@@ -82,10 +80,12 @@ def band_keys(lines: Lines) -> np.ndarray:
     return mix((mix(least) * weight).reshape(-1, BANDS, ROWS).sum(2, dtype=np.uint64)).view(np.int64)
 
 
-def _bands(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, "text"):
-        lines = find_lines(block["text"], words)
+        lines = find_lines(block["text"])
         name, first = np.unique(_names(lines), return_index=True)
+        long = lines.end[first] - lines.start[first] >= SHINGLE
+        name, first = name[long], first[long]
         lines = lines._replace(start=lines.start[first], end=lines.end[first])
         yield pa.RecordBatch.from_arrays([pa.array(band_keys(lines).ravel()), pa.array(np.repeat(name, BANDS))], ["band", "line"])
 
@@ -107,18 +107,18 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["band", "line"])
 
 
-def _line_texts(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, "text"):
-        lines = find_lines(block["text"], words)
+        lines = find_lines(block["text"])
         name, first = np.unique(_names(lines), return_index=True)
         data = lines.data.tobytes()
         found = [data[a:z] for a, z in zip(lines.start[first].tolist(), lines.end[first].tolist(), strict=True)]
         yield pa.RecordBatch.from_arrays([pa.array(name), pa.array(found, pa.binary())], ["line", "words"])
 
 
-def _places(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, "text"):
-        lines = find_lines(block["text"], words)
+        lines = find_lines(block["text"])
         yield pa.RecordBatch.from_arrays([pa.array(_names(lines)), block["id"].take(lines.text), block["copy"].take(lines.text), pa.array(lines.number)], ["line", "id", "copy", "number"])
 
 
@@ -224,14 +224,14 @@ def _drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_repeated_lines(
-    docs: DataFrame, similarity: int = 80, words: int = 5, few: int = 16, block: int = 1_000_000,
+    docs: DataFrame, similarity: int = 80, few: int = 16, block: int = 1_000_000,
     id_column: str = "doc_id", text_column: str = "text",
 ) -> DataFrame:
     """Keep one line of every group of equal or nearly equal lines in the corpus.
 
     Lines are alike if the Jaccard similarity of their character shingles is at least
     `similarity` percent. The line of the smallest document id stays, in it the first.
-    Lines of fewer than `words` (5 or more) words are too common to mean copying and always stay.
+    Blank lines always stay.
     Returns the documents' columns with the remaining text, and `n_lines_removed`. Null
     texts stay null; equal rows keep or lose the same lines; a null id comes last.
     Bands of more than `few` lines are compared in blocks of about `block` bytes.
@@ -239,17 +239,17 @@ def remove_repeated_lines(
     texts = keyed(docs, id_column, text_column)
     plain = texts.select("text")
     members = materialize(
-        plain.mapInArrow(partial(_bands, words=words), "band long, line long")
+        plain.mapInArrow(_bands, "band long, line long")
         .repartition("band")
         .sortWithinPartitions("band", "line")
         .mapInArrow(_shared, "band long, line long")
     )
     wanted = members.select("line").distinct()
-    known = plain.mapInArrow(partial(_line_texts, words=words), "line long, words binary").join(wanted, "line").dropDuplicates(["line"])
+    known = plain.mapInArrow(_line_texts, "line long, words binary").join(wanted, "line").dropDuplicates(["line"])
     links = _links(members, materialize(known), similarity, few, block)
     groups = connected_components(links)
 
-    places = texts.select("id", "copy", "text").mapInArrow(partial(_places, words=words), "line long, id long, copy long, number long")
+    places = texts.select("id", "copy", "text").mapInArrow(_places, "line long, id long, copy long, number long")
     places = materialize(places)
     places = places.join(groups, F.col("line") == F.col("node"), "left").select(F.coalesce("component", "line").alias("line"), "id", "copy", "number")
     place = F.struct("id", "copy", "number")

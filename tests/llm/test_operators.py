@@ -93,7 +93,14 @@ def test_near_equal_lines_keep_the_first(spark):
     line = " ".join(prose(1, 40))
     rows = [(1, f"{line}\nown words of the first text here"), (2, f"head\n{line}x\ntail"), (3, f"{line}\n{line}"), (4, "two words\ntwo words"), (5, None)]
     out = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert sorted(out.collect()) == [(1, rows[0][1], 0), (2, "head\ntail", 1), (3, "", 2), (4, rows[3][1], 0), (5, None, 0)]
+    assert sorted(out.collect()) == [(1, rows[0][1], 0), (2, "head\ntail", 1), (3, "", 2), (4, "two words", 1), (5, None, 0)]
+
+
+def test_short_lines_and_lines_without_spaces_are_deduplicated(spark):
+    chinese = "这是一行没有空格的文字它很长但是只算一个词所以也要去掉重复的部分"
+    rows = [(1, f"Les.\n\n{chinese}\n \nNo."), (2, f"Les.\n\n{chinese}。\n \nYes."), (3, "Les\nNo.\n")]
+    out = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(out.collect()) == [(1, rows[0][1], 0), (2, "\n \nYes.", 2), (3, "Les\n", 1)]
 
 
 @pytest.mark.parametrize(("few", "block"), [(16, 1_000_000), (1, 20_000)])  # the second compares every band in blocks
