@@ -40,6 +40,39 @@ ASIDE_NAMES = frozenset(
 )
 
 
+class Element:
+    """An open element: whether its kind or its name puts it beside the article, and the plain words in it."""
+
+    def __init__(self, tag: str, aside: bool, named: bool):
+        self.tag, self.aside, self.named, self.words, self.wraps = tag, aside, named, 0, False
+
+
+def _forgive_wrappers(paths: list[tuple[Element, ...]], words: list[int]) -> None:
+    """Ignore the names of elements around the main article or most of the text.
+
+    Such names (`has-sidebar`, `share-enabled`) tell what a wrapper also has. `words` are
+    the words outside links of each block, `paths` the elements around it. The main article
+    is the article element with the most text of its own, if no more lies outside of all.
+    """
+    own: dict[tuple[Element, ...], int] = {(): 0}
+    for path, n in zip(paths, words, strict=True):
+        if not any(e.aside for e in path):
+            inner = max((i + 1 for i, e in enumerate(path) if e.tag in ARTICLE), default=0)
+            own[path[:inner]] = own.get(path[:inner], 0) + n
+            for e in path:
+                e.wraps |= e.words > 0 or e is not path[-1]  # one block of bare text, as in an advert, is no wrapper's
+                e.words += n
+    total = sum(own.values())
+    around = set(max(own, key=own.__getitem__))
+    for path in paths:
+        whole = total
+        for e in path:
+            if e.named and (e in around or (e.wraps and 2 * e.words > whole)):
+                e.named = False
+            if e.tag in ARTICLE:
+                whole = e.words
+
+
 class Block(NamedTuple):
     """Text of a block, words in links, and whether it lies beside or inside an article."""
 
@@ -53,7 +86,8 @@ class Block(NamedTuple):
 def text_blocks(page: str) -> list[Block]:
     """The flat blocks of a page in order, without scripts, styles and comments."""
     found: list[Block] = []
-    stack: list[tuple[str, bool]] = []  # open elements, and whether they stand beside the article
+    paths: list[tuple[Element, ...]] = []  # the elements around each block
+    stack: list[Element] = []
     pieces: list[str] = []
     linked = 0
     hidden = ""
@@ -62,8 +96,8 @@ def text_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            inside = [t for t, _ in stack]
-            found.append(Block(text, len(text.split(" ")), linked, any(a for _, a in stack), any(t in ARTICLE for t in inside)))
+            found.append(Block(text, len(text.split(" ")), linked, False, any(e.tag in ARTICLE for e in stack)))
+            paths.append(tuple(stack))
         pieces.clear()
         linked = 0
 
@@ -72,7 +106,7 @@ def text_blocks(page: str) -> list[Block]:
         if not hidden and token.start() > at:
             text = unescape(page[at : token.start()])
             pieces.append(text)
-            linked += len(text.split()) if any(t == "a" for t, _ in stack) else 0
+            linked += len(text.split()) if any(e.tag == "a" for e in stack) else 0
         at = token.end()
         tag = (token[2] or "").lower()
         if hidden:
@@ -85,22 +119,23 @@ def text_blocks(page: str) -> list[Block]:
         elif tag not in INLINE:
             close_block()
         if token[1]:
-            open_tags = [t for t, _ in stack]
+            open_tags = [e.tag for e in stack]
             if tag in open_tags:
                 del stack[len(stack) - 1 - open_tags[::-1].index(tag) :]
         elif tag in HIDDEN and not token[3].endswith("/"):
             hidden = tag
         elif tag not in VOID:
             named = {w for m in _NAMES.finditer(token[3]) for w in _WORD.findall(m[1].lower())} & ASIDE_NAMES if tag not in ("html", "body") else ()
-            in_article = any(t in ARTICLE for t, _ in stack)
+            in_article = any(e.tag in ARTICLE for e in stack)
             if tag in ("p", "li", "a"):  # these end an unclosed one before them
-                while stack and stack[-1][0] == tag:
+                while stack and stack[-1].tag == tag:
                     stack.pop()
-            stack.append((tag, tag in ASIDE or (tag == "header" and not in_article) or (bool(named) and tag not in ARTICLE)))
+            stack.append(Element(tag, tag in ASIDE or (tag == "header" and not in_article), bool(named) and tag not in ARTICLE))
     if not hidden and at < len(page):
         pieces.append(unescape(page[at:]))
     close_block()
-    return found
+    _forgive_wrappers(paths, [max(b.words - b.linked, 0) for b in found])
+    return [b._replace(aside=any(e.aside or e.named for e in path)) for b, path in zip(found, paths, strict=True)]
 
 
 FEATURES = ("words", "links", "words before", "links before", "words after", "links after", "beside", "in article")

@@ -184,6 +184,21 @@ def test_page_text():
     assert html.main_text(None) == html.main_text("") == html.main_text("<nav>x</nav>") == ""
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="content has-sidebar"><nav><a href="/">Home</a></nav><article>{}</article>{}</div>',
+        '<nav><a href="/">Home</a></nav><article><div class="post share-enabled">{}</div>{}</article>',
+        '<main><div class="post share-enabled"><article>{}</article></div>{}</main>',
+        '<div class="content has-sidebar"><div>{}</div>{}</div>',
+    ],
+)
+def test_names_of_wrappers_do_not_hide_the_article(page):
+    text = [" ".join(prose(i, 40)) for i in range(3)]
+    comments = '<div class="comments"><article class="comment">A reader says that this is good.</article></div>'
+    assert html.main_text(page.format("".join(f"<p>{t}</p>" for t in text), comments)) == "\n\n".join(text)
+
+
 def test_pieces_equal_the_library_and_know_their_source(spark, docs):
     from sentencepiece import SentencePieceProcessor
 
