@@ -29,6 +29,7 @@ from playtime.session import materialize
 
 BANDS, ROWS = 8, 4  # lines of similarity 0.8 share a band in 98.5 % of cases, of 0.9 in 99.99 %
 SHINGLE = 8
+MARKS = 1 << 26  # bits that tell most lines whose text is not needed before texts are shuffled
 
 
 class Lines(NamedTuple):
@@ -107,10 +108,23 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["band", "line"])
 
 
-def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _marks(lines: DataFrame) -> np.ndarray:
+    """A bit for every line, at its hash modulo `MARKS`; other lines may share it."""
+    place = F.pmod("line", F.lit(MARKS)) + 1
+    found = lines.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toArrow()
+    marks = np.zeros((MARKS >> 15, 1 << 12), np.uint8)
+    for bucket, bits in zip(found["bucket"].to_pylist(), found["bits"].to_pylist(), strict=True):
+        marks[bucket - 1] = np.frombuffer(bits, np.uint8)
+    return marks.ravel()
+
+
+def _line_texts(batches: Iterator[pa.RecordBatch], marks: np.ndarray) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, "text"):
         lines = find_lines(block["text"])
         name, first = np.unique(_names(lines), return_index=True)
+        place = name & (MARKS - 1)
+        marked = (marks[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+        name, first = name[marked], first[marked]
         data = lines.data.tobytes()
         found = [data[a:z] for a, z in zip(lines.start[first].tolist(), lines.end[first].tolist(), strict=True)]
         yield pa.RecordBatch.from_arrays([pa.array(name), pa.array(found, pa.binary())], ["line", "words"])
@@ -245,7 +259,7 @@ def remove_repeated_lines(
         .mapInArrow(_shared, "band long, line long")
     )
     wanted = members.select("line").distinct()
-    known = plain.mapInArrow(_line_texts, "line long, words binary").join(wanted, "line").dropDuplicates(["line"])
+    known = plain.mapInArrow(partial(_line_texts, marks=_marks(members)), "line long, words binary").join(wanted, "line").dropDuplicates(["line"])
     links = _links(members, materialize(known), similarity, few, block)
     groups = connected_components(links)
 
