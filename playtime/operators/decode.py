@@ -48,38 +48,40 @@ def parse_values(messages: DataFrame) -> DataFrame:
     and `_s`, the four event fields as text (NULL unless the value is a JSON
     object). Intermediate columns start with '_'. Every value is parsed once.
 
-    The parser ignores what follows a complete value. So the text is parsed as the
-    first element of an array that ends with a 1, and must be its only other element."""
-    parsed = _materialize(
-        messages,
-        F.col("value").cast("string").alias("_text"),
-        F.expr("try_parse_json('[' || CAST(value AS STRING) || ',1]')").alias("_array"),
-    )
-    alone = "try_variant_get(_array, '$[1]', 'int') = 1 AND variant_get(_array, '$[2]') IS NULL"
-    parsed = _materialize(parsed, F.expr(f"CASE WHEN {alone} THEN variant_get(_array, '$[0]') END").alias("_v")).drop("_array")
+    The parser ignores what follows a complete value. Nothing can follow when the
+    text's first closing brace is also its end. Any other text is parsed as the first
+    element of an array that ends with a 1, and must be its only other element."""
+    closed = "locate('}', _text) = length(_text)"
+    listed = "try_parse_json('[' || _text || ',1]')"
+    alone = f"try_variant_get({listed}, '$[1]', 'int') = 1 AND variant_get({listed}, '$[2]') IS NULL"
+    parse = f"CASE WHEN {closed} THEN try_parse_json(_text) WHEN {alone} THEN variant_get({listed}, '$[0]') END"
+    parsed = messages.withColumn("_text", F.col("value").cast("string"))
+    parsed = _materialize(parsed, F.expr(parse).alias("_v"))
     return _materialize(parsed, F.expr(f"try_variant_get(_v, '$', '{_FIELDS_AS_TEXT}')").alias("_s"))
 
 
 def _looks_nested(name: str) -> str:
     """True when the field holds a JSON object or array. Their text starts with
-    '{' or '[', so the type is looked up only for such values."""
+    '{' or '[', so the type is looked up only for such values. A CASE, because both
+    sides of an AND may be computed ahead of it."""
     t = f"_s.{name}"
     typed = _is_nested(f"variant_get(_v, '$.{name}')")
-    return f"(({t} LIKE '{{%' OR {t} LIKE '[%') AND {typed})"
+    return f"(CASE WHEN startswith({t}, '{{') OR startswith({t}, '[') THEN {typed} ELSE false END)"
 
 
 def _field_text(name: str) -> Column:
     """Text of a field: strings unchanged, scalars as written, objects and arrays
     as compact JSON in their original field order; NULL when absent or JSON null.
 
-    Parsing turns 1.10 into 1.1 and long integers into floating point, so a number is
-    taken from the value's text: the field's first number there that equals the parsed one."""
-    written = f"""regexp_extract_all(_text, '"{name}"\\\\s*:\\\\s*(-?[0-9][0-9.eE+-]*)', 1)"""
-    same = f"filter({written}, x -> try_cast(x AS DOUBLE) = try_cast(_s.{name} AS DOUBLE))"
-    is_number = f"_s.{name} RLIKE '^-?[0-9]' AND schema_of_variant(variant_get(_v, '$.{name}')) != 'STRING'"
+    Text that starts with a letter, as nearly all ids do, is taken as it is. Parsing
+    turns 1.10 into 1.1 and long integers into floating point, so for text that starts
+    like a number the field is read again from the value with its number in quotes.
+    The expression is kept short: the JVM does not compile very long generated methods."""
+    t = f"_s.{name}"
+    quoted = f"""regexp_replace(_text, '("{name}"\\\\s*:\\\\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')"""
     return F.expr(
-        f"CASE WHEN {_looks_nested(name)} THEN get_json_object(_text, '$.{name}') "
-        f"WHEN {is_number} THEN coalesce(get({same}, 0), _s.{name}) ELSE _s.{name} END"
+        f"CASE WHEN startswith({t}, '{{') OR startswith({t}, '[') THEN get_json_object(_text, '$.{name}') "
+        f"WHEN {t} < 'A' THEN get_json_object({quoted}, '$.{name}') ELSE {t} END"
     )
 
 
@@ -95,6 +97,7 @@ def classify_modes(messages: DataFrame, modes: tuple[str, ...] = MODES) -> DataF
     strict = STRICT in modes
     checks = [
         _field_text("user_id").alias("user_id"),
+        _field_text("role_id").alias("role_id"),
         _field_text("game_id").alias("game_id"),
         parse_event_time(F.col("_s.event_time")).alias("event_time"),
     ]
@@ -106,9 +109,7 @@ def classify_modes(messages: DataFrame, modes: tuple[str, ...] = MODES) -> DataF
         )
         keys = "try_variant_get(_v, '$', 'map<string,variant>')"
         checks.append(F.expr(f"_s IS NOT NULL AND size({keys}) > {present}").alias("_unknown"))
-    fields_df = _materialize(parse_values(messages), *checks).withColumn(
-        "role_id", _field_text("role_id")
-    )
+    fields_df = _materialize(parse_values(messages), *checks)
     if strict:
         known_nested = " OR ".join(_looks_nested(name) for name in EVENT_FIELDS)
         any_nested = f"exists(map_values(try_variant_get(_v, '$', 'map<string,variant>')), x -> {_is_nested('x')})"
