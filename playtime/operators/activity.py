@@ -150,3 +150,52 @@ def play_sessions(minutes: DataFrame, gap_minutes: int = 30) -> DataFrame:
         )
         .drop("_session")
     )
+
+
+def simultaneous_play(minutes: DataFrame, total_limit: int = TOTAL_LIMIT_MINUTES) -> DataFrame:
+    """User-days with minutes in two or more games at once, which the total limit counts
+    once per game, and whether that alone reaches the limit.
+
+    A game's minutes within an hour are the bits of one number, so a user-day has at most
+    24 numbers per game. Going through an hour's games, one number holds the minutes
+    seen so far and another those seen again."""
+    hour = F.floor(F.col("minute_of_day") / 60).cast("int").alias("_hour")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("minute_of_day") % 60)
+    per_game = minutes.groupBy("user_id", "play_date", "game_id", hour).agg(F.bit_or(bit).alias("_bits"))
+    nothing = F.struct(F.lit(0).cast("bigint").alias("seen"), F.lit(0).cast("bigint").alias("again"))
+    seen = F.aggregate(
+        F.collect_list("_bits"), nothing,
+        lambda so_far, bits: F.struct(
+            so_far["seen"].bitwiseOR(bits).alias("seen"),
+            so_far["again"].bitwiseOR(so_far["seen"].bitwiseAND(bits)).alias("again"),
+        ),
+    )
+    # Placed by user and day once; both aggregates below then work without another shuffle.
+    hours = per_game.repartition("user_id", "play_date").groupBy("user_id", "play_date", "_hour").agg(
+        seen.alias("_minutes"), F.sum(F.bit_count("_bits")).alias("_total")
+    )
+    days = hours.groupBy("user_id", "play_date").agg(
+        F.sum(F.bit_count("_minutes.again")).alias("shared_minutes"),
+        F.sum("_total").alias("total_play_time"),
+        F.sum(F.bit_count("_minutes.seen")).alias("real_minutes"),
+    )
+    blocked = (F.col("total_play_time") >= total_limit) & (F.col("real_minutes") < total_limit)
+    return days.where("shared_minutes > 0").withColumn("blocked_by_overlap", blocked)
+
+
+def game_overlap(events: DataFrame) -> DataFrame:
+    """For each pair of games with a common player: the players of each, of both, and their
+    share of the players of either. Users with the same games are counted together
+    first, so pairs are made once per combination of games, not per user."""
+    combinations = events.groupBy("user_id").agg(F.sort_array(F.collect_set("game_id")).alias("_games")).groupBy(
+        "_games"
+    ).agg(F.count(F.lit(1)).alias("_users"))
+    first = combinations.select("_users", "_games", F.posexplode("_games").alias("_at", "game_a"))
+    players = first.groupBy("game_a").agg(F.sum("_users").alias("players_a"))
+    later = F.explode(F.slice("_games", F.col("_at") + 2, F.size("_games"))).alias("game_b")
+    pairs = first.select("_users", "game_a", later).groupBy("game_a", "game_b").agg(F.sum("_users").alias("shared_players"))
+    other = players.select(F.col("game_a").alias("game_b"), F.col("players_a").alias("players_b"))
+    either = F.col("players_a") + F.col("players_b") - F.col("shared_players")
+    return pairs.join(players, "game_a").join(other, "game_b").select(
+        "game_a", "game_b", "players_a", "players_b", "shared_players", (F.col("shared_players") / either).alias("overlap")
+    )

@@ -1,10 +1,11 @@
-"""Audits of the topic: resent messages, keys a hyphen cannot carry, republishing."""
+"""Audits of the topic: resent messages, keys a hyphen cannot carry, field types, gaps; republishing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtime.functions.keys import composite_key, split_composite_key
 from playtime.functions.text import event_json
+from playtime.functions.time import utc_date
 
 
 def duplicate_messages(messages: DataFrame) -> DataFrame:
@@ -60,3 +61,59 @@ def republish_messages(events: DataFrame) -> DataFrame:
         F.col("user_id").alias("key"),
         event_json(F.col("user_id"), F.col("role_id"), F.col("game_id"), F.col("event_time")).alias("value"),
     )
+
+
+def payload_fields(messages: DataFrame) -> DataFrame:
+    """Per record day: the fields and JSON types that values which are JSON objects hold,
+    with the number of records and the earliest record time.
+
+    The value is read as the first of two elements of an array, the other an empty object,
+    so text after the object is noticed. Of a repeated field name the last value counts."""
+    listed = F.concat(F.lit("["), F.col("value").cast("string"), F.lit(",{}]"))
+    plain_json = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    read = messages.where("is_valid_utf8(CAST(value AS STRING))").select(
+        "partition", "offset", "timestamp", F.from_json(listed, "array<map<string,variant>>", plain_json).alias("_read")
+    )
+    alone = "size(_read) = 2 AND _read[1] IS NOT NULL AND size(_read[1]) = 0"
+    fields = read.where(alone).select("partition", "offset", "timestamp", F.expr("map_entries(_read[0])").alias("_fields"))
+    last = "filter(_fields, (f, i) -> NOT array_contains(transform(slice(_fields, i + 2, size(_fields)), g -> g.key), f.key))"
+    kind = """CASE split_part(split_part(coalesce(schema_of_variant(f.value), 'VOID'), '<', 1), '(', 1)
+        WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'STRING' THEN 'string'
+        WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null' ELSE 'number' END"""
+    typed = F.expr(f"transform({last}, f -> struct(f.key AS field, {kind} AS json_type))")
+    # Landed copies of a record are equal here and collapse before their fields are counted.
+    records = fields.select("partition", "offset", "timestamp", typed.alias("_typed")).distinct()
+    return (
+        records.select("timestamp", F.inline("_typed"))
+        .groupBy(utc_date(F.col("timestamp")).alias("record_date"), "field", "json_type")
+        .agg(F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_time"))
+    )
+
+
+def landing_audit(messages: DataFrame, block: int = 1_000_000) -> DataFrame:
+    """Per topic, partition and record day: landed rows, records, first and last offset, offsets
+    missing before a record, and records earlier than the one before them.
+
+    A topic has few partitions, so records are compared with their predecessor inside
+    blocks of `block` offsets; a block's first record looks at the last one of the block before."""
+    place = ["topic", "partition"]
+    records = messages.groupBy(*place, "offset", "timestamp").agg(F.count(F.lit(1)).alias("_rows")).withColumn(
+        "_block", F.floor(F.col("offset") / block)
+    )
+    last = F.struct("offset", "timestamp")
+    ends = records.groupBy(*place, "_block").agg(F.max(last).alias("_end"))
+    ends = ends.withColumn("_end", F.lag("_end").over(Window.partitionBy(*place).orderBy("_block")))
+    inside = Window.partitionBy(*place, "_block").orderBy("offset")
+    compared = (
+        records.withColumn("_before", F.lag(last).over(inside))
+        .join(ends, [*place, "_block"])
+        .withColumn("_before", F.coalesce("_before", "_end"))
+    )
+    return compared.groupBy(*place, utc_date(F.col("timestamp")).alias("record_date")).agg(
+        F.sum("_rows").alias("landed_rows"),
+        F.count(F.lit(1)).alias("records"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+        F.coalesce(F.sum(F.col("offset") - F.col("_before.offset") - 1), F.lit(0)).alias("missing_offsets"),
+        F.count(F.when(F.col("timestamp") < F.col("_before.timestamp"), 1)).alias("out_of_order"),
+    )

@@ -109,17 +109,19 @@ def daily_minutes_local_day(events: DataFrame, offset_hours: int = LOCAL_OFFSET_
     )
 
 
-def record_clock_minutes(classified: DataFrame) -> DataFrame:
+def record_clock_minutes(classified: DataFrame, *more: str) -> DataFrame:
     """Minutes keyed by the UTC date of the record timestamp, from strictly classified
     records: good ones with their payload minute, 'bad_time' ones with a NULL minute
     (they add the key but no minute). Input must hold one row per distinct record
-    only if record counts matter; minute counts do not need it."""
+    only if record counts matter; minute counts do not need it. `more` names further
+    columns to keep."""
     kept = classified.where(F.col("reason").isNull() | (F.col("reason") == "bad_time"))
     return kept.select(
         "user_id",
         "game_id",
         utc_date(F.col("timestamp")).alias("play_date"),
         minute_of_day(F.col("event_time")).alias("minute_of_day"),
+        *more,
     )
 
 
@@ -149,7 +151,7 @@ def clock_disagreement(strict_events: DataFrame) -> DataFrame:
             )
         ).alias("d"),
     ).select("user_id", "game_id", "d.play_date", "d.clock", "minute_of_day")
-    # Two conditional minute sets in one aggregate: one shuffle, no row expansion.
+    # Two conditional minute sets in one aggregate, so the tagged rows are shuffled once.
     counts = tagged.groupBy(*KEY).agg(
         F.size(F.collect_set(F.when(F.col("clock") == "event", F.col("minute_of_day")))).cast("bigint")
         .alias("event_minutes"),

@@ -1,65 +1,65 @@
-"""Replaying a changelog batch by batch, as the running stream applied it."""
+"""Replaying a changelog batch by batch, as the running stream applied it.
 
-import json
+The changelog is written once, ordered by batch. Committing a batch adds one small marker
+file, which makes the batch's rows part of the table: readers merge the committed rows
+with the stored table, so no batch rewrites stored dates. The newest count of a key wins;
+bounds come from the stored row, or from the batch that inserted the key.
+"""
+
+from __future__ import annotations
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtime.operators.table import COUNT_ONLY, upsert
-from playtime.sinks import daily_table
-
+from playtime.sources.schemas import DAILY_KEY, UPDATE_SCHEMA
 
-def _progress_fs(spark: SparkSession, progress_path: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(progress_path)
-    return jvm, path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+UPDATES, COMMITS = "updates", "commits"
 
 
-def _read_progress(spark: SparkSession, progress_path: str) -> int | None:
-    """The last applied batch: the highest batch marker in the progress folder."""
-    _, path, fs = _progress_fs(spark, progress_path)
-    if not fs.exists(path):
-        return None
-    done = [
-        int(s.getPath().getName()[: -len(".json")])
-        for s in fs.listStatus(path)
-        if s.getPath().getName().endswith(".json")
-    ]
-    return max(done) if done else None
+def _folder(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _write_progress(spark: SparkSession, progress_path: str, batch_id: int) -> None:
-    """Record an applied batch as its own small marker file; nothing is overwritten."""
-    jvm, path, fs = _progress_fs(spark, progress_path)
-    marker = jvm.org.apache.hadoop.fs.Path(path, f"{batch_id}.json")
-    out = fs.create(marker, True)
-    try:
-        out.write(bytearray(json.dumps({"last_batch": batch_id}).encode("utf-8")))
-    finally:
-        out.close()
+def last_committed(spark: SparkSession, work: str) -> int | None:
+    """The newest batch that is part of the table, or None."""
+    target, fs = _folder(spark, f"{work}/{COMMITS}")
+    done = [int(status.getPath().getName()) for status in fs.listStatus(target)] if fs.exists(target) else []
+    return max(done, default=None)
 
 
-def replay_changelog(spark: SparkSession, path: str, changelog: DataFrame, progress_path: str,
-                     mode: str = COUNT_ONLY) -> int | None:
-    """Apply changelog batches to the table at `path` one committed merge at a time,
-    in batch order, recording each applied batch in the folder `progress_path`.
-
-    A restart skips batches already applied. Each merge replaces counts, so
-    re-applying a batch right after itself changes nothing. Returns the last
-    applied batch id.
-    """
-    done = _read_progress(spark, progress_path)
+def replay_changelog(spark: SparkSession, changelog: DataFrame, work: str, upto: int | None = None) -> int | None:
+    """Commit the changelog's batches one by one in batch order, after those already committed
+    in the folder `work`, and stop after batch `upto` if given. Returns the last one."""
+    done = last_committed(spark, work)
     pending = changelog if done is None else changelog.where(F.col("batch_id") > done)
-    pending = pending.dropDuplicates(["batch_id", "user_id", "game_id", "play_date"])
-    # One row per batch and touched date: metadata that fits the driver.
-    touched: dict[int, list] = {}
-    for row in pending.select("batch_id", "play_date").distinct().collect():
-        touched.setdefault(row["batch_id"], []).append(row["play_date"])
-    for batch_id in sorted(touched):
-        dates = touched[batch_id]
-        stored = daily_table.read_daily_table(spark, path).where(F.col("play_date").isin(dates))
-        rows = pending.where(F.col("batch_id") == batch_id)
-        daily_table.replace_dates(spark, upsert(stored, rows, mode), path)
-        _write_progress(spark, progress_path, batch_id)
+    pending = pending if upto is None else pending.where(F.col("batch_id") <= upto)
+    # A run that was cut off leaves rows behind that a later run writes again; equal rows do no harm.
+    staged = f"{work}/{UPDATES}/{uuid.uuid4().hex[:12]}"
+    pending.dropDuplicates(["batch_id", *DAILY_KEY]).repartitionByRange("batch_id", *DAILY_KEY).sortWithinPartitions(
+        "batch_id"
+    ).write.parquet(staged)
+    rows = spark.read.schema(UPDATE_SCHEMA).parquet(staged)
+    for batch_id in sorted(r[0] for r in rows.select("batch_id").distinct().collect()):  # one number per batch
+        marker, fs = _folder(spark, f"{work}/{COMMITS}/{batch_id}")
+        fs.create(marker, True).close()
         done = batch_id
     return done
+
+
+def read_replayed(spark: SparkSession, stored: DataFrame, work: str) -> DataFrame:
+    """The stored rows (one per key) with all committed batches merged in."""
+    done = last_committed(spark, work)
+    if done is None:
+        return stored
+    committed = spark.read.schema(UPDATE_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{work}/{UPDATES}").where(
+        F.col("batch_id") <= done
+    )
+    merged = committed.groupBy(*DAILY_KEY).agg(
+        F.max_by("distinct_minutes", "batch_id").alias("distinct_minutes"),
+        F.min_by(F.struct("window_start", "window_end"), "batch_id").alias("_bounds"),
+    )
+    return upsert(stored, merged.select(*DAILY_KEY, "distinct_minutes", "_bounds.*"), COUNT_ONLY)

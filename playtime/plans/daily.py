@@ -109,3 +109,13 @@ def play_sessions(spark: SparkSession, tables: str) -> DataFrame:
 def limit_impact(spark: SparkSession, tables: str) -> DataFrame:
     """What the daily limits would cut per game and day."""
     return activity.limit_impact(events_minutes(spark, tables))
+
+
+def simultaneous_play(spark: SparkSession, tables: str) -> DataFrame:
+    """User-days with minutes in several games at once, and the blocks this causes."""
+    return activity.simultaneous_play(events_minutes(spark, tables))
+
+
+def game_overlap(spark: SparkSession, tables: str) -> DataFrame:
+    """How many players each pair of games shares."""
+    return activity.game_overlap(events_minutes(spark, tables))

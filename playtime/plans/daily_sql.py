@@ -157,3 +157,23 @@ SELECT game_id, play_date, count(*) AS players, CAST(sum(minutes) AS BIGINT) AS
        CAST(coalesce(sum(minutes - allowed) FILTER (WHERE blocked_at IS NOT NULL), 0) AS BIGINT) AS minutes_over
 FROM per_key GROUP BY ALL
 """
+
+SIMULTANEOUS_PLAY_SQL = CLASSIFIED_RECORDS_SQL + """,
+per_minute AS (
+    SELECT user_id, play_date, minute_of_day, count(DISTINCT game_id) AS games FROM ewm GROUP BY ALL
+)
+SELECT user_id, play_date, count(*) FILTER (WHERE games > 1) AS shared_minutes,
+       CAST(sum(games) AS BIGINT) AS total_play_time, count(*) AS real_minutes,
+       sum(games) >= 120 AND count(*) < 120 AS blocked_by_overlap
+FROM per_minute GROUP BY ALL HAVING count(*) FILTER (WHERE games > 1) > 0
+"""
+
+GAME_OVERLAP_SQL = CLASSIFIED_RECORDS_SQL + """,
+plays AS (SELECT DISTINCT user_id, game_id FROM ewm),
+sizes AS (SELECT game_id, count(*) AS n FROM plays GROUP BY ALL)
+SELECT a.game_id AS game_a, b.game_id AS game_b, any_value(sa.n) AS players_a, any_value(sb.n) AS players_b,
+       count(*) AS shared_players, count(*) / (any_value(sa.n) + any_value(sb.n) - count(*)) AS overlap
+FROM plays a JOIN plays b ON a.user_id = b.user_id AND a.game_id < b.game_id
+JOIN sizes sa ON sa.game_id = a.game_id JOIN sizes sb ON sb.game_id = b.game_id
+GROUP BY a.game_id, b.game_id
+"""

@@ -83,3 +83,13 @@ def event_republish(spark: SparkSession, tables: str, path: str | None = None) -
     out = audits.republish_messages(decode_lenient(spark, tables))
     write_messages(out, path)
     return spark.read.schema(out.schema).parquet(path)
+
+
+def payload_field_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Fields and JSON types the payloads carry each day."""
+    return audits.payload_fields(messages(spark, tables))
+
+
+def landing_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Missing offsets, repeated rows and disorder per partition and day."""
+    return audits.landing_audit(messages(spark, tables))

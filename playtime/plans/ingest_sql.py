@@ -152,3 +152,39 @@ SELECT "partition" AS src_partition, "offset" AS src_offset, user_id AS key,
                                       ELSE strftime(event_time, '%Y-%m-%dT%H:%M:%S.%f') END)::VARCHAR AS value
 FROM lenient
 """
+
+EVENT_ARCHIVE_SQL = CLASSIFIED_RECORDS_SQL + """,
+keyed AS (
+    SELECT l.*, m.key, m.value
+    FROM lenient l JOIN (SELECT DISTINCT "partition", "offset", key, value FROM game_messages) m
+      USING ("partition", "offset")
+)
+SELECT "partition", "offset", record_time, user_id, role_id, game_id, event_time, CAST(event_time AS DATE) AS play_date
+FROM keyed
+QUALIFY row_number() OVER (PARTITION BY key, value ORDER BY record_time, "partition", "offset") = 1
+"""
+
+PAYLOAD_FIELD_PROFILE_SQL = CLASSIFIED_RECORDS_SQL + """,
+fields AS (SELECT record_time, j, unnest(json_keys(j)) AS field FROM p WHERE j IS NOT NULL),
+typed AS (SELECT record_time, field, json_type(j, '$."' || field || '"') AS t FROM fields)
+SELECT CAST(timezone('UTC', record_time) AS DATE) AS record_date, field,
+       CASE t WHEN 'VARCHAR' THEN 'string' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+              WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type,
+       count(*) AS records, min(record_time) AS first_time
+FROM typed GROUP BY ALL
+"""
+
+LANDING_AUDIT_SQL = """
+WITH rec AS (
+    SELECT topic, "partition", "offset", "timestamp", count(*) AS landed FROM game_messages GROUP BY ALL
+),
+seen AS (
+    SELECT *, lag("offset") OVER w AS before, lag("timestamp") OVER w AS before_time
+    FROM rec WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset")
+)
+SELECT topic, "partition", CAST(timezone('UTC', "timestamp") AS DATE) AS record_date,
+       CAST(sum(landed) AS BIGINT) AS landed_rows, count(*) AS records, min("offset") AS first_offset,
+       max("offset") AS last_offset, CAST(coalesce(sum("offset" - before - 1), 0) AS BIGINT) AS missing_offsets,
+       count(*) FILTER (WHERE "timestamp" < before_time) AS out_of_order
+FROM seen GROUP BY ALL
+"""

@@ -3,11 +3,14 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playtime import settings
-from playtime.operators import limits, lookups
+from playtime.operators import decode, limits, live, lookups
 from playtime.operators.table import clean_daily
+from playtime.plans.ingest import messages
 from playtime.plans.table import daily_table_clean, stored_daily
+from playtime.session import materialize
 from playtime.sources import read_play_checks, read_usage_requests, table_path
 
 
@@ -78,3 +81,15 @@ def user_period_totals(
     """Per user over an inclusive date range (all dates when no range)."""
     daily = clean_daily(stored_daily(spark, tables, date_from, date_to))
     return limits.user_period_totals(limits.user_daily_total(daily))
+
+
+def live_restriction(spark: SparkSession, tables: str) -> DataFrame:
+    """May-I-play verdicts from the topic, each with the records that had arrived when it was asked."""
+    checks = read_play_checks(spark, table_path(tables, settings.PLAY_CHECKS_TABLE)).select(*live.CHECK).distinct()
+    return live.live_restrictions(checks, decode.classify(messages(spark, tables), decode.STRICT))
+
+
+def refused_play(spark: SparkSession, tables: str) -> DataFrame:
+    """How long players went on with a game after a refused check."""
+    refused = materialize(live_restriction(spark, tables).where(~F.col("can_play")))
+    return live.refused_play(refused, decode.good_events(messages(spark, tables), decode.LENIENT))

@@ -1,5 +1,6 @@
 """Expected-result SQL (DuckDB dialect) stating what the request and export jobs return."""
 
+from playtime.plans.ingest_sql import CLASSIFIED_RECORDS_SQL
 from playtime.plans.table_sql import RESOLVED_TABLES_SQL
 
 _REQUESTS_SQL = RESOLVED_TABLES_SQL + """,
@@ -102,3 +103,36 @@ FROM clean
 UNION ALL
 SELECT 'document', {_DOCUMENT}, {_DOC_VALUE}, 86400 FROM clean
 """
+
+LIVE_RESTRICTION_SQL = CLASSIFIED_RECORDS_SQL + """,
+counted AS (
+    SELECT user_id, game_id, record_time, CAST(timezone('UTC', record_time) AS DATE) AS play_date,
+           hour(event_time + INTERVAL 7 HOUR) * 60 + minute(event_time + INTERVAL 7 HOUR) AS minute_of_day
+    FROM classified WHERE strict_reason IS NULL
+),
+firsts AS (
+    SELECT user_id, game_id, play_date, minute_of_day, min(record_time) AS first_time FROM counted GROUP BY ALL
+),
+checks AS (SELECT DISTINCT * FROM play_checks),
+answers AS (
+    SELECT c.request_id, c.user_id, c.game_id, c.as_of, c.requested_at,
+           count(f.first_time) FILTER (WHERE f.game_id = c.game_id) AS current_game_time,
+           count(f.first_time) AS total_play_time
+    FROM checks c LEFT JOIN firsts f
+      ON f.user_id = c.user_id AND f.play_date = c.as_of AND f.first_time <= c.requested_at
+    GROUP BY ALL
+)
+SELECT request_id, user_id, game_id, as_of, requested_at,
+       current_game_time < 60 AND total_play_time < 120 AS can_play, current_game_time, total_play_time
+FROM answers
+"""
+
+REFUSED_PLAY_SQL = f"""
+WITH refused AS (SELECT * FROM ({LIVE_RESTRICTION_SQL}) WHERE NOT can_play)
+SELECT r.request_id, r.user_id, r.game_id, r.as_of, r.requested_at,
+       count(DISTINCT e.minute_of_day) AS minutes_after, max(e.event_time) AS last_played
+FROM refused r LEFT JOIN ({CLASSIFIED_RECORDS_SQL} SELECT * FROM ewm) e
+  ON e.user_id = r.user_id AND e.game_id = r.game_id AND e.play_date = r.as_of
+ AND e.event_time > timezone('UTC', r.requested_at)
+GROUP BY ALL
+"""

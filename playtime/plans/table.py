@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtime import settings
+from playtime.operators import replay
 from playtime.operators import table as ops
 from playtime.sinks import daily_table
 from playtime.session import materialize, new_folder
@@ -152,12 +153,19 @@ def daily_backfill_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def changelog_replay(spark: SparkSession, tables: str) -> DataFrame:
-    """Load the stored table, replay the changelog one committed merge per batch in
-    batch order, and return the table after the last applied batch."""
-    from playtime.operators.replay import replay_changelog
-
+    """Load the stored table, replay the changelog with one commit per batch in batch
+    order, and return the table after the last applied batch."""
     work = new_folder(spark, "replay")
     path = f"{work}/daily"
     load_clean_table(spark, stored_daily(spark, tables), path, f"{work}/violations")
-    replay_changelog(spark, path, updates(spark, tables), f"{work}/progress")
-    return daily_table.read_daily_table(spark, path)
+    replay.replay_changelog(spark, updates(spark, tables), work)
+    return replay.read_replayed(spark, daily_table.read_daily_table(spark, path), work)
+
+
+def lookup_game(spark: SparkSession, tables: str, game_id: str = "game1") -> DataFrame:
+    """Who played one game, on which days and for how long, found in a stored table by the
+    game's id alone: row groups whose bloom filter lacks the id are skipped."""
+    work = new_folder(spark, "lookup")
+    load_clean_table(spark, stored_daily(spark, tables), f"{work}/daily", f"{work}/violations")
+    stored = daily_table.read_daily_table(spark, f"{work}/daily")
+    return stored.where(F.col("game_id") == game_id).select("user_id", "game_id", "play_date", "distinct_minutes")

@@ -137,3 +137,7 @@ UNION ALL
 SELECT * FROM clean c WHERE NOT EXISTS (
     SELECT 1 FROM final d WHERE d.user_id = c.user_id AND d.game_id = c.game_id AND d.play_date = c.play_date)
 """
+
+LOOKUP_GAME_SQL = RESOLVED_TABLES_SQL + """
+SELECT user_id, game_id, play_date, distinct_minutes FROM clean WHERE game_id = 'game1'
+"""

@@ -2,14 +2,16 @@
 
 Layout: one folder per play_date, rows sorted by user_id and game_id inside
 each file, so reading one date touches only that date's files and a lookup by
-user and game skips row groups through their min/max statistics.
+user and game skips row groups through their min/max statistics. A lookup by game
+alone skips row groups through their bloom filters of game ids.
 
 A merge rewrites only the dates that receive rows. The merged rows of those
 dates are first written to a staging folder; only after that write has finished
 are the dates replaced, through dynamic partition overwrite. That step deletes a
 date's folder before the new one takes its place, so a note in the table's folder
-names the staged rows until it has finished. Every read and merge first completes
-a replacement that a crash left half done, from the staged rows.
+names the staged rows until it has finished. Readers take the noted dates from the
+staged rows and change nothing; the next merge completes a replacement that a crash
+left half done. One writer at a time may merge into a table.
 """
 
 import json
@@ -32,9 +34,12 @@ def _layout(rows: DataFrame) -> DataFrame:
     return rows.select(*DAILY_COLUMNS).repartitionByRange(*key).sortWithinPartitions(*key)
 
 
+GAME_FILTER = {"parquet.bloom.filter.enabled#game_id": "true", "parquet.bloom.filter.expected.ndv#game_id": "10000"}
+
+
 def write_daily(rows: DataFrame, path: str) -> None:
     """Write rows as a new daily table at `path`, one folder per play_date."""
-    _layout(rows).write.mode("errorifexists").partitionBy("play_date").parquet(path)
+    _layout(rows).write.mode("errorifexists").options(**GAME_FILTER).partitionBy("play_date").parquet(path)
 
 
 NOTES = "_replacements"  # readers skip names that start with an underscore
@@ -58,28 +63,38 @@ def _swap_dates(spark: SparkSession, staging: str, path: str) -> None:
     (
         staged.sortWithinPartitions("play_date", "user_id", "game_id")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .options(partitionOverwriteMode="dynamic", **GAME_FILTER)
         .partitionBy("play_date")
         .parquet(path)
     )
 
 
-def finish_replacements(spark: SparkSession, path: str) -> None:
-    """Complete replacements that were noted as begun but not as done."""
+def _pending(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """Notes of replacements begun but not finished, with the folder of their staged rows."""
     folder, fs = _files(spark, f"{path}/{NOTES}")
     if not fs.exists(folder):
-        return
+        return []
     names = {status.getPath().getName() for status in fs.listStatus(folder)}
-    for name in sorted(n for n in names if n.endswith(".json") and n.replace(".json", ".done") not in names):
-        note = spark.read.text(f"{path}/{NOTES}/{name}", wholetext=True).first()[0]
-        _swap_dates(spark, json.loads(note)["staged"], path)
-        _write_note(spark, f"{path}/{NOTES}/{name.replace('.json', '.done')}", "")
+    open_notes = sorted(n for n in names if n.endswith(".json") and n.replace(".json", ".done") not in names)
+    notes = [f"{path}/{NOTES}/{name}" for name in open_notes]
+    return [(note, json.loads(spark.read.text(note, wholetext=True).first()[0])["staged"]) for note in notes]
+
+
+def finish_replacements(spark: SparkSession, path: str) -> None:
+    """Complete replacements that a crash left half done. Only for the table's writer."""
+    for note, staged in _pending(spark, path):
+        _swap_dates(spark, staged, path)
+        _write_note(spark, note.replace(".json", ".done"), "")
 
 
 def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a daily table written by `write_daily`, with its declared schema."""
-    finish_replacements(spark, path)
-    return spark.read.schema(DAILY_SCHEMA).parquet(path).select(*DAILY_COLUMNS)
+    table = spark.read.schema(DAILY_SCHEMA).parquet(path).select(*DAILY_COLUMNS)
+    for _, staging in _pending(spark, path):
+        staged = spark.read.schema(DAILY_SCHEMA).parquet(staging).select(*DAILY_COLUMNS)
+        dates = [r[0] for r in staged.select("play_date").distinct().collect()]  # one per calendar day at most
+        table = table.where(~F.col("play_date").isin(dates)).union(staged)
+    return table
 
 
 def replace_dates(spark: SparkSession, rows: DataFrame, path: str) -> None:
@@ -111,6 +126,7 @@ def merge_into(spark: SparkSession, path: str, incoming: DataFrame, mode: str =
     staged = spark.read.schema(DAILY_SCHEMA).parquet(staging)
     dates = [r[0] for r in staged.select("play_date").distinct().collect()]
     if dates:
+        finish_replacements(spark, path)
         stored = read_daily_table(spark, path).where(F.col("play_date").isin(dates))
         replace_dates(spark, upsert(stored, staged, mode), path)
     target, fs = _files(spark, staging)

@@ -1,7 +1,44 @@
 """Helpers shared by the stream jobs."""
 
+import threading
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+
+
+class DroppedRows(StreamingQueryListener):
+    """Counts the rows that stateful steps of each query dropped behind their watermark.
+
+    Spark reports them only in the progress of each micro-batch. Rows are counted as
+    they reach the state, after map-side aggregation."""
+
+    def __init__(self) -> None:
+        self.rows: Counter[str] = Counter()
+        self._ended: set[str] = set()
+        self._change = threading.Condition()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        self.rows[str(progress.id)] += sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
+
+    def onQueryTerminated(self, event) -> None:
+        with self._change:
+            self._ended.add(str(event.id))
+            self._change.notify_all()
+
+    def of(self, query: StreamingQuery, timeout: float = 60) -> int:
+        """Rows dropped by a query that has ended; progress arrives in order, before the end."""
+        with self._change:
+            if not self._change.wait_for(lambda: str(query.id) in self._ended, timeout):
+                raise RuntimeError(f"no report of the end of stream {query.name}")
+        return self.rows[str(query.id)]
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -73,6 +73,16 @@ CASES = {
     "kv_document_export": (exports.kv_document_export, requests_sql.KV_DOCUMENT_EXPORT_SQL),
     "kv_refresh_after_upsert": (exports.kv_refresh_after_upsert, requests_sql.KV_REFRESH_AFTER_UPSERT_SQL),
     "cache_export_job": (exports.cache_export_job, requests_sql.CACHE_EXPORT_JOB_SQL),
+    "event_archive": (streams.event_archive, ingest_sql.EVENT_ARCHIVE_SQL),
+    "stream_restart": (streams.stream_restart, table_sql.RECORD_CLOCK_DAILY_JOB_SQL),
+    "changelog_replay": (table.changelog_replay, table_sql.CHANGELOG_REPLAY_SQL),
+    "lookup_game": (table.lookup_game, table_sql.LOOKUP_GAME_SQL),
+    "live_restriction": (requests.live_restriction, requests_sql.LIVE_RESTRICTION_SQL),
+    "refused_play": (requests.refused_play, requests_sql.REFUSED_PLAY_SQL),
+    "simultaneous_play": (daily.simultaneous_play, daily_sql.SIMULTANEOUS_PLAY_SQL),
+    "game_overlap": (daily.game_overlap, daily_sql.GAME_OVERLAP_SQL),
+    "payload_field_profile": (ingest.payload_field_profile, ingest_sql.PAYLOAD_FIELD_PROFILE_SQL),
+    "landing_audit": (ingest.landing_audit, ingest_sql.LANDING_AUDIT_SQL),
 }
 
 # The small scale for everything; the dirty copy (nulls, repeated rows and keys)
@@ -82,6 +92,8 @@ DIRTY = [
     "daily_distinct_minutes", "daily_minutes_record_clock", "late_event_audit", "block_times",
     "daily_table_clean", "constraint_violations", "daily_value_checks", "latest_updates",
     "count_regressions", "upsert_minutes", "upsert_full_row", "usage_lookup_job", "restriction_check_job",
+    "event_archive", "changelog_replay", "live_restriction", "refused_play", "simultaneous_play", "game_overlap",
+    "payload_field_profile", "landing_audit",
 ]
 
 
