@@ -16,7 +16,10 @@ from playtime.llm.packing import pack_documents
 from playtime.llm.pieces import decode_pieces, encode_pieces
 from playtime.llm.quality import fit_quality, score_quality
 from playtime.llm.rules import apply_rules
+from playtime.llm.simhash import simhash_groups
 from playtime.llm.substrings import remove_repeats
+from playtime.llm.variants import spelling_variants
+from playtime.llm.whitening import whiten
 
 
 def _documents(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
@@ -96,3 +99,20 @@ def language_scores(spark: SparkSession, tables: str) -> DataFrame:
 def line_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier one."""
     return remove_repeated_lines(_documents(spark, tables))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Whitened coordinates of every embedding along the 16 main directions."""
+    return whiten(spark.read.parquet(f"{tables}/embeddings.parquet"))
+
+
+def spelling_forms(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of all documents and their most frequent near spelling; one run in 31 first loses a
+    letter, so that the share of planted misspellings found can be measured."""
+    variants = spelling_variants(_documents(spark, tables), damage_every=31)
+    return variants.select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def simhash_components(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return simhash_groups(_documents(spark, tables))
