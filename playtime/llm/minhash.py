@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtime.llm.components import connected_components
-from playtime.llm.rows import LAST_ID, row_id
+from playtime.llm.rows import LAST_ID, keyed, row_id, unkeyed
 from playtime.llm.words import blocks, find_words, hash_runs, hash_words
 from playtime.session import materialize
 
@@ -63,7 +63,8 @@ def _sketches(batches: Iterator[pa.RecordBatch], shingle: int, k: int) -> Iterat
         sets = _sets(block, shingle)
         digest = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
         size = pa.array([len(s) for s in sets], pa.int64())
-        yield pa.RecordBatch.from_arrays([block["id"], size, pa.array(digest), _lists([s[:k] for s in sets])], ["id", "n", "digest", "sketch"])
+        columns = [block["id"], block["copy"], size, pa.array(digest), _lists([s[:k] for s in sets])]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "copy", "n", "digest", "sketch"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
@@ -138,6 +139,42 @@ def _clusters(classes: DataFrame, k: int, common: int) -> DataFrame:
     return connected_components(ties.union(keys.join(leaders, "key").select("id", "other")))
 
 
+def _groups(docs: DataFrame, shingle: int, similarity: int, k: int, common: int, block: int, id_column: str, text_column: str) -> DataFrame:
+    """Rows (id, copy, n, first): every document by id and hash of its text, the size of its set,
+    and the id and hash of the first document of its group.
+
+    Links join classes of equal sets, each numbered by itself, and never ids: rows that
+    share an id or have none are as far apart as their texts."""
+    text = F.col(f"`{text_column}`")
+    texts = docs.select(row_id(id_column).alias("id"), F.xxhash64(text).alias("copy"), text.alias("text"))
+    columns = "id long, copy long, n long, digest binary, sketch array<long>"
+    sketches = materialize(texts.mapInArrow(partial(_sketches, shingle=shingle, k=k), columns))
+    first = F.min(F.struct("id", "copy", "n", "sketch")).alias("first")
+    classes = sketches.where("n > 0").groupBy("digest").agg(first).select("digest", "first.*")
+    classes = materialize(classes.withColumn("node", F.monotonically_increasing_id()))
+    gathered = _clusters(classes.select(F.col("node").alias("id"), "sketch"), k, common)
+    clusters = materialize(gathered.join(classes.select("node", "id", "copy", "n"), "node"))
+    blocks_of = clusters.groupBy("component").agg(F.ceil(F.sum("n") / block).cast("int").alias("blocks"))
+    clusters = clusters.join(blocks_of, "component").select("id", "copy", "node", F.struct("component", "blocks").alias("cluster"))
+    part = F.pmod(F.xxhash64("id"), F.col("cluster.blocks")).cast("int")
+    parts = F.expr("transform(sequence(0, cluster.blocks - 1), i -> struct(least(i, part) as one, greatest(i, part) as two))")
+    tasks = (
+        texts.join(clusters, ["id", "copy"])
+        .select(F.col("node").alias("id"), "cluster", "text")
+        .mapInArrow(partial(_full_sets, shingle=shingle), "id long, cluster struct<component:long,blocks:int>, shingles array<long>")
+        .withColumn("part", part)
+        .withColumn("pair", F.explode(parts))
+        .select("id", "shingles", "part", "cluster.blocks", F.xxhash64("cluster.component", "pair").alias("task"))
+    )
+    links = tasks.repartition("task").sortWithinPartitions("task").mapInArrow(partial(_links, similarity=similarity), "a long, b long")
+    linked = connected_components(links).select("node", "component")
+    groups = classes.join(linked, "node", "left").select("digest", "id", "copy", F.coalesce("component", "node").alias("component"))
+    firsts = groups.groupBy("component").agg(F.min(F.struct("id", "copy")).alias("first"))
+    groups = groups.join(firsts, "component").select("digest", "first")
+    own = F.struct("id", "copy")
+    return sketches.join(groups, "digest", "left").select("id", "copy", "n", F.coalesce("first", own).alias("first"))
+
+
 def near_duplicates(
     docs: DataFrame, shingle: int = 5, similarity: int = 80, k: int = 32, common: int = 50, block: int = 2_000_000,
     id_column: str = "doc_id", text_column: str = "text",
@@ -151,30 +188,23 @@ def near_duplicates(
     Rows that repeat an id are judged by their own text. A null id counts as larger
     than any other and stays null. `block` bounds the shingles that one task compares.
     """
-    texts = docs.select(row_id(id_column).alias("id"), F.col(f"`{text_column}`").alias("text"))
-    sketches = materialize(texts.mapInArrow(partial(_sketches, shingle=shingle, k=k), "id long, n long, digest binary, sketch array<long>"))
-    classes = materialize(
-        sketches.where("n > 0").groupBy("digest").agg(F.min(F.struct("id", "n", "sketch")).alias("first")).select("digest", "first.*")
-    )
-    clusters = materialize(_clusters(classes, k, common).join(classes.select(F.col("id").alias("node"), "n"), "node"))
-    blocks_of = clusters.groupBy("component").agg(F.ceil(F.sum("n") / block).cast("int").alias("blocks"))
-    clusters = clusters.join(blocks_of, "component").select(F.col("node").alias("id"), F.struct("component", "blocks").alias("cluster"))
-    part = F.pmod(F.xxhash64("id"), F.col("cluster.blocks")).cast("int")
-    parts = F.expr("transform(sequence(0, cluster.blocks - 1), i -> struct(least(i, part) as one, greatest(i, part) as two))")
-    tasks = (
-        texts.join(clusters, "id")
-        .mapInArrow(partial(_full_sets, shingle=shingle), "id long, cluster struct<component:long,blocks:int>, shingles array<long>")
-        .withColumn("part", part)
-        .withColumn("pair", F.explode(parts))
-        .select("id", "shingles", "part", "cluster.blocks", F.xxhash64("cluster.component", "pair").alias("task"))
-    )
-    links = tasks.repartition("task").sortWithinPartitions("task").mapInArrow(partial(_links, similarity=similarity), "a long, b long")
-    groups = classes.join(connected_components(links), F.col("id") == F.col("node"), "left")
-    groups = groups.select("digest", F.coalesce("component", "id").alias("component"))
-    found = sketches.join(groups, "digest", "left").withColumn("component", F.coalesce("component", "id"))
+    found = _groups(docs, shingle, similarity, k, common, block, id_column, text_column)
     return found.select(
         F.nullif("id", F.lit(LAST_ID)).alias(id_column),
         F.col("n").alias("n_shingles"),
-        F.nullif("component", F.lit(LAST_ID)).alias("component_id"),
-        (F.col("id") == F.col("component")).alias("kept"),
+        F.nullif("first.id", F.lit(LAST_ID)).alias("component_id"),
+        (F.col("id") == F.col("first.id")).alias("kept"),
     )
+
+
+def first_of_groups(
+    docs: DataFrame, shingle: int = 5, similarity: int = 80, k: int = 32, common: int = 50, block: int = 2_000_000,
+    id_column: str = "doc_id", text_column: str = "text",
+) -> DataFrame:
+    """The documents without near-duplicates of others: of every group the one with the smallest
+    id stays, whole. Of rows equal in id and text one stays; otherwise rows that repeat an id
+    or have none are judged by their own text. Different texts without words all stay."""
+    found = _groups(docs, shingle, similarity, k, common, block, id_column, text_column)
+    kept = found.where("first.id = id and first.copy = copy").select("id", "copy").distinct()
+    rows = keyed(docs, id_column, text_column).join(kept, ["id", "copy"], "left_semi")
+    return unkeyed(rows.dropDuplicates(["id", "copy"]), docs, text_column)

@@ -32,17 +32,17 @@ class _TokenIds(dict):
 
     Usable for tokenizers that drop white space: a text's ids are those of its words
     in order. Latin words are split into letter runs, digits and signs as the
-    tokenizer does, and each part is looked up in its vocabulary once; all other words
-    go through the whole tokenizer.
+    tokenizer does, and each part is looked up in its vocabulary once; all other words,
+    and those that hold one of its special tokens, go through the whole tokenizer.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         with open(path) as file:
             spec = json.load(file)
+        self.added = [token["content"] for token in spec["added_tokens"]]
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.parts = regex.compile(split["pattern"]["Regex"]).findall
         plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -61,7 +61,7 @@ class _TokenIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if text.isascii() or max(text) < "\u0100":
+        if (text.isascii() or max(text) < "\u0100") and not any(token in text for token in self.added):
             ids = b"".join([self._part(p) for p in self.parts(text.lower())])
         else:
             ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()

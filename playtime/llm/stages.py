@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtime.llm.lines import remove_repeated_lines
-from playtime.llm.minhash import near_duplicates
+from playtime.llm.minhash import first_of_groups
 from playtime.llm.packing import pack_documents
 from playtime.llm.quality import fit_quality, score_quality
 from playtime.llm.queries import tokenizer_file
@@ -41,8 +41,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The first document of every group of near-duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    return first_of_groups(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

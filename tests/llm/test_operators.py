@@ -283,3 +283,44 @@ def test_empty_tables(spark, docs):
         language.score_texts(empty, F.lit(True)),
     ):
         assert out.count() == 0
+
+
+def test_near_duplicates_of_rows_without_an_id_stay_apart(spark):
+    """Two unlike documents, each with a near copy that has no id, and an id used for two texts."""
+    one, two, three = ([*prose(seed, 140)] for seed in (201, 202, 203))
+    copy = lambda words: " ".join([*words[:70], "changed", *words[71:]])
+    rows = [(1, " ".join(one)), (2, " ".join(two)), (None, copy(one)), (None, copy(two)), (7, copy(two)), (7, " ".join(three)), (7, " ".join(three))]
+    table = spark.createDataFrame([(i, t, "x", 1, "y") for i, t in rows], SCHEMA)
+    found = {(r.doc_id, r.component_id) for r in minhash.near_duplicates(table).collect()}
+    assert found == {(1, 1), (2, 2), (None, 1), (None, 2), (7, 2), (7, 7)}
+    kept = minhash.first_of_groups(table)
+    assert kept.columns == table.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [rows[0], rows[1], rows[5]]
+
+
+def test_packing_uses_the_ids_of_special_tokens(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["a <|endoftext|> b", "a<|startoftext|>b c", "A <|ENDOFTEXT|>", "<|endoftext", "caf\u00e9<|endoftext|>"]
+    rows = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect()
+    tokenizer = Tokenizer.from_file(path)
+    ids = [np.array([*tokenizer.encode(t, add_special_tokens=False).ids, 1], "<u4") for t in texts]
+    assert {r.doc_id: r.checksum for r in rows} == {i: zlib.crc32(x.tobytes()) for i, x in enumerate(ids)}
+
+
+def test_every_pipeline_stage_on_missing_and_repeated_ids(spark):
+    """Runs the whole pipeline over the odd tables; near copies go and unlike texts stay."""
+    import corpus_pipeline
+    from tests.conftest import tables
+
+    folder = tables("odd")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    extra = docs.limit(40).withColumn("doc_id", F.lit(None).cast("long")).withColumn("text", F.reverse("text"))
+    docs, before = docs.union(extra).union(docs.limit(3)), None
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, folder).checkpoint()
+        if name != "packing":
+            assert docs.count() > 0 and (before is None or docs.columns == before)
+            before = docs.columns
+    assert docs.agg(F.sum("length")).first()[0] > 0
