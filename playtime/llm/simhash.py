@@ -158,7 +158,7 @@ def _subtrie_depth(leaves: DataFrame, limit: int) -> int:
 
 
 def simhash_groups(
-    docs: DataFrame, shingle: int = 3, distance: int = 2, seed: int = 42, limit: int = 1 << 15,
+    docs: DataFrame, shingle: int = 3, distance: int = 2, seed: int = 42, limit: int = 1 << 13,
     id_column: str = "doc_id", text_column: str = "text",
 ) -> DataFrame:
     """Group documents whose fingerprints are linked over at most `distance` differing bits each.

@@ -31,6 +31,7 @@ SHORTEST, LONGEST = 3, 5
 MIN_LETTERS = LONGEST + 2  # so that at least two grams of a word survive an edit
 _LETTERS = re.compile("[a-zÀ-ÿ]+")  # all of Latin-1, one byte a letter
 _END = 1  # follows the last letter of a word
+_LETTERS_AT_ONCE = 200_000  # of the words merged together, which bounds a task's memory
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -84,14 +85,16 @@ def _grams(words: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of all grams of three to five letters."""
+    """Counts of all grams of three to five letters, and of the shorter ones that end a word."""
     for batch in batches:
         texts = [word.encode("latin-1") + b"\x01" + bytes(LONGEST) for word in batch["word"].to_pylist()]
         data = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64)
         found = []
-        for size in range(SHORTEST, LONGEST + 1):
+        for size in range(2, LONGEST + 1):
             gram = sum(data[k : len(data) - LONGEST + k] << (8 * (LONGEST - 1 - k)) for k in range(size))
-            inside = np.logical_and.reduce([data[k : len(data) - LONGEST + k] > _END for k in range(size)])
+            inside = np.logical_and.reduce([data[k : len(data) - LONGEST + k] > _END for k in range(size - 1)])
+            last = data[size - 1 : len(data) - LONGEST + size - 1]
+            inside &= last >= _END if size >= SHORTEST else last == _END
             found.append(gram[inside])
         grams, n = np.unique(np.concatenate(found), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
@@ -133,7 +136,7 @@ def _all_with_all(members: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, n
     return np.repeat(members, each), members[np.repeat(start, each) + _places(each)]
 
 
-def _merge(gram: np.ndarray, words: pa.Array, n: pa.Array) -> pa.RecordBatch:
+def _merge(gram: np.ndarray, words: pa.Array, n: pa.Array) -> Iterator[pa.RecordBatch]:
     """Pairs of words of one list that are equal without one letter, both ways round."""
     texts = [word.encode("latin-1") for word in words.to_pylist()]
     letters = np.fromiter(map(len, texts), np.int64, len(texts))
@@ -141,7 +144,9 @@ def _merge(gram: np.ndarray, words: pa.Array, n: pa.Array) -> pa.RecordBatch:
     word = np.repeat(np.arange(len(texts)), letters)
     first = np.cumsum(letters) - letters
     place = np.arange(len(data)) - first[word]
-    powers = np.cumprod(np.concatenate(([1], np.full(int(letters.max()), _BASE, np.uint64))).astype(np.uint64))
+    powers = np.full(int(letters.max()) + 1, _BASE, np.uint64)
+    powers[0] = 1
+    powers = np.cumprod(powers, dtype=np.uint64)
     left = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(data) * powers[place + 1])))
     right = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(data) * powers[place])))
     last = first + letters
@@ -149,30 +154,33 @@ def _merge(gram: np.ndarray, words: pa.Array, n: pa.Array) -> pa.RecordBatch:
     salt = mix(gram.view(np.uint64) + np.uint64(1))
     whole = left[last] - left[first] + salt
     without = (left[at] - left[first[word]]) + (right[last[word]] - right[at + 1]) + salt[word]
-    # A replaced letter: the same rest around the same place.
-    keys = mix(without + mix(place.astype(np.uint64) + np.uint64(7)))
-    order = np.argsort(keys, kind="stable")
-    starts = np.flatnonzero(np.concatenate(([True], np.diff(keys[order]) != 0)))
-    size = np.diff(np.append(starts, len(order)))
-    group = np.repeat(size > 1, size)
-    one, two = _all_with_all(word[order][group], size[size > 1])
-    # A missing letter: the rest of one word is another word.
-    order = np.argsort(without, kind="stable")
-    low, high = (np.searchsorted(without[order], whole, side) for side in ("left", "right"))
-    short = np.repeat(np.arange(len(texts)), high - low)
-    long = word[order][np.repeat(low, high - low) + _places(high - low)]
-    pairs = np.unique(np.concatenate((one * len(texts) + two, short * len(texts) + long, long * len(texts) + short)))
-    one, two = pairs // len(texts), pairs % len(texts)
-    one, two = pa.array(one[one != two]), pa.array(two[one != two])
-    return pa.RecordBatch.from_arrays([words.take(one), words.take(two), n.take(two)], ["word", "near", "near_n"])
-
-
-def _near(batches: Iterator[pa.RecordBatch], limit: int = 100_000) -> Iterator[pa.RecordBatch]:
+    around = mix(without + mix(place.astype(np.uint64) + np.uint64(7)))
+    at_once = np.uint64(1 + len(data) // _LETTERS_AT_ONCE)
+    for part in range(int(at_once)):  # words that are near have a key in the same part
+        # A replaced letter: the same rest around the same place.
+        chosen = np.flatnonzero(around % at_once == part)
+        chosen = chosen[np.argsort(around[chosen], kind="stable")]
+        starts = np.flatnonzero(np.concatenate(([True], np.diff(around[chosen]) != 0)))
+        size = np.diff(np.append(starts, len(chosen)))
+        one, two = _all_with_all(word[chosen][np.repeat(size > 1, size)], size[size > 1])
+        # A missing letter: the rest of one word is another word.
+        chosen = np.flatnonzero(without % at_once == part)
+        chosen = chosen[np.argsort(without[chosen], kind="stable")]
+        low, high = (np.searchsorted(without[chosen], whole, side) for side in ("left", "right"))
+        short = np.repeat(np.arange(len(texts)), high - low)
+        long = word[chosen][np.repeat(low, high - low) + _places(high - low)]
+        pairs = np.unique(np.concatenate((one * len(texts) + two, short * len(texts) + long, long * len(texts) + short)))
+        one, two = pairs // len(texts), pairs % len(texts)
+        one, two = pa.array(one[one != two]), pa.array(two[one != two])
+        yield pa.RecordBatch.from_arrays([words.take(one), words.take(two), n.take(two)], ["word", "near", "near_n"])
+
+
+def _near(batches: Iterator[pa.RecordBatch], limit: int = 20_000) -> Iterator[pa.RecordBatch]:
     """Merge the lists of a partition, sorted by gram; short lists are merged together."""
     held: list[pa.RecordBatch] = []
     size = 0
 
-    def merged() -> pa.RecordBatch:
+    def merged() -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(held).combine_chunks()
         return _merge(rows["gram"].to_numpy(), rows["word"].combine_chunks(), rows["n"].combine_chunks())
 
@@ -184,13 +192,13 @@ def _near(batches: Iterator[pa.RecordBatch], limit: int = 100_000) -> Iterator[p
         if size + cut > limit and (cut or gram[0] != held[-1]["gram"][-1].as_py()):
             if cut:
                 held.append(batch.slice(0, cut))
-            yield merged()
+            yield from merged()
             held, size = [batch.slice(cut)], batch.num_rows - cut
         else:
             held.append(batch)
             size += batch.num_rows
     if held:
-        yield merged()
+        yield from merged()
 
 
 def _roots(forms: DataFrame) -> DataFrame:
@@ -220,7 +228,7 @@ def spelling_variants(
 
     `damage_every` first drops a letter from one of so many runs, chosen by document and run,
     which plants variants to measure with. The gram dictionary holds grams more frequent
-    than one part in `dictionary` of all, so it has at most three times that many entries.
+    than one part in `dictionary` of all, so it has at most four times that many entries.
     """
     if letters < MIN_LETTERS:
         raise ValueError(f"words need at least {MIN_LETTERS} letters")
