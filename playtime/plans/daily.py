@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtime.operators import activity, daily, decode, lateness
+from playtime.operators import activity, daily, decode, lateness, refresh
 from playtime.operators.daily import LABELS_SHIFTED, LABELS_UTC
 from playtime.plans.ingest import messages
-from playtime.session import materialize
+from playtime.session import materialize, new_folder
 
 
 def good_lenient(spark: SparkSession, tables: str) -> DataFrame:
@@ -119,3 +119,11 @@ def simultaneous_play(spark: SparkSession, tables: str) -> DataFrame:
 def game_overlap(spark: SparkSession, tables: str) -> DataFrame:
     """How many players each pair of games shares."""
     return activity.game_overlap(events_minutes(spark, tables))
+
+
+def daily_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """Every change of a daily count, by the day whose landed records changed it. The counts
+    are kept under a new folder; `refresh.refresh_counts` goes on with one after each landing."""
+    work = new_folder(spark, "refresh")
+    refresh.refresh_counts(messages(spark, tables), work)
+    return refresh.read_log(spark, work)

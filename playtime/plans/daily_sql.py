@@ -177,3 +177,17 @@ FROM plays a JOIN plays b ON a.user_id = b.user_id AND a.game_id < b.game_id
 JOIN sizes sa ON sa.game_id = a.game_id JOIN sizes sb ON sb.game_id = b.game_id
 GROUP BY a.game_id, b.game_id
 """
+
+DAILY_REFRESH_SQL = CLASSIFIED_RECORDS_SQL + """,
+firsts AS (
+    SELECT user_id, game_id, play_date, minute_of_day, min(CAST(timezone('UTC', record_time) AS DATE)) AS landing_date
+    FROM ewm JOIN lenient USING ("partition", "offset", user_id, game_id, event_time) GROUP BY ALL
+),
+added AS (SELECT landing_date, user_id, game_id, play_date, count(*) AS n FROM firsts GROUP BY ALL),
+counts AS (
+    SELECT *, sum(n) OVER (PARTITION BY user_id, game_id, play_date ORDER BY landing_date) AS total FROM added
+)
+SELECT landing_date, user_id, game_id, play_date, CAST(nullif(total - n, 0) AS BIGINT) AS previous_minutes,
+       CAST(total AS BIGINT) AS distinct_minutes
+FROM counts
+"""

@@ -81,6 +81,7 @@ CASES = {
     "refused_play": (requests.refused_play, requests_sql.REFUSED_PLAY_SQL),
     "simultaneous_play": (daily.simultaneous_play, daily_sql.SIMULTANEOUS_PLAY_SQL),
     "game_overlap": (daily.game_overlap, daily_sql.GAME_OVERLAP_SQL),
+    "daily_refresh": (daily.daily_refresh, daily_sql.DAILY_REFRESH_SQL),
     "payload_field_profile": (ingest.payload_field_profile, ingest_sql.PAYLOAD_FIELD_PROFILE_SQL),
     "landing_audit": (ingest.landing_audit, ingest_sql.LANDING_AUDIT_SQL),
 }
@@ -93,6 +94,7 @@ DIRTY = [
     "daily_table_clean", "constraint_violations", "daily_value_checks", "latest_updates",
     "count_regressions", "upsert_minutes", "upsert_full_row", "usage_lookup_job", "restriction_check_job",
     "event_archive", "changelog_replay", "live_restriction", "refused_play", "simultaneous_play", "game_overlap",
+    "daily_refresh",
     "payload_field_profile", "landing_audit",
 ]
 
