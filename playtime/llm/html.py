@@ -25,7 +25,7 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[
 _NAMES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _WORD = re.compile(r"[a-z]+")
 
-# Elements whose content is never text of the page.
+# Elements whose content is never text of the page. They leave the block around them whole.
 HIDDEN = frozenset("script style noscript template title textarea select option button svg iframe object canvas".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that do not end a block.
@@ -39,6 +39,15 @@ ASIDE_NAMES = frozenset(
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 
+# Next to one of these, `header` names the article's own headline.
+ARTICLE_NAMES = frozenset("article content entry headline post story title".split())
+
+
+def _aside_names(attributes: str) -> frozenset[str]:
+    """Words in an element's names that put it beside the article."""
+    words = {w for m in _NAMES.finditer(attributes) for w in _WORD.findall(m[1].lower())}
+    return frozenset(words & ASIDE_NAMES - ({"header"} if words & ARTICLE_NAMES else set()))
+
 
 class Element:
     """An open element: whether its kind or its name puts it beside the article, and the plain words in it."""
@@ -84,29 +93,32 @@ class Block(NamedTuple):
 
 
 def text_blocks(page: str) -> list[Block]:
-    """The flat blocks of a page in order, without scripts, styles and comments."""
+    """The flat blocks of a page in order, without scripts, styles and comments, and without
+    inline elements inside a block whose name puts them beside the article, such as adverts."""
     found: list[Block] = []
     paths: list[tuple[Element, ...]] = []  # the elements around each block
     stack: list[Element] = []
-    pieces: list[str] = []
-    linked = 0
+    pieces: list[tuple[str, bool, Element | None]] = []  # text, whether in a link, the named inline element around it
     hidden = ""
 
+    def add(text: str) -> None:
+        named = next((e for e in reversed(stack) if e.named and e.tag in INLINE), None)
+        pieces.append((text, any(e.tag == "a" for e in stack), named))
+
     def close_block() -> None:
-        nonlocal linked
-        text = " ".join("".join(pieces).split())
+        # An inline element that is still open goes around whole blocks and is judged like any other.
+        kept = [(text, link) for text, link, inside in pieces if inside is None or inside in stack or inside.tag == "a"]
+        text = " ".join("".join([text for text, _ in kept]).split())
         if text:
+            linked = sum(len(part.split()) for part, link in kept if link)
             found.append(Block(text, len(text.split(" ")), linked, False, any(e.tag in ARTICLE for e in stack)))
             paths.append(tuple(stack))
         pieces.clear()
-        linked = 0
 
     at = 0
     for token in _TOKEN.finditer(page):
         if not hidden and token.start() > at:
-            text = unescape(page[at : token.start()])
-            pieces.append(text)
-            linked += len(text.split()) if any(e.tag == "a" for e in stack) else 0
+            add(unescape(page[at : token.start()]))
         at = token.end()
         tag = (token[2] or "").lower()
         if hidden:
@@ -115,8 +127,8 @@ def text_blocks(page: str) -> list[Block]:
         if not tag:
             continue
         if tag == "br":
-            pieces.append(" ")
-        elif tag not in INLINE:
+            add(" ")
+        elif tag not in INLINE and tag not in HIDDEN:
             close_block()
         if token[1]:
             open_tags = [e.tag for e in stack]
@@ -125,14 +137,14 @@ def text_blocks(page: str) -> list[Block]:
         elif tag in HIDDEN and not token[3].endswith("/"):
             hidden = tag
         elif tag not in VOID:
-            named = {w for m in _NAMES.finditer(token[3]) for w in _WORD.findall(m[1].lower())} & ASIDE_NAMES if tag not in ("html", "body") else ()
+            named = tag not in ("html", "body") and _aside_names(token[3])
             in_article = any(e.tag in ARTICLE for e in stack)
             if tag in ("p", "li", "a"):  # these end an unclosed one before them
                 while stack and stack[-1].tag == tag:
                     stack.pop()
             stack.append(Element(tag, tag in ASIDE or (tag == "header" and not in_article), bool(named) and tag not in ARTICLE))
     if not hidden and at < len(page):
-        pieces.append(unescape(page[at:]))
+        add(unescape(page[at:]))
     close_block()
     _forgive_wrappers(paths, [max(b.words - b.linked, 0) for b in found])
     return [b._replace(aside=any(e.aside or e.named for e in path)) for b, path in zip(found, paths, strict=True)]
@@ -166,26 +178,49 @@ LABELLED = """
 45 0.3 80 0 70 0 0 1 1
 5 1 60 0 50 0 0 1 1
 7 0 90 0 20 0 0 1 1
+20 0.9 40 0 35 0 0 1 1
+9 0.8 0 0 30 0 0 1 1
 80 0 70 0 14 0.2 0 1 1
+70 0 10 0 4 1 0 1 1
+30 0 25 0 6 1 0 1 1
 70 0 10 0 90 0 0 0 1
 120 0.05 70 0 60 0.1 0 0 1
 35 0 80 0 90 0 0 0 1
 28 0.1 60 0 2 1 0 0 1
+41 0 0 0 2 1 0 0 1
+50 0 45 0 3 1 0 0 1
+22 0.1 30 0 12 0.9 0 0 1
+80 0.2 5 1 4 1 0 0 1
+17 0 4 1 3 1 0 0 1
 12 0 2 1 75 0 0 0 1
 9 0 3 1 120 0 0 0 1
+6 0 1 1 40 0 0 0 1
 10 0 110 0 64 0 0 0 1
 4 0 55 0 90 0 0 0 1
+7 0 30 0 25 0 0 0 1
 200 0 0 0 0 0 0 0 1
 16 0 0 0 0 0 0 0 1
+4 0 0 0 0 0 0 0 1
 4 1 3 1 5 1 0 0 0
 2 1 2 1 1 1 0 0 0
+1 1 1 1 1 1 0 0 0
+6 1 41 0 0 0 0 0 0
+2 1 41 0 0 0 0 0 0
 3 1 60 0 4 1 0 0 0
+5 1 0 0 30 0 0 0 0
+1 1 0 0 60 0 0 0 0
+3 1 20 0 50 0 0 0 0
 20 0.9 90 0 12 0.8 0 0 0
 30 0.7 8 1 9 1 0 0 0
+12 0.8 40 0 0 0 0 0 0
+8 0.6 70 0 0 0 0 0 0
 5 0 2 1 3 1 0 0 0
 6 0 4 1 2 1 0 0 0
-8 0.6 70 0 0 0 0 0 0
+3 0 3 1 4 1 0 0 0
+2 0 1 1 1 1 0 0 0
+4 0 2 1 6 0.9 0 0 0
 """
+DEPTH, SMALLEST_LEAF = 6, 3
 
 
 class Tree(NamedTuple):
@@ -198,20 +233,22 @@ class Tree(NamedTuple):
     above: Tree | None = None
 
 
-def grow(rows: np.ndarray, labels: np.ndarray) -> Tree:
-    """A decision tree that splits on the purest cut until every leaf has one label."""
+def grow(rows: np.ndarray, labels: np.ndarray, depth: int = DEPTH) -> Tree:
+    """A decision tree that splits on the purest cut. Leaves hold several rows and the tree is
+    shallow, so that no single row makes a rule."""
     majority = int(2 * labels.sum() >= len(labels))
     best = (np.inf, 0, 0.0)
-    if labels.min() != labels.max():
+    if labels.min() != labels.max() and depth:
         for feature in range(rows.shape[1]):
             values = np.unique(rows[:, feature])
             for limit in (values[:-1] + values[1:]) / 2:
                 sides = labels[rows[:, feature] <= limit], labels[rows[:, feature] > limit]
-                best = min(best, (sum(len(s) * s.mean() * (1 - s.mean()) for s in sides), feature, float(limit)))
+                if min(map(len, sides)) >= SMALLEST_LEAF:
+                    best = min(best, (sum(len(s) * s.mean() * (1 - s.mean()) for s in sides), feature, float(limit)))
     if best[0] == np.inf:
         return Tree(-1, 0, majority)
     below = rows[:, best[1]] <= best[2]
-    return Tree(best[1], best[2], majority, grow(rows[below], labels[below]), grow(rows[~below], labels[~below]))
+    return Tree(best[1], best[2], majority, grow(rows[below], labels[below], depth - 1), grow(rows[~below], labels[~below], depth - 1))
 
 
 @cache
