@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from playtime.operators import table
-from playtime.operators.replay import replay_changelog
+from playtime.operators.replay import read_replayed, replay_changelog
 from playtime.sinks import daily_table, jdbc
 from playtime.sinks.kv import deliver_entries
 from playtime.sources.schemas import DAILY_COLUMNS, DAILY_SCHEMA, UPDATE_SCHEMA
@@ -116,10 +116,11 @@ def test_replay_matches_merge_and_resumes(spark, scratch):
     path = os.path.join(scratch, "daily")
     progress = os.path.join(scratch, "progress")
     daily_table.write_daily(stored(spark), path)
-    assert replay_changelog(spark, path, changelog.where("batch_id < 2"), progress) == 1
-    assert replay_changelog(spark, path, changelog, progress) == 5
-    assert replay_changelog(spark, path, changelog, progress) == 5
-    got = sorted(daily_table.read_daily_table(spark, path).select(*DAILY_COLUMNS).collect())
+    assert replay_changelog(spark, changelog.where("batch_id < 2"), progress) == 1
+    assert replay_changelog(spark, changelog, progress) == 5
+    assert replay_changelog(spark, changelog, progress) == 5
+    replayed = read_replayed(spark, daily_table.read_daily_table(spark, path), progress)
+    got = sorted(replayed.select(*DAILY_COLUMNS).collect())
     assert got == expected
 
 
