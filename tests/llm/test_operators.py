@@ -262,8 +262,42 @@ def test_language_scores_equal_counts(docs):
     want = sorted((str(i), len(w), sum(count[x] > 0 for x in w), total, round(sum(np.log10((count[x] + 1) / (total + len(count) + 1)) for x in w), 6)) for i, w in rows)
     out = language.score_texts(docs, F.col("doc_id") % 2 == 1, groups=8, common=10).collect()  # most words take the way of rare ones
     assert sorted((str(r.doc_id), r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in out) == want
-    chance = language.train_transitions(np.array([[0.0, 90.0], [50.0, 50.0]]), steps=400)
-    assert np.allclose((10**chance).sum(1), 1) and 10 ** chance[0, 1] > 0.8
+
+
+@pytest.mark.parametrize("common", [10, 300_000])  # with the first, most words are learnt by their endings
+def test_language_model_gives_each_context_one_whole_probability(docs, common):
+    """Scores equal a plain sum over tokens, and all known words and one unseen per class add up to one."""
+    rows = [[*WORD.findall((r.text or "").lower())] for r in docs.collect()]
+    count = Counter(w for ws in rows for w in [*ws, None])
+    learnt = docs.select("text")
+    counts = learnt.mapInArrow(language._count_words, "word long, ending long, n long").groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
+    lexicon, chance, broad = language.fit_model(learnt, counts, 8, 3, common)
+    known = [w for w in count if w is not None]
+    entry = language._entries(language._tokens(pa.array([" ".join(known)])), lexicon)
+    of = dict(zip([*known, None], entry.tolist(), strict=True))
+    share = np.bincount(lexicon.group[entry], [count[w] + 1 for w in [*known, None]], 8) + 1
+    assert np.allclose((10.0**chance) @ share, 1, atol=1e-4)
+
+    want = []
+    for ws in rows:
+        history, total = [None, None], 0.0
+        for w in [*ws, None]:
+            context = lexicon.group[of[history[-1]]] * broad + lexicon.broad[of[history[-2]]]
+            total += chance[context, lexicon.group[of[w]]] + np.log10(count[w] + 1)
+            history.append(w)
+        want.append(total)
+    scores = language.score_texts(docs, F.lit(True), 8, 3, common).collect()
+    assert np.allclose(sorted(r.score for r in scores), sorted(want), atol=1e-3)
+
+
+def test_language_model_learns_the_order_of_words_it_was_not_shown(spark):
+    """Made-up texts in which each kind of word follows another; held-out ones score above single-word counts."""
+    pick = random.Random(5)
+    kinds = [[f"{a}{i}{a}" for i in range(40)] for a in "xyz"]
+    texts = [" ".join(pick.choice(kinds[k % 3]) for k in range(90)) for _ in range(120)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    held_out = [r for r in language.score_texts(table, F.col("doc_id") % 4 > 0, groups=16).collect() if not r.learnt]
+    assert len(held_out) == 30 and all(r.score > r.base_score + 0.3 * r.n_tokens for r in held_out)
 
 
 def test_empty_tables(spark, docs):
