@@ -1,20 +1,21 @@
 """Quality rules whose cutoffs are proven not to reject good documents too often.
 
 Each rule rejects a document when a share of its text (symbols, capitals, exclamation
-marks, repeated words) is above a cutoff. Cutoffs are chosen from all labelled
-documents, apart for short and long texts. For every rule and stratum, cutoffs are
-tested from the mildest on: a cutoff is certified while an exact binomial test
-rejects that it loses more than `risk` of the good documents. Testing in a fixed order
-and stopping at the first failure needs no correction among cutoffs; the rules and
-strata share the error probability equally (Bonferroni). So with probability
-`1 - error`, no rule in use rejects more than `risk` of good documents in a stratum.
-Among certified cutoffs, the one that best separates the labels is used.
+marks, repeated words) is above a cutoff. Short and long texts are strata with cutoffs of
+their own. One half of the labelled documents shows which cutoff of each rule separates
+the labels best. The other half certifies them together: from the mildest cutoffs on, all
+rules are tightened step by step towards the wanted ones, as long as an exact binomial
+test rejects that a document of good quality is lost to any of them with probability
+`risk` or more. Testing in a fixed order and stopping at the first failure needs no
+correction among steps; the strata share the error probability equally (Bonferroni). So
+with probability `1 - error`, the rules together reject at most `risk` of the good
+documents of every stratum.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import exp, lgamma, log, log1p
+from math import exp, lgamma, log, log1p, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -98,24 +99,34 @@ def loses_less(rejected: int, good: int, risk: float, error: float) -> bool:
     return sum(map(exp, terms)) <= error
 
 
-def choose_cutoffs(counts: dict[tuple[bool, str, int, bool], int], risk: float, error: float) -> dict[tuple[bool, str], float]:
-    """The cutoff of each (stratum, rule) that has a certified one.
+def choose_cutoffs(steps: np.ndarray, good: np.ndarray, certify: np.ndarray, times: np.ndarray, risk: float, error: float) -> list[float | None]:
+    """The certified cutoff of each rule in one stratum, or None for a rule that is not used.
 
-    `counts` holds the labelled documents by stratum, rule, number of cutoffs exceeded and label.
+    A row stands for `times` labelled documents: how many cutoffs they exceed by each
+    rule (a column of `steps`), their label, and whether they certify cutoffs or select them.
     """
-    chosen = {}
-    groups = sorted({key[:2] for key in counts})
-    for group in groups:
-        seen = {label: [counts.get((*group, k, label), 0) for k in range(len(CUTOFFS) + 1)] for label in (True, False)}
-        good, bad = sum(seen[True]), sum(seen[False])
-        best = 0.0
-        for k, cutoff in enumerate(CUTOFFS):
-            lost, caught = (sum(seen[label][len(CUTOFFS) - k :]) for label in (True, False))
-            if not loses_less(lost, good, risk, error / len(groups)):
-                break
-            gain = caught / max(bad, 1) - 10 * lost / max(good, 1)
-            if gain > best:
-                best, chosen[group] = gain, cutoff
+
+    def part(documents: np.ndarray, rejected: np.ndarray) -> tuple[int, int]:
+        return int(times[documents & rejected].sum()), int(times[documents].sum())
+
+    tightest = len(CUTOFFS)
+    wanted = []
+    for step in steps.T:
+        gains = [0.0]
+        for k in range(tightest):
+            (lost, kept), (caught, bad) = (part(~certify & label, step >= tightest - k) for label in (good, ~good))
+            gains.append(caught / max(bad, 1) - 10 * lost / max(kept, 1))
+        best = max(gains)
+        spread = sqrt(best * (1 - best) / max(bad, 1))  # prefer the mildest cutoff within a standard error of the best
+        wanted.append(next(k for k, gain in enumerate(gains) if gain >= best - spread) - 1 if best > spread else -1)
+    wanted = np.array(wanted)
+    chosen: list[float | None] = [None] * len(wanted)
+    for reach in range(max(wanted) + 1):
+        now = np.minimum(wanted, reach)
+        rejected = ((steps >= tightest - now) & (wanted >= 0)).any(1)
+        if not loses_less(*part(certify & good, rejected), risk, error):
+            break
+        chosen = [CUTOFFS[k] if k >= 0 else None for k in now]
     return chosen
 
 
@@ -133,13 +144,17 @@ def apply_rules(docs: DataFrame, labels: DataFrame, risk: float = 0.05, error: f
     shares = _shares()
 
     label = labels.select(F.col(f"`{id_column}`").alias("id"), (F.col(f"`{label_column}`") > 0).alias("good")).dropna()
-    exceeded = F.array(*[
-        F.struct(F.lit(rule).alias("rule"), sum((share > c).cast("int") for c in CUTOFFS).alias("step")) for rule, share in shares.items()
-    ])
-    grouped = counted.where("n_words >= 50").join(label, "id").select(long_text.alias("long"), "good", F.explode(exceeded).alias("x")).groupBy("long", "x.rule", "x.step", "good").count()
-    counts = {(r["long"], r["rule"], r["step"], r["good"]): r["count"] for r in grouped.collect()}  # a few hundred rows at most
+    steps = [sum((share > c).cast("int") for c in CUTOFFS).alias(f"step_{rule}") for rule, share in shares.items()]
+    half = (F.xxhash64("id") % 2 == 0).alias("certify")
+    grouped = counted.where("n_words >= 50").join(label, "id").select(long_text.alias("long"), half, "good", *steps)
+    seen = grouped.groupBy(*grouped.columns).count().toPandas()  # bounded by the number of cutoffs
     rejected = F.lit(False)
-    for (stratum, rule), cutoff in choose_cutoffs(counts, risk, error).items():
-        rejected = rejected | ((long_text == stratum) & (shares[rule] > cutoff))
+    for stratum in (False, True):
+        rows = seen[seen["long"] == stratum]
+        columns = (rows[c].to_numpy(t) for c, t in (("good", bool), ("certify", bool), ("count", np.int64)))
+        cutoffs = choose_cutoffs(rows[[f"step_{rule}" for rule in shares]].to_numpy(np.int64), *columns, risk, error / 2)
+        for share, cutoff in zip(shares.values(), cutoffs, strict=True):
+            if cutoff is not None:
+                rejected = rejected | ((long_text == stratum) & (share > cutoff))
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return counted.select(F.nullif("id", F.lit(LAST_ID)).alias(id_column), *COUNTS, base.alias("base_failed"), (~base & ~rejected).alias("kept"))

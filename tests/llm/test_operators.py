@@ -157,9 +157,32 @@ def test_pairwise_scores_equal_the_sum_over_all_pairs():
 def test_rules_are_certified_exactly():
     assert not rules.loses_less(0, 50, 0.05, 0.01)  # 0.95 ** 50 = 0.077
     assert rules.loses_less(0, 90, 0.05, 0.01)  # 0.95 ** 90 = 0.0099
-    good, bad = (False, "symbols", 0, True), (False, "symbols", len(rules.CUTOFFS), False)
-    assert rules.choose_cutoffs({good: 500, bad: 20}, 0.05, 0.1) == {(False, "symbols"): rules.CUTOFFS[0]}
-    assert rules.choose_cutoffs({good: 20, bad: 20}, 0.05, 0.1) == {}
+
+
+def test_rules_are_certified_together():
+    """Each of two rules alone loses few good documents; both lose too many unless one stays mild."""
+    top = len(rules.CUTOFFS)
+    rows = [((0, 0), True, 900), ((2, 0), True, 30), ((0, 2), True, 30), ((top, 0), False, 200), ((0, top), False, 200)]
+    steps = np.array([r[0] for r in rows] * 2)
+    good = np.array([r[1] for r in rows] * 2)
+    certify = np.arange(len(steps)) >= len(rows)
+    times = np.array([r[2] for r in rows] * 2)
+    assert rules.choose_cutoffs(steps, good, certify, times, 0.05, 0.1) == [rules.CUTOFFS[0]] * 2
+    assert rules.choose_cutoffs(steps, good, certify, times // 30, 0.05, 0.1) == [None, None]  # too few labels to certify anything
+    # Good documents lost only in the certifying half hold the rules back before that step.
+    steps[len(rows) + 1] = steps[len(rows) + 2] = (top, top)
+    assert rules.choose_cutoffs(steps, good, certify, times, 0.05, 0.1) == [None, None]
+
+
+def test_rules_reject_what_labels_show(spark):
+    """Made-up texts: those full of symbols are labelled bad, and go; capitals are no sign of either."""
+    pick = random.Random(3)
+    text = lambda i: " ".join(w + "#" * (i % 5 == 0) for w in (w.title() if i % 2 else w for w in pick.choices(prose(1, 400), k=60)))
+    table = spark.createDataFrame([(i, text(i)) for i in range(600)], "doc_id long, text string")
+    labels = table.select("doc_id", F.when(F.col("doc_id") % 5 == 0, 0).otherwise(1).alias("quality"))
+    for r in rules.apply_rules(table, labels).collect():
+        assert r.n_symbols == (60 if r.doc_id % 5 == 0 else 0)
+        assert r.kept == (r.doc_id % 5 > 0 and not r.base_failed)
 
 
 def test_counts_of_rules(spark, docs):
