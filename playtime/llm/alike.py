@@ -1,0 +1,67 @@
+"""Links among the sets of one task whose Jaccard similarity reaches a bound.
+
+Two such sets share one of their rarest members: with members ordered from rare to
+common, each set needs to be looked up only by its first few. Unlike sets so meet seldom,
+and only those that meet are compared in full.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def _spans(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """All places of spans, one span after the other."""
+    return np.repeat(start - np.cumsum(length) + length, length) + np.arange(length.sum())
+
+
+def alike_links(members: np.ndarray, size: np.ndarray, part: np.ndarray, similarity: int) -> np.ndarray:
+    """Pairs (i, j) of rows that join all sets alike by at least `similarity` percent.
+
+    `members` holds each set's distinct members, one set after the other. Pairs of sets that
+    other pairs join already are left out. If `part` has two values, only pairs across them count.
+    """
+    n, first = len(size), np.concatenate(([0], np.cumsum(size)))
+    _, name, count = np.unique(members, return_inverse=True, return_counts=True)
+    rank = np.empty(len(count), np.int64)
+    rank[np.argsort(count, kind="stable")] = np.arange(len(count))
+    name, count = rank[name], np.sort(count)
+    row = np.repeat(np.arange(n), size)
+    name = name[np.lexsort((name, row))]
+
+    needed = size - (similarity * size + 99) // 100 + 1
+    early = (np.arange(len(name)) - first[row] < needed[row]) & (count[name] > 1)
+    key, holder = name[early], row[early]
+    own = np.searchsorted(holder, np.arange(n + 1))
+    holder = holder[np.argsort(key, kind="stable")]
+    start = np.concatenate(([0], np.cumsum(np.bincount(key, minlength=len(count)))))
+
+    alone, group, links = len(np.unique(part)) < 2, np.arange(n), []
+    held = np.zeros(len(count), bool)
+    for i in range(1, n):
+        keys = key[own[i] : own[i + 1]]
+        met = holder[_spans(start[keys], start[keys + 1] - start[keys])]
+        met = np.unique(met[met < i])
+        met = met[100 * np.minimum(size[met], size[i]) >= similarity * np.maximum(size[met], size[i])]
+        if not alone:
+            met = met[part[met] != part[i]]
+        if not len(met):
+            continue
+        mine = name[first[i] : first[i + 1]]
+        held[mine] = True
+        # One set of each group is tried first; the others matter only if it is not alike.
+        tried = np.unique(group[met], return_index=True)[1]
+        for turn in (met[tried], np.delete(met, tried)):
+            turn = turn[group[turn] != group[i]]
+            if not len(turn):
+                continue
+            both = np.add.reduceat(held[name[_spans(first[turn], size[turn])]], np.cumsum(size[turn]) - size[turn], dtype=np.int64)
+            near = turn[100 * both >= similarity * (size[turn] + size[i] - both)]
+            for g, j in zip(*np.unique(group[near], return_index=True), strict=True):
+                links.append((i, near[j]))
+                if group[i] == i:
+                    group[i] = g
+                else:
+                    group[group == g] = group[i]
+        held[mine] = False
+    return np.array(links, np.int64).reshape(-1, 2)

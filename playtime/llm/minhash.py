@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtime.llm.alike import alike_links
 from playtime.llm.components import connected_components
 from playtime.llm.rows import LAST_ID, keyed, row_id, unkeyed
 from playtime.llm.words import blocks, find_words, hash_runs, hash_words
@@ -74,29 +75,9 @@ def _full_sets(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.R
 
 def _compare(task: pa.Table, similarity: int) -> pa.RecordBatch:
     """Exact links among a task's documents, less those that join documents already joined here."""
-    ids, part = task["id"].to_numpy(), task["part"].to_numpy()
     lists = task["shingles"].combine_chunks()
-    size = lists.value_lengths().to_numpy()
-    n = len(ids)
-    _, name, count = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(n), size)
-    row, name = row[count[name] > 1], name[count[name] > 1]  # a shingle of one document is in no intersection
-    holder = row[np.argsort(name, kind="stable")]
-    start = np.concatenate(([0], np.cumsum(np.bincount(name, minlength=len(count)))))
-    own = np.searchsorted(row, np.arange(n + 1))
-    alone = part.min() == part.max()
-    group, links = np.arange(n), []
-    for i in range(1, n):
-        names = name[own[i] : own[i + 1]]
-        length = start[names + 1] - start[names]
-        holders = holder[np.repeat(start[names] - np.cumsum(length) + length, length) + np.arange(length.sum())]
-        both = np.bincount(holders, minlength=n)[:i]
-        near = (both > 0) & (100 * both >= similarity * (size[:i] + size[i] - both)) & (group[:i] != group[i])
-        near = np.flatnonzero(near if alone else near & (part[:i] != part[i]))
-        for g, j in zip(*np.unique(group[near], return_index=True), strict=True):
-            links.append((ids[i], ids[near[j]]))
-            group[group == g] = group[i]
-    pairs = np.array(links, np.int64).reshape(-1, 2)
+    links = alike_links(lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64), task["part"].to_numpy(), similarity)
+    pairs = task["id"].to_numpy()[links]
     return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 

@@ -1,0 +1,40 @@
+"""Links among sets against all pairs compared by brute force. All sets here are made up."""
+
+import numpy as np
+import pytest
+
+from playtime.llm.alike import alike_links
+
+
+def joined(n, links):
+    """The smallest row that each row is joined with."""
+    root = list(range(n))
+    for _ in range(n):
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    return root
+
+
+@pytest.mark.parametrize("parts", [1, 2])
+@pytest.mark.parametrize("seed", range(12))
+def test_links_join_what_brute_force_joins(seed, parts):
+    random = np.random.default_rng(seed)
+    sets = [set(random.choice(60, random.integers(1, 30), replace=False).tolist()) for _ in range(12)]
+    for _ in range(60):  # near copies, and copies of these
+        made = set(sets[random.integers(len(sets))])
+        made ^= set(random.choice(60, random.integers(0, 4), replace=False).tolist())
+        sets.append(made or {1})
+    order = random.permutation(len(sets))
+    sets = [sets[k] for k in order]
+    part = random.integers(0, parts, len(sets))
+    pairs = [
+        (i, j) for i in range(len(sets)) for j in range(i)
+        if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) and (parts == 1 or part[i] != part[j])
+    ]
+    found = alike_links(np.concatenate([sorted(s) for s in sets]), np.array([len(s) for s in sets]), part, 80)
+    assert set(map(tuple, found.tolist())) <= set(pairs)
+    assert joined(len(sets), found.tolist()) == joined(len(sets), pairs)
+
+
+def test_no_sets_no_links():
+    assert alike_links(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), 80).shape == (0, 2)
