@@ -22,7 +22,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtime.llm.alike import alike_links
 from playtime.llm.components import connected_components
 from playtime.llm.rows import keyed, unkeyed
 from playtime.llm.words import BYTE, SPACE, blocks, hash_runs, hash_values, mix, text_bytes
@@ -147,15 +146,38 @@ def _confirm(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.
         yield batch.select(["line", "other"]).filter(pa.array(same, pa.bool_()))
 
 
-def _links_among(words: list[bytes], part: np.ndarray, similarity: int) -> np.ndarray:
-    """Links that join all alike lines of a task; with two parts, those alike across the parts."""
+def _links_among(words: list[bytes], part: np.ndarray, similarity: int) -> list[tuple[int, int]]:
+    """Links that join all alike lines of a task; with two parts, those alike across the parts.
+
+    Each line is compared with the lines that no link has reached yet, and those it reaches come next.
+    """
     n, length = len(words), np.array([len(w) for w in words])
     count = length - SHINGLE + 1
     at = np.repeat(np.cumsum(length) - length - np.cumsum(count) + count, count) + np.arange(count.sum())
     text = b"".join(words)
     kinds, name = np.unique(np.ndarray(len(text) - SHINGLE + 1, "<u8", text, strides=(1,))[at], return_inverse=True)
     row, name = np.divmod(np.unique(np.repeat(np.arange(n), count) * len(kinds) + name), len(kinds))
-    return alike_links(name, np.bincount(row, minlength=n), part, similarity)
+    size = np.bincount(row, minlength=n)
+    own = np.split(name, np.cumsum(size)[:-1])
+    left, alone, links = np.ones(n, bool), part.min() == part.max(), []
+    held, kept = np.zeros(len(kinds), bool), n
+    for seed in range(n):
+        reached = [seed] if left[seed] else []
+        left[seed] = False
+        while reached:
+            i = reached.pop()
+            held[own[i]] = True
+            both = np.bincount(row[held[name]], minlength=n)
+            held[own[i]] = False
+            near = left & (100 * both >= similarity * (size + size[i] - both))
+            near = np.flatnonzero(near if alone else near & (part != part[i])).tolist()
+            links += [(i, j) for j in near]
+            left[near] = False
+            reached += near
+            if 2 * np.count_nonzero(left) < kept:
+                kept = np.count_nonzero(left)
+                row, name = row[left[row]], name[left[row]]
+    return links
 
 
 def _compare(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
@@ -164,7 +186,7 @@ def _compare(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.
     def compared() -> pa.RecordBatch:
         task = pa.Table.from_batches(held)
         links = _links_among(task["words"].to_pylist(), task["part"].to_numpy(), similarity)
-        pairs = task["line"].to_numpy()[links]
+        pairs = task["line"].to_numpy()[np.array(links, np.int64).reshape(-1, 2)]
         held.clear()
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["line", "other"])
 
