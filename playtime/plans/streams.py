@@ -172,7 +172,8 @@ def restriction_stream_job(spark: SparkSession, tables: str) -> DataFrame:
 def stream_restart(spark: SparkSession, tables: str) -> DataFrame:
     """The record-clock deployment stopped and resumed: the first half of the arrival days
     is landed and streamed, then the rest lands and the stream goes on from its stored
-    offsets and minute sets. Returns the final table."""
+    offsets and minute sets. Each part takes two micro-batches, in as many files as its
+    size asks for. Returns the final table."""
     work = new_folder(spark, "restart-job")
     path, landed = f"{work}/daily", f"{work}/topic"
     load_clean_table(spark, stored_daily(spark, tables), path, f"{work}/violations")
@@ -183,8 +184,8 @@ def stream_restart(spark: SparkSession, tables: str) -> DataFrame:
         return daily_table.read_daily_table(spark, path)
     half = F.lit(days[len(days) // 2])
     for part in (topic.where(day < half), topic.where(day >= half)):
-        land_in_arrival_order(part, landed, files=4)
-        run_record_clock(spark, landed, work, path, 2, None, True, BATCHES_PER_MERGE)
+        files = land_in_arrival_order(part, landed, least=4)
+        run_record_clock(spark, landed, work, path, max(1, -(-files // 2)), None, True, BATCHES_PER_MERGE)
     return daily_table.read_daily_table(spark, path)
 
 

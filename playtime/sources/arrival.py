@@ -16,7 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 ARRIVAL = ["timestamp", "partition", "offset"]
-BYTES_PER_FILE = 128 << 20
+# Records are small and compress well, so decoding a file takes far longer than reading it.
+BYTES_PER_FILE = 32 << 20
 
 
 def _folder(spark: SparkSession, path: str):
@@ -35,17 +36,18 @@ def _newest(spark: SparkSession, path: str) -> int:
     return newest
 
 
-def land_in_arrival_order(messages: DataFrame, folder: str, files: int | None = None) -> None:
+def land_in_arrival_order(messages: DataFrame, folder: str, files: int | None = None, least: int = 1) -> int:
     """Add messages to the landing folder `folder` as files in arrival order, after those already there.
 
     Records of one landing must have arrived after those of earlier landings. `files`
-    defaults to one per 128 MB. The files appear together, once their times are set.
+    defaults to one per 32 MB, but `least` at least. The files appear together, once their
+    times are set; returns how many there are.
     Read the folder with `stream_messages(..., name=None, recursive=True)`.
     """
     spark = messages.sparkSession
     if files is None:
         size = int(str(messages._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-        files = max(1, -(-size // BYTES_PER_FILE))
+        files = max(least, -(-size // BYTES_PER_FILE))
     name = uuid.uuid4().hex[:12]
     hidden = f"{folder}/_landing-{name}"  # file streams skip names that start with an underscore
     messages.repartitionByRange(files, *ARRIVAL).sortWithinPartitions(*ARRIVAL).write.parquet(hidden)
@@ -57,3 +59,4 @@ def land_in_arrival_order(messages: DataFrame, folder: str, files: int | None =
         fs.setTimes(path, (first + place) * 1000, -1)
     if not fs.rename(source, _folder(spark, f"{folder}/landing-{name}")[0]):
         raise RuntimeError(f"could not publish the files landed in {hidden}")
+    return len(landed)

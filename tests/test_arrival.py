@@ -2,14 +2,15 @@
 
 import datetime as dt
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from playtime.plans import streams
-from playtime.sources import read_messages, stream_messages
+from playtime.sources import arrival, read_messages, stream_messages
 from playtime.sources.arrival import land_in_arrival_order
-from playtime.sources.schemas import ENVELOPE_SCHEMA
+from playtime.sources.schemas import DAILY_SCHEMA, ENVELOPE_SCHEMA
 from playtime.streaming import archive
 from tests.conftest import rows_of, tables
 
@@ -96,3 +97,24 @@ def test_a_run_that_drops_records_fails(spark, scratch):
         land_in_arrival_order(spark.createDataFrame([row], ENVELOPE_SCHEMA), f"{scratch}/topic", files=1)
     with pytest.raises(RuntimeError, match="1 rows came more than"):
         streams.run_record_clock(spark, f"{scratch}/topic", f"{scratch}/work", None, 1, None, True)
+
+
+def test_a_restarted_stream_reads_a_larger_topic_in_more_files(spark, scratch, monkeypatch):
+    """Made-up records: each of 5 players plays 60 minutes on each of 4 days."""
+    rows = []
+    for k in range(4 * 300):
+        day, minute, user = k // 300 + 1, k % 300 // 5, k % 5
+        value = f'{{"user_id": "u{user}", "game_id": "g", "event_time": "2024-01-{day:02}T10:{minute:02}"}}'.encode()
+        rows.append((b"k", value, "t", 0, k, dt.datetime(2024, 1, day, 10, minute, tzinfo=dt.timezone.utc), 0))
+    topic = f"{scratch}/game_messages.parquet"
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.parquet(topic)
+    midnight = dt.datetime(2023, 12, 1)
+    stored = ("u", "g", midnight.date(), 7, midnight, midnight + dt.timedelta(days=1))
+    spark.createDataFrame([stored], DAILY_SCHEMA).write.parquet(f"{scratch}/daily_game_time.parquet")
+    monkeypatch.setattr(arrival, "BYTES_PER_FILE", sum(f.stat().st_size for f in Path(topic).glob("part-*")) // 8)
+    land, folders = streams.land_in_arrival_order, []
+    monkeypatch.setattr(streams, "land_in_arrival_order", lambda part, folder, **k: (folders.append(folder), land(part, folder, **k))[1])
+    found = {(r.user_id, r.play_date.day): r.distinct_minutes for r in streams.stream_restart(spark, scratch).collect()}
+    assert found == {("u", 1): 7} | {(f"u{user}", day): 60 for user in range(5) for day in range(1, 5)}
+    landings = [len([*landing.glob("part-*.parquet")]) for landing in Path(folders[0]).glob("landing-*")]
+    assert len(landings) == 2 and min(landings) >= 8
